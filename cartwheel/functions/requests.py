@@ -36,7 +36,7 @@ def parse_request(body: Column | str, field: str = "user_id") -> Column:
     """
     body = F.col(body) if isinstance(body, str) else body
     parsed = F.try_parse_json(body)
-    member = F.variant_get(parsed, f"$.{field}")
+    member = F.variant_get(parsed, f"$.{field}", "variant")
     top_type = F.schema_of_variant(parsed)
     member_type = F.schema_of_variant(member)
     is_object = (F.regexp_like(body, F.lit("(?s)" + _OBJECT_SHAPE))

@@ -50,8 +50,10 @@ SELECT o.order_id, o.customer_id, coalesce(p.person, md5(o.order_id)) AS custome
 FROM store_orders o LEFT JOIN p ON p.customer_id = o.customer_id
 """
 
-INTERACTION_MATRIX_SQL = f"""
-WITH c AS ({SILVER_CLICKSTREAM_SQL}),
+def interaction_matrix_sql(events_sql: str = SILVER_CLICKSTREAM_SQL) -> str:
+    """Weighted matrix from the clickstream rows of ``events_sql`` plus purchases."""
+    return f"""
+WITH c AS ({events_sql}),
 o AS ({SILVER_ORDERS_SQL}),
 i AS ({SILVER_ORDER_ITEMS_SQL}),
 ev AS (SELECT customer_unique_id, product_id,
@@ -64,6 +66,9 @@ FROM (SELECT * FROM ev UNION ALL SELECT * FROM pu)
 GROUP BY customer_unique_id, product_id
 """
 
+
+INTERACTION_MATRIX_SQL = interaction_matrix_sql()
+
 VALID_INTERACTIONS_SQL = f"""
 SELECT * FROM ({INTERACTION_MATRIX_SQL})
 WHERE customer_unique_id IS NOT NULL AND product_id IS NOT NULL AND product_id <> 'nan'

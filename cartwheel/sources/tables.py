@@ -43,12 +43,15 @@ class Lakehouse:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
         spark.catalog.createTable(f"{layer}.{table}", path=self.path(layer, table),
                                   source=self.fmt)
+        # Partitioned tables list their partitions in the catalog; pick them up.
+        if any(c.isPartition for c in spark.catalog.listColumns(f"{layer}.{table}")):
+            spark.catalog.recoverPartitions(f"{layer}.{table}")
 
     def read_table(self, spark: SparkSession, layer: str, table: str) -> DataFrame:
         """Scan a stored table by catalog name, registering it from its folder if this
         session's catalog does not know it yet."""
         self.ensure_layer(spark, layer)
-        if not spark.catalog.tableExists(table, layer):
+        if not spark.catalog.tableExists(f"{layer}.{table}"):
             self._register(spark, layer, table)
         return spark.read.table(f"{layer}.{table}")
 
