@@ -63,15 +63,29 @@ def revenue_trend(tx: DataFrame, grain: str = "week") -> DataFrame:
     raise ValueError(f"unknown grain {grain!r}")
 
 
-def revenue_trend_approx(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Weekly revenue with HyperLogLog order counts (relative standard deviation
-    ``rsd``): a fixed-size sketch per week instead of a distinct shuffle."""
-    return (tx.filter(F.col(PURCHASE_TIME).isNotNull())
-              .groupBy(week_monday(PURCHASE_TIME).alias("week_start"))
-              .agg(_money(F.sum("price")).alias("revenue"),
-                   F.count(F.lit(1)).alias("lines"),
-                   F.greatest(F.approx_count_distinct("order_id", rsd), F.lit(1))
-                    .cast("bigint").alias("orders_approx")))
+def revenue_trend_approx(tx: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+    """Weekly revenue with sketch-based distinct order counts.
+
+    Each week keeps a fixed-size HyperLogLog sketch (relative standard deviation
+    ``rsd``) instead of shuffling its distinct order ids.  A sketch is loose for tiny
+    counts, where one register collision is already a large relative error, so weeks
+    the sketch puts below ``exact_below`` orders are counted exactly in a second pass
+    restricted to those weeks' rows, which are few by definition.
+    """
+    dated = tx.filter(F.col(PURCHASE_TIME).isNotNull()).withColumn(
+        "week_start", week_monday(PURCHASE_TIME))
+    sketch = dated.groupBy("week_start").agg(
+        _money(F.sum("price")).alias("revenue"),
+        F.count(F.lit(1)).alias("lines"),
+        F.approx_count_distinct("order_id", rsd).alias("_approx"))
+    # One row per calendar week: bounded by the time span, safe to broadcast.
+    small = sketch.filter(F.col("_approx") < exact_below).select("week_start")
+    exact = (dated.join(F.broadcast(small), "week_start", "left_semi")
+             .groupBy("week_start").agg(F.count_distinct("order_id").alias("_exact")))
+    return (sketch.join(F.broadcast(exact), "week_start", "left")
+            .select("week_start", "revenue", "lines",
+                    F.greatest(F.coalesce("_exact", "_approx"), F.lit(1)).cast("bigint")
+                     .alias("orders_approx")))
 
 
 def weekly_revenue_spine(tx: DataFrame, cutoff: str = SALES_CUTOFF) -> DataFrame:
