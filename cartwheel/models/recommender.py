@@ -7,6 +7,7 @@ all top-k work uses MLlib's blocked recommendation, never a plain cross product.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from functools import reduce
 
@@ -52,18 +53,34 @@ def index_and_split(valid: DataFrame, seed: int = 42, train_fraction: float = 0.
     return users, items, indexed
 
 
+#: Training pairs per factor block below which more blocks only add coordination.
+PAIRS_PER_BLOCK = 50_000
+
+
+def block_count(spark: SparkSession, pairs: int) -> int:
+    """Factor blocks for ``pairs`` ratings: one per ``PAIRS_PER_BLOCK`` pairs, at most
+    the cluster's default parallelism (so every core works on large inputs)."""
+    parallelism = spark.sparkContext.defaultParallelism
+    return max(1, min(parallelism, math.ceil(pairs / PAIRS_PER_BLOCK)))
+
+
 def fit_recommender(valid: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.1,
                     alpha: float = 1.0, seed: int = 42, train_fraction: float = 0.8,
                     blocks: int | None = None) -> Recommender:
-    """Fit non-negative implicit ALS on the training side, strength as confidence."""
+    """Fit non-negative implicit ALS on the training side, strength as confidence.
+
+    ``blocks`` (user and item factor blocks) defaults to a size-aware count, see
+    :func:`block_count`.
+    """
     users, items, indexed = index_and_split(valid, seed, train_fraction)
     indexed = indexed.persist(StorageLevel.MEMORY_AND_DISK)
+    train = indexed.filter(F.col("side") == "train")
+    n_blocks = blocks or block_count(valid.sparkSession, train.count())
     als = ALS(userCol="user_idx", itemCol="item_idx", ratingCol=STRENGTH, rank=rank,
               maxIter=max_iter, regParam=reg, alpha=alpha, implicitPrefs=True,
-              nonnegative=True, coldStartStrategy="drop", seed=seed)
-    if blocks:
-        als = als.setNumBlocks(blocks)
-    model = als.fit(indexed.filter(F.col("side") == "train"))
+              nonnegative=True, coldStartStrategy="drop", seed=seed,
+              numUserBlocks=n_blocks, numItemBlocks=n_blocks)
+    model = als.fit(train)
     return Recommender(model, users, items, indexed)
 
 
@@ -108,19 +125,20 @@ def recommend_unseen(rec: Recommender, k: int = 10) -> DataFrame:
     """Top ``k`` products per trained person among products it has no training pair with.
 
     Exact without a global cap: persons are grouped in tiers by how many products they
-    have seen (up to 2^t), and each tier fetches ``k + 2^t`` candidates, enough to
-    survive removing every seen product.  The total fetched stays within about twice
-    the training pairs plus ``k`` per person.
+    have seen (up to ``16 * 4^t``), and each tier fetches ``k`` plus that many
+    candidates, enough to survive removing every seen product.  Most persons fall in
+    the first tier, so few blocked top-k passes run, and the total fetched stays within
+    four times the training pairs plus ``k + 16`` per person.
     """
     train = rec.training_pairs().select("user_idx", "item_idx")
     seen = train.groupBy("user_idx").agg(F.count(F.lit(1)).alias("seen"))
-    tier = F.ceil(F.log2(F.greatest(F.col("seen"), F.lit(1)))).cast("int")
+    tier = F.greatest(F.ceil(F.log(4.0, F.col("seen") / 16.0)), F.lit(0)).cast("int")
     seen = seen.withColumn("tier", tier)
     tiers = sorted(r["tier"] for r in seen.select("tier").distinct().collect())
     n_items = rec.model.itemFactors.count()
     parts = []
     for t in tiers:
-        fetch = int(min(k + 2 ** t, n_items))
+        fetch = int(min(k + 16 * 4 ** t, n_items))
         users_t = seen.filter(F.col("tier") == t).select("user_idx")
         parts.append(rec.model.recommendForUserSubset(users_t, fetch))
     if not parts:

@@ -63,7 +63,7 @@ def revenue_trend(tx: DataFrame, grain: str = "week") -> DataFrame:
     raise ValueError(f"unknown grain {grain!r}")
 
 
-def revenue_trend_approx(tx: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def revenue_trend_approx(tx: DataFrame, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
     """Weekly revenue with sketch-based distinct order counts.
 
     Each week keeps a fixed-size HyperLogLog sketch (relative standard deviation

@@ -34,6 +34,9 @@ class Lakehouse:
         writer = df.write.format(self.fmt).mode("overwrite")
         if partition_by:
             cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
+            # Cluster rows by partition value (large values split over several tasks)
+            # so each partition folder gets a few files rather than one per task.
+            writer = df.hint("rebalance", *cols).write.format(self.fmt).mode("overwrite")
             writer = writer.partitionBy(*cols)
         writer.save(self.path(layer, table))
         self._register(spark, layer, table)
