@@ -1,0 +1,22 @@
+"""Partition counts sized to the training data.
+
+MLlib's tree learners run several small jobs per tree level; on inputs of a few
+thousand rows, one task per shuffle partition is pure overhead, while on large inputs
+every core should work.  Training inputs are therefore coalesced to one partition per
+``rows_per_partition`` rows, at most the cluster's default parallelism.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame
+
+
+def right_size(df: DataFrame, rows: int | None = None, rows_per_partition: int = 10_000) -> DataFrame:
+    """``df`` with at most ``ceil(rows / rows_per_partition)`` partitions (never more
+    than before, never more than the default parallelism)."""
+    spark = df.sparkSession
+    n = df.count() if rows is None else rows
+    target = max(1, min(spark.sparkContext.defaultParallelism, math.ceil(n / rows_per_partition)))
+    return df.coalesce(target) if target < df.rdd.getNumPartitions() else df

@@ -12,7 +12,7 @@ from cartwheel.operators.ranking import index_ids
 from cartwheel.operators.transactions import resolve_customer
 from cartwheel.plans import common
 from cartwheel.plans.silver import write_silver
-from cartwheel.sources.tables import Lakehouse, write_csv
+from cartwheel.sources.tables import Lakehouse, write_csv, write_tables
 
 #: Point in time used by :func:`customer_360_as_of` unless told otherwise.
 AS_OF = "2018-06-01 00:00:00"
@@ -87,10 +87,9 @@ def write_gold_features(spark: SparkSession, lake: Lakehouse,
         "customer_360": feats.customer_360(orders, items),
         "interaction_matrix": matrix_of(clicks, orders, items, people),
     }
-    rows = []
-    for table, df in outputs.items():
-        lake.write_table(df, gold, table)
-        rows.append((table, lake.read_table(spark, gold, table).count()))
+    lake.ensure_layer(spark, gold)
+    write_tables(lake, [(df, gold, table, None) for table, df in outputs.items()])
+    rows = [(table, lake.read_table(spark, gold, table).count()) for table in outputs]
     return spark.createDataFrame(rows, "table_name string, rows_written bigint")
 
 

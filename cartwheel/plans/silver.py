@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cartwheel.operators.cleaning import clean_clickstream, clean_items, clean_orders
 from cartwheel.operators.quality import data_quality_report as quality_checks
 from cartwheel.plans import common
-from cartwheel.sources.tables import Lakehouse
+from cartwheel.sources.tables import Lakehouse, write_tables
 
 #: Silver table -> (raw table, cleaning step, partition column).
 SILVER_TABLES = {
@@ -50,11 +50,11 @@ def write_silver(spark: SparkSession, source_dir: str, lake: Lakehouse,
     rerun, or a rerun after a stop, leaves the same tables as one clean run.
     """
     lake.write_table(data_quality_report(spark, source_dir), common.AUDIT, "data_quality")
-    rows = []
-    for table, (raw_table, clean, partition_col) in SILVER_TABLES.items():
-        source = common.raw(spark, source_dir, raw_table)
-        lake.write_table(clean(source), layer, table, partition_col)
-        rows.append((table, source.count(), lake.read_table(spark, layer, table).count()))
+    lake.ensure_layer(spark, layer)
+    sources = {t: common.raw(spark, source_dir, raw) for t, (raw, _, _) in SILVER_TABLES.items()}
+    write_tables(lake, [(clean(sources[t]), layer, t, partition_col)
+                        for t, (_, clean, partition_col) in SILVER_TABLES.items()])
+    rows = [(t, sources[t].count(), lake.read_table(spark, layer, t).count()) for t in SILVER_TABLES]
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_written bigint")
 
 

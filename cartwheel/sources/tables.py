@@ -7,6 +7,7 @@ session and re-registered by path from any later one.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,6 +60,17 @@ class Lakehouse:
         return spark.read.table(f"{layer}.{table}")
 
 
+def write_tables(lake: Lakehouse, tables: list[tuple], max_parallel: int = 4) -> None:
+    """Write independent tables concurrently: ``(df, layer, table, partition_by)`` each.
+
+    Each write is its own Spark job, submitted from its own thread, so the scheduler
+    can run one job's final stage while another's first stage still has work.
+    """
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        for future in [pool.submit(lake.write_table, *spec) for spec in tables]:
+            future.result()
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a folder of CSV files with a header, replacing the folder.
 
