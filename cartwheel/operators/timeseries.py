@@ -22,9 +22,18 @@ def orders_before(tx: DataFrame, cutoff: str = SALES_CUTOFF,
 
 
 def week_monday(ts: Column | str) -> Column:
-    """The Monday on or before the date of ``ts``."""
+    """The Monday on or before the date of ``ts``, by date arithmetic alone, so no
+    session time zone is involved (``dayofweek`` is 1 for Sunday .. 7 for Saturday)."""
     ts = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_trunc("week", ts).cast("date")
+    day = F.to_date(ts)
+    return F.date_sub(day, F.pmod(F.dayofweek(day) + 5, F.lit(7)))
+
+
+def hour_start(ts: Column | str) -> Column:
+    """``ts`` truncated to the hour as a wall-clock time (no session time zone)."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts),
+                                F.lit(0), F.lit(0))
 
 
 def weekly_sales(tx: DataFrame, cutoff: str = SALES_CUTOFF, iso_year: bool = False) -> DataFrame:
@@ -94,11 +103,15 @@ def weekly_revenue_spine(tx: DataFrame, cutoff: str = SALES_CUTOFF) -> DataFrame
     The spine spans the calendar between the first and last week with sales, so its
     size depends on the time range only, never on the number of rows.
     """
+    # The weekly aggregate (one row per calendar week) feeds both the bounds and the
+    # join; caching it keeps the optimizer from re-deriving the bounds from the raw
+    # transactions, which would scan the fact tables twice.
     weekly = (orders_before(tx, cutoff)
               .groupBy(week_monday(PURCHASE_TIME).alias("week_start"))
               .agg(F.sum("price").alias("_revenue"),
                    F.count_distinct("order_id").alias("_orders"),
-                   F.count(F.lit(1)).alias("_lines")))
+                   F.count(F.lit(1)).alias("_lines"))
+              .cache())
     spine = weekly.agg(F.min("week_start").alias("lo"), F.max("week_start").alias("hi")).select(
         F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 WEEK"))).alias("week_start"))
     return (spine.join(weekly, "week_start", "left")

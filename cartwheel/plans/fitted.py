@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
@@ -23,6 +23,22 @@ def shared(spark: SparkSession, source_dir: str, name: str, build: Callable[[],
     return _FITTED[key]
 
 
+def _release(value) -> None:
+    """Unpersist the cached inputs a shared fit holds (DataFrames, directly or inside
+    tuples and dataclasses)."""
+    parts = value if isinstance(value, tuple) else (value,)
+    for part in parts:
+        if isinstance(part, DataFrame):
+            part.unpersist()
+        for attr in ("interactions",):
+            held = getattr(part, attr, None)
+            if isinstance(held, DataFrame):
+                held.unpersist()
+
+
 def forget_all() -> None:
-    """Drop every shared model, so the next job fits afresh."""
+    """Drop every shared model and release its cached inputs, so the next job fits
+    afresh."""
+    for value in _FITTED.values():
+        _release(value)
     _FITTED.clear()

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cartwheel.operators.cleaning import clean_clickstream
 from cartwheel.operators.interactions import event_weight
+from cartwheel.operators.timeseries import hour_start
 from cartwheel.schemas import CLICKSTREAM
 from cartwheel.streaming.ingest import clean_clickstream_stream, read_stream
 
@@ -50,7 +51,7 @@ def hourly_visitor_groups(events: DataFrame) -> DataFrame:
     """Events per (event hour, type, person): the state from which hourly event and
     distinct-visitor counts follow exactly (streams have no distinct aggregate)."""
     clean = clean_clickstream_stream(events).filter(F.col("timestamp").isNotNull())
-    return clean.groupBy(F.date_trunc("hour", "timestamp").alias("hour_start"),
+    return clean.groupBy(hour_start("timestamp").alias("hour_start"),
                          "event_type", "customer_unique_id").agg(
         F.count(F.lit(1)).alias("events"))
 

@@ -97,7 +97,8 @@ def test_streaming_aggregates_restart(spark, scratch):
         F.sum(weight).cast("bigint").alias("interaction_strength"), F.count("*").alias("events"))
     assert_same_rows(spark_rows(spark.read.parquet(strength)), spark_rows(want))
     want_h = (events.filter(F.col("timestamp").isNotNull())
-              .groupBy(F.date_trunc("hour", "timestamp").alias("hour_start"), "event_type")
+              .groupBy(F.date_trunc("hour", "timestamp").cast("timestamp_ntz").alias("hour_start"),
+                       "event_type")
               .agg(F.count("*").alias("events"), F.count_distinct("customer_unique_id").alias("persons")))
     assert_same_rows(spark_rows(spark.read.parquet(hourly)), spark_rows(want_h))
 
