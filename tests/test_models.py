@@ -17,6 +17,7 @@ from tests.conftest import source
 
 
 def test_recommender_learns_planted_groups(spark):
+    # Made-up interactions: two disjoint groups of persons and products.
     rng = random.Random(11)
     rows = []
     for u in range(40):
@@ -116,6 +117,7 @@ def test_saved_recommender_reloads_with_same_answers(spark, scratch):
 
 
 def test_churn_classifier_learns_planted_signal(spark):
+    # Made-up customers: churned exactly when spend is below the median.
     rng = random.Random(5)
     spends = [rng.uniform(10, 1000) for _ in range(500)]
     median = sorted(spends)[250]
@@ -166,6 +168,7 @@ def test_standardised_features_match_the_pipeline_scaler(spark):
 
 
 def test_demand_regressor_learns_planted_signal(spark):
+    # Made-up weeks: sales follow the line count plus a yearly wave.
     rng = random.Random(9)
     rows = []
     start = dt.date(2015, 1, 5)

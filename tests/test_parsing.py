@@ -10,6 +10,7 @@ from cartwheel.functions.requests import parse_request
 
 
 def test_wallclock_accepts_only_exact_real_times(spark):
+    # Made-up times for the test, including deliberately malformed ones.
     cases = [
         ("2017-01-01 10:00:00", dt.datetime(2017, 1, 1, 10)),
         ("2016-02-29 23:59:59", dt.datetime(2016, 2, 29, 23, 59, 59)),
@@ -32,6 +33,7 @@ def test_wallclock_accepts_only_exact_real_times(spark):
 
 
 def test_money_is_exact_and_strict(spark):
+    # Made-up amounts for the test, including deliberately malformed ones.
     cases = [("129.90", Decimal("129.90")), ("0.00", Decimal("0.00")), ("-5", Decimal("-5.00")),
              (" 12.5 ", Decimal("12.50")), ("7.1", Decimal("7.10")),
              ("", None), ("NaN", None), ("12,50", None), ("1.299,90", None),
