@@ -16,7 +16,7 @@ from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwheel.functions.requests import OK, PARSE_MESSAGES, parse_request
+from cartwheel.functions.requests import PARSE_MESSAGES, parse_request
 from cartwheel.models.metrics import rmse
 from cartwheel.operators.ranking import decode_ids, index_ids
 from cartwheel.operators.sampling import split_random
@@ -154,6 +154,16 @@ def recommend_unseen(rec: Recommender, k: int = 10) -> DataFrame:
     return decode_ids(top, rec.users, rec.items, USER, ITEM).select(USER, "rank", ITEM, "prediction")
 
 
+def score_pairs(rec: Recommender, pairs: DataFrame) -> DataFrame:
+    """Predicted preference for (person, product) pairs given by their original keys.
+
+    Pairs whose person or product was not trained are dropped, not scored.
+    """
+    indexed = (pairs.join(rec.users.withColumnRenamed("idx", "user_idx"), USER)
+                    .join(rec.items.withColumnRenamed("idx", "item_idx"), ITEM))
+    return rec.model.transform(indexed).drop("user_idx", "item_idx")
+
+
 def evaluate_recommender(rec: Recommender) -> DataFrame:
     """Test pairs, pairs the model can score (person and product trained) and their RMSE
     between strength and predicted preference."""
@@ -181,6 +191,12 @@ def serve_requests(rec: Recommender, requests: DataFrame, k: int = 5) -> DataFra
         "_recs", lambda r: F.struct(r[ITEM].alias("product_id"),
                                     r["prediction"].alias("score"))).alias("recommendations"))
     answered = parsed.join(lists, parsed["user_key"] == lists["_person"], "left")
+    return format_responses(answered)
+
+
+def format_responses(answered: DataFrame) -> DataFrame:
+    """Status, message and JSON reply per request from its parse status and its
+    recommendations (null when the person has none)."""
     ok = F.col("recommendations").isNotNull()
     reason = F.col("parse_status")
     message = F.lit(UNKNOWN_USER_MESSAGE)
@@ -201,7 +217,3 @@ def parsed_requests(requests: DataFrame) -> DataFrame:
     return requests.select("request_id", "received_at", parse_request("body").alias("p")).select(
         "request_id", "received_at", "p.parse_status", "p.user_key")
 
-
-__all__ = ["OK", "Recommender", "evaluate_recommender", "fit_recommender", "load_recommender",
-           "parsed_requests", "recommend_all", "recommend_for", "recommend_unseen",
-           "save_recommender", "serve_requests"]

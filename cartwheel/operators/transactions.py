@@ -31,6 +31,11 @@ def purchase_events(orders: DataFrame, items: DataFrame, customers: DataFrame,
                     F.lit(weight).alias("score"), F.lit("purchase").alias("event_type")))
 
 
+def distinct_keys(df: DataFrame, cols: list[str]) -> DataFrame:
+    """Distinct values (or value combinations) of ``cols``; null is a value of its own."""
+    return df.select(*cols).distinct()
+
+
 def resolve_customer(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """The person behind every order, or a stable stand-in id when no customers row has
     the order's ``customer_id``.
