@@ -8,6 +8,7 @@ all top-k work uses MLlib's blocked recommendation, never a plain cross product.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
@@ -44,9 +45,13 @@ class Recommender:
 
 
 def index_and_split(valid: DataFrame, seed: int = 42, train_fraction: float = 0.8):
-    """Number persons and products over all valid rows, then split the pairs 80/20."""
-    users = index_ids(valid, USER)
-    items = index_ids(valid, ITEM)
+    """Number persons and products over all valid rows, then split the pairs 80/20.
+
+    The two dictionaries are independent jobs and are built concurrently.
+    """
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        users_job, items_job = pool.submit(index_ids, valid, USER), pool.submit(index_ids, valid, ITEM)
+        users, items = users_job.result(), items_job.result()
     indexed = (split_random(valid, [USER, ITEM], train_fraction, seed)
                .join(users.withColumnRenamed("idx", "user_idx"), USER)
                .join(items.withColumnRenamed("idx", "item_idx"), ITEM))
@@ -72,10 +77,13 @@ def fit_recommender(valid: DataFrame, rank: int = 10, max_iter: int = 10, reg: f
     ``blocks`` (user and item factor blocks) defaults to a size-aware count, see
     :func:`block_count`.
     """
+    # Read three times (two dictionaries, then the indexed pairs): keep one copy.
+    valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
     users, items, indexed = index_and_split(valid, seed, train_fraction)
     indexed = indexed.persist(StorageLevel.MEMORY_AND_DISK)
     train = indexed.filter(F.col("side") == "train")
     n_blocks = blocks or block_count(valid.sparkSession, train.count())
+    valid.unpersist()
     als = ALS(userCol="user_idx", itemCol="item_idx", ratingCol=STRENGTH, rank=rank,
               maxIter=max_iter, regParam=reg, alpha=alpha, implicitPrefs=True,
               nonnegative=True, coldStartStrategy="drop", seed=seed,

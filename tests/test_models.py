@@ -203,3 +203,28 @@ def test_demand_outputs(spark):
                     .filter(F.col("target_revenue").isNotNull()).collect())
     assert [r["week_start"] for r in ahead] == [spine_end + dt.timedelta(weeks=i) for i in range(1, 5)]
     assert all(math.isfinite(r["predicted_revenue"]) for r in ahead)
+
+
+def test_recommend_for_users_covers_exactly_the_trained_askers(spark):
+    base = source("odd")
+    rec = recommend.recommender(spark, base)
+    asking = {r[0] for r in recommend.parse_score_requests(spark, base)
+              .filter(F.col("user_key").isNotNull()).select("user_key").collect()}
+    trained = {r[0] for r in rec.training_pairs().select("customer_unique_id").distinct().collect()}
+    n_items = rec.model.itemFactors.count()
+    out = recommend.recommend_for_users(spark, base).collect()
+    by_user = {}
+    for r in out:
+        by_user.setdefault(r["customer_unique_id"], []).append(r)
+    assert set(by_user) == asking & trained
+    top10 = {}
+    for r in rs.recommend_all(rec, 10).collect():
+        top10.setdefault(r["customer_unique_id"], {})[r["product_id"]] = r["prediction"]
+    for user, rows in by_user.items():
+        rows.sort(key=lambda r: r["rank"])
+        assert [r["rank"] for r in rows] == list(range(1, min(5, n_items) + 1))
+        preds = [r["prediction"] for r in rows]
+        assert all(a >= b for a, b in zip(preds, preds[1:]))
+        # The same model ranks the same products first, whichever way it is asked.
+        assert all(math.isclose(top10[user][r["product_id"]], r["prediction"], rel_tol=1e-6)
+                   for r in rows if r["product_id"] in top10[user])
