@@ -150,7 +150,8 @@ def recommend_unseen(rec: Recommender, k: int = 10) -> DataFrame:
         users_t = seen.filter(F.col("tier") == t).select("user_idx")
         parts.append(rec.model.recommendForUserSubset(users_t, fetch))
     if not parts:
-        return recommend_all(rec, k).limit(0).select(USER, "rank", ITEM, "prediction")
+        return rec.users.sparkSession.createDataFrame(
+            [], f"{USER} string, rank int, {ITEM} string, prediction float")
     cands = reduce(DataFrame.unionByName, parts).select(
         "user_idx", F.posexplode("recommendations").alias("pos", "r")).select(
         "user_idx", F.col("r.item_idx").alias("item_idx"),

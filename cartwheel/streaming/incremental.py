@@ -29,8 +29,9 @@ BATCH_DATE = "batch_date"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a parquet table is stored at ``path`` (resolving its schema runs no job)."""
     try:
-        spark.read.parquet(path).limit(0).collect()
+        spark.read.parquet(path).schema
         return True
     except AnalysisException:
         return False

@@ -1,5 +1,6 @@
 """Streams restart from kept progress without loss or repeats; merges rerun as no-ops."""
 
+import datetime as dt
 import glob
 import os
 import shutil
@@ -135,3 +136,32 @@ def test_incremental_merge_is_idempotent(spark, scratch):
     assert spark_rows(merge.matrix(spark)) == matrix_before
     want = interaction_matrix(clean_clickstream(raw).dropDuplicates(["event_id"]), orders, items, people)
     assert_same_rows(matrix_before, spark_rows(want))
+
+
+def test_session_windows_match_a_batch_sessionization(spark, scratch):
+    raw = common.raw(spark, source("odd"), "clickstream")
+    run = f"{scratch}/sessions-batch-{uuid.uuid4().hex[:8]}"
+    _write(_land(raw, 1)[0], run, "f0")
+    aggregates.stream_session_windows(spark, f"{run}/landing", f"{run}/out",
+                                      f"{run}/ck").awaitTermination()
+    got = spark.read.parquet(f"{run}/out")
+    events = (clean_clickstream(raw).dropDuplicates(["event_id"])
+              .filter(F.col("timestamp").isNotNull())
+              .withColumn("event_time", F.col("timestamp").cast("timestamp")))
+    # One landing file is one micro-batch: every event counts, and the closing batch
+    # emits the sessions that end before the watermark (latest event time - 2 hours).
+    watermark = events.agg(F.max("event_time")).first()[0] - dt.timedelta(hours=2)
+
+    def is_type(t):
+        return F.coalesce(F.col("event_type") == t, F.lit(False))
+
+    batch = (events.groupBy("customer_unique_id", F.session_window("event_time", "30 minutes").alias("w"))
+             .agg(F.count("*").alias("events"),
+                  F.sum(is_type("product_view").cast("long")).alias("product_views"),
+                  F.sum(is_type("add_to_cart").cast("long")).alias("cart_adds"),
+                  F.max(is_type("checkout_start")).alias("reached_checkout"))
+             .filter(F.col("w.end") <= F.lit(watermark))
+             .select("customer_unique_id", F.col("w.start").cast("timestamp_ntz").alias("session_start"),
+                     F.col("w.end").cast("timestamp_ntz").alias("session_end"), "events",
+                     "product_views", "cart_adds", "reached_checkout"))
+    assert_same_rows(spark_rows(got), spark_rows(batch))
