@@ -142,6 +142,13 @@ def forecast_ahead_features(spine: DataFrame, horizon: int = 4) -> DataFrame:
                         "revenue_lag", "lines_lag"))
 
 
+def order_value_trend(tx: DataFrame, orders: DataFrame) -> DataFrame:
+    """Average order value per complete month: revenue over distinct orders."""
+    months = complete_periods(tx, orders)
+    return months.select("month_start", "revenue", "orders",
+                         F.try_divide(F.col("revenue"), F.col("orders")).alias("average_order_value"))
+
+
 def complete_periods(tx: DataFrame, orders: DataFrame, grain: str = "month") -> DataFrame:
     """Revenue per calendar month, keeping the last month only if the data reaches its
     final day (the month of anchor + 1 day is dropped)."""

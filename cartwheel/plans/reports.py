@@ -22,6 +22,11 @@ def whales(spark: SparkSession, source_dir: str, quantile: float = 0.9) -> DataF
     return reports.whales(customer_360(spark, source_dir), quantile)
 
 
+def whale_scatter(spark: SparkSession, source_dir: str, quantile: float = 0.9) -> DataFrame:
+    """Spend and recency of every customer with the whale threshold and flag."""
+    return reports.whale_scatter(customer_360(spark, source_dir), quantile)
+
+
 def whales_approx(spark: SparkSession, source_dir: str, quantile: float = 0.9) -> DataFrame:
     """Whales with the spend threshold taken from a quantile sketch."""
     return reports.whales_approx(customer_360(spark, source_dir), quantile)

@@ -21,6 +21,19 @@ SELECT customer_id, total_monetary, recency_days, (SELECT t FROM th) AS spend_th
 FROM c WHERE total_monetary >= (SELECT t FROM th) AND recency_days > 90
 """
 
+WHALE_SCATTER_SQL = f"""
+WITH c AS ({CUSTOMER_360_SQL}),
+v AS (SELECT total_monetary AS x, row_number() OVER (ORDER BY total_monetary) - 1 AS r
+      FROM c WHERE total_monetary IS NOT NULL),
+p AS (SELECT 0.9::DOUBLE * (count(*) - 1) AS pos FROM v HAVING count(*) > 0),
+b AS (SELECT pos, (SELECT x FROM v WHERE r = floor(pos)) AS lo,
+             (SELECT x FROM v WHERE r = ceil(pos)) AS hi FROM p),
+th AS (SELECT lo + (pos - floor(pos)) * (hi - lo) AS t FROM b)
+SELECT customer_id, total_monetary, recency_days, (SELECT t FROM th) AS spend_threshold,
+       coalesce(total_monetary >= (SELECT t FROM th) AND recency_days > 90, false) AS is_whale
+FROM c
+"""
+
 RISK_DISTRIBUTION_SQL = f"""
 SELECT CASE WHEN recency_days IS NULL THEN 'unknown' WHEN recency_days <= 30 THEN 'active'
             WHEN recency_days <= 90 THEN 'cooling' ELSE 'at_risk' END AS recency_segment,

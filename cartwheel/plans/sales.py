@@ -62,6 +62,11 @@ def complete_months(spark: SparkSession, source_dir: str) -> DataFrame:
                                common.silver_orders(spark, source_dir))
 
 
+def order_value_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average order value per complete month, for tracking order value over time."""
+    return ts.order_value_trend(common.tx(spark, source_dir), common.silver_orders(spark, source_dir))
+
+
 def average_order_value(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue over distinct orders, over all transactions."""
     return reports.average_order_value(common.tx(spark, source_dir))

@@ -78,3 +78,8 @@ SELECT sum(price)::DOUBLE AS revenue, count(DISTINCT order_id)::BIGINT AS orders
        sum(price)::DOUBLE / nullif(count(DISTINCT order_id), 0) AS average_order_value
 FROM t
 """
+
+ORDER_VALUE_TREND_SQL = f"""
+SELECT month_start, revenue, orders, revenue / nullif(orders, 0) AS average_order_value
+FROM ({COMPLETE_MONTHS_SQL})
+"""
