@@ -2,14 +2,19 @@
 
 Progress is kept in the query's checkpoint folder and the parquet sink's metadata log,
 so a stopped query restarted from the same checkpoint neither loses nor repeats rows.
-Replayed deliveries are dropped with streaming state keyed on ``event_id``; for very
-large streams run the session with the RocksDB state store provider so that state
-lives on local disk and in checkpoints rather than on the JVM heap.
+
+Replayed deliveries are exact copies, landing time included, and the feed arrives in
+landing order.  Deduplicating within a watermark on ``ingested_at`` is therefore exact
+with bounded state: a copy either meets its event id in state or is older than the
+watermark and dropped as late, while a new event always carries a fresh landing time.
+``dedupe_delay=None`` keeps every event id in state instead (exact for any arrival
+order; run such streams with the RocksDB state store provider).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -45,17 +50,30 @@ def append_to_files(df: DataFrame, target: str, checkpoint: str,
     return writer.start()
 
 
-def clean_clickstream_stream(events: DataFrame) -> DataFrame:
+#: How far landing times may run backwards between files of the feed.
+DEDUPE_DELAY = "1 hour"
+
+
+def clean_clickstream_stream(events: DataFrame, dedupe_delay: str | None = DEDUPE_DELAY) -> DataFrame:
     """Silver cleaning with replayed deliveries (repeated event ids) dropped for good."""
-    return clean_clickstream(events).dropDuplicates(["event_id"])
+    clean = clean_clickstream(events)
+    if dedupe_delay is None:
+        return clean.dropDuplicates(["event_id"])
+    # Watermarks need a zoned timestamp; the landing time is read in the session zone.
+    return (clean.withColumn("_landed", F.col("ingested_at").cast("timestamp"))
+                 .withWatermark("_landed", dedupe_delay)
+                 .dropDuplicatesWithinWatermark(["event_id"])
+                 .drop("_landed"))
 
 
 def ingest_clickstream(spark: SparkSession, folder: str, target: str, checkpoint: str,
                        fmt: str = "parquet", max_files_per_trigger: int | None = None,
-                       file_glob: str | None = None, available_now: bool = True) -> StreamingQuery:
+                       file_glob: str | None = None, available_now: bool = True,
+                       dedupe_delay: str | None = DEDUPE_DELAY) -> StreamingQuery:
     """Stream the raw clickstream into a silver file table, one row per event id."""
     stream = read_stream(spark, folder, CLICKSTREAM, fmt, max_files_per_trigger, file_glob)
-    return append_to_files(clean_clickstream_stream(stream), target, checkpoint, available_now)
+    return append_to_files(clean_clickstream_stream(stream, dedupe_delay), target, checkpoint,
+                           available_now)
 
 
 def ingest_orders(spark: SparkSession, folder: str, target: str, checkpoint: str,

@@ -6,6 +6,7 @@ import os
 import shutil
 import uuid
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -41,7 +42,8 @@ def _write(df, folder, name):
     shutil.copy(path, f"{folder}/landing/{name}.parquet")
 
 
-def test_clickstream_ingest_restarts_without_loss_or_repeats(spark, scratch):
+@pytest.mark.parametrize("dedupe_delay", ["1 hour", None])
+def test_clickstream_ingest_restarts_without_loss_or_repeats(spark, scratch, dedupe_delay):
     raw = common.raw(spark, source("odd"), "clickstream")
     run = f"{scratch}/ingest-{uuid.uuid4().hex[:8]}"
     replay = raw.limit(25)  # replayed deliveries of early events, landing again later
@@ -49,12 +51,13 @@ def test_clickstream_ingest_restarts_without_loss_or_repeats(spark, scratch):
     target, checkpoint = f"{run}/silver", f"{run}/checkpoint"
     _write(files[0], run, "f0")
     _write(files[1], run, "f1")
-    ingest.ingest_clickstream(spark, f"{run}/landing", target, checkpoint,
-                              max_files_per_trigger=1).awaitTermination()
+    ingest.ingest_clickstream(spark, f"{run}/landing", target, checkpoint, max_files_per_trigger=1,
+                              dedupe_delay=dedupe_delay).awaitTermination()
     first = spark.read.parquet(target).count()
     _write(files[2], run, "f2")
-    ingest.ingest_clickstream(spark, f"{run}/landing", target, checkpoint).awaitTermination()
-    ingest.ingest_clickstream(spark, f"{run}/landing", target, checkpoint).awaitTermination()
+    for _ in range(2):
+        ingest.ingest_clickstream(spark, f"{run}/landing", target, checkpoint,
+                                  dedupe_delay=dedupe_delay).awaitTermination()
     got = spark.read.parquet(target)
     want = clean_clickstream(raw).dropDuplicates(["event_id"])
     assert 0 < first < got.count()
