@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,11 +65,16 @@ def valid_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def id_maps(valid: DataFrame) -> DataFrame:
-    """Both id dictionaries as one table of (kind, key, idx)."""
-    users = index_ids(valid, "customer_unique_id").select(
-        F.lit("user").alias("kind"), F.col("customer_unique_id").alias("key"), "idx")
-    items = index_ids(valid, "product_id").select(
-        F.lit("item").alias("kind"), F.col("product_id").alias("key"), "idx")
+    """Both id dictionaries as one table of (kind, key, idx); the two numberings are
+    independent jobs and run concurrently over one cached copy of the valid rows."""
+    valid = valid.cache()
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        users_job = pool.submit(index_ids, valid, "customer_unique_id")
+        items_job = pool.submit(index_ids, valid, "product_id")
+        users, items = users_job.result(), items_job.result()
+    valid.unpersist()
+    users = users.select(F.lit("user").alias("kind"), F.col("customer_unique_id").alias("key"), "idx")
+    items = items.select(F.lit("item").alias("kind"), F.col("product_id").alias("key"), "idx")
     return users.unionByName(items)
 
 
