@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cartwheel.operators.cleaning import clean_clickstream, clean_items, clean_orders
 from cartwheel.operators.quality import data_quality_report as quality_checks
