@@ -69,7 +69,7 @@ def streaming_session_windows(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def _merge_all(spark: SparkSession, source_dir: str, job: str, with_matrix: bool,
-               grain: str = "quarter") -> ClickstreamMerge:
+               grain: str = "day") -> ClickstreamMerge:
     merge = ClickstreamMerge(f"{common.lakehouse(spark, source_dir).root}/incremental/{job}")
     raw_events = common.raw(spark, source_dir, "clickstream")
     if with_matrix:
@@ -81,10 +81,10 @@ def _merge_all(spark: SparkSession, source_dir: str, job: str, with_matrix: bool
 
 
 def incremental_clickstream_merge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Apply the clickstream landings batch by batch, merged into silver by event id.
+    """Apply the clickstream's daily landing batches, merged into silver by event id.
 
-    Landings are partitioned by day; this backfill over the whole history applies them
-    a quarter at a time (a daily job would pass one day), with the same result.
+    Every day is logged as its own batch; days not yet applied are caught up in one
+    merge, and a later run applies only the days that landed since.
     """
     return _merge_all(spark, source_dir, "clickstream_merge", with_matrix=False).events(spark)
 

@@ -79,11 +79,18 @@ class ClickstreamMerge:
                 for r in spark.read.parquet(self.log_path).collect()}
 
     def merge(self, batch: DataFrame, first_date, has_target: bool) -> None:
-        """Insert the batch's events whose id is not stored for an earlier date."""
+        """Insert the batch's events whose id is not stored for an earlier date.
+
+        Within the batch each event keeps its earliest landing (a partial aggregate with
+        ``min_by``), so a batch spanning several days inserts exactly what applying
+        those days one after another would.
+        """
         spark = batch.sparkSession
-        clean = (clean_clickstream(batch)
-                 .withColumn(BATCH_DATE, F.to_date("ingested_at"))
-                 .dropDuplicates(["event_id"]))
+        landed = clean_clickstream(batch).withColumn(BATCH_DATE, F.to_date("ingested_at"))
+        cols = [c for c in landed.columns if c != "event_id"]
+        clean = (landed.groupBy("event_id")
+                 .agg(F.min_by(F.struct(*cols), "ingested_at").alias("_first"))
+                 .select("event_id", *[F.col(f"_first.{c}").alias(c) for c in cols]))
         if has_target:
             earlier = (spark.read.parquet(self.events_path)
                        .filter(F.col(BATCH_DATE) < F.lit(first_date)).select("event_id"))
@@ -123,15 +130,34 @@ class ClickstreamMerge:
         done.add((first_date, last_date))
         return True
 
-    def apply_all(self, raw_events: DataFrame, grain: str = "month",
-                  with_matrix: bool = False) -> int:
+    def apply_all(self, raw_events: DataFrame, grain: str = "day", with_matrix: bool = False,
+                  catch_up: bool = True) -> int:
         """Apply every landing batch of ``raw_events`` in date order; returns how many
-        ran (already applied ones are skipped)."""
-        done = self.applied(raw_events.sparkSession)
+        were applied (batches already in the log are skipped).
+
+        With ``catch_up``, pending batches that all follow the last applied one are
+        merged in one job and logged one by one, which is the same as applying them
+        in turn but pays the per-job cost once; a daily run then applies one day.
+        """
+        spark = raw_events.sparkSession
+        done = self.applied(spark)
+        pending = [b for b in landing_batches(raw_events, grain) if b not in done]
+        if not pending:
+            return 0
+        latest_done = max((last for _, last in done), default=None)
+        if catch_up and (latest_done is None or latest_done < pending[0][0]):
+            first, last = pending[0][0], pending[-1][1]
+            self.merge(batch_rows(raw_events, first, last), first,
+                       bool(done) or _exists(spark, self.events_path))
+            if with_matrix:
+                self.update_matrix(self.inserted(spark, first, last))
+            spark.createDataFrame(pending, "first_date date, last_date date") \
+                 .write.mode("append").parquet(self.log_path)
+            done.update(pending)
+            return len(pending)
         ran = 0
-        for first, last in landing_batches(raw_events, grain):
-            ran += self.apply(batch_rows(raw_events, first, last), first, last,
-                              with_matrix, done)
+        for first, last in pending:
+            ran += self.apply(batch_rows(raw_events, first, last), first, last, with_matrix, done)
         return ran
 
     def events(self, spark: SparkSession) -> DataFrame:

@@ -168,3 +168,20 @@ def test_session_windows_match_a_batch_sessionization(spark, scratch):
                      F.col("w.end").cast("timestamp_ntz").alias("session_end"), "events",
                      "product_views", "cart_adds", "reached_checkout"))
     assert_same_rows(spark_rows(got), spark_rows(batch))
+
+
+def test_daily_runs_continue_a_backfill(spark, scratch):
+    raw = common.raw(spark, source("odd"), "clickstream")
+    day = F.to_date("ingested_at")
+    days = sorted(r[0] for r in raw.select(day.alias("d")).distinct().collect())
+    middle, tail = days[len(days) // 2], days[-4]
+    merge = ClickstreamMerge(f"{scratch}/daily-{uuid.uuid4().hex[:8]}")
+    first = merge.apply_all(raw.filter(day < F.lit(middle)))
+    second = merge.apply_all(raw.filter(day < F.lit(tail)))
+    last = merge.apply_all(raw, catch_up=False)  # the remaining days, one run each
+    assert first + second + last == len(days) and last == 4
+    assert merge.apply_all(raw) == 0
+    want = (clean_clickstream(raw).dropDuplicates(["event_id"])
+            .withColumn("batch_date", F.to_date("ingested_at")))
+    got = merge.events(spark)
+    assert_same_rows(spark_rows(got), spark_rows(want.select(*got.columns)))
