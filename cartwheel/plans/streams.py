@@ -47,7 +47,7 @@ def streaming_interaction_strength(spark: SparkSession, source_dir: str) -> Data
     _run(aggregates.stream_interaction_strength(
         spark, source_dir, target, checkpoint,
         file_glob="clickstream.parquet"))
-    return spark.read.parquet(target)
+    return aggregates.read_interaction_strength(spark, target)
 
 
 def streaming_hourly_event_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -56,7 +56,7 @@ def streaming_hourly_event_counts(spark: SparkSession, source_dir: str) -> DataF
     _run(aggregates.stream_hourly_event_counts(
         spark, source_dir, target, checkpoint,
         file_glob="clickstream.parquet"))
-    return spark.read.parquet(target)
+    return aggregates.read_hourly_event_counts(spark, target)
 
 
 def streaming_session_windows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,8 +1,11 @@
 """Running aggregates over the clickstream read as a stream.
 
-Complete-mode results are written whole by ``foreachBatch``; a batch that is retried
-after a failure rewrites the same full result, so the stored table always matches the
-checkpointed state.
+Aggregates run in update mode: each micro-batch emits only the groups it changed, with
+their new totals, and ``foreachBatch`` stores them in that batch's own partition
+(``batch_id``, dynamic overwrite), so a batch retried after a failure rewrites exactly
+its own rows.  Work per batch follows the batch, not the whole state.  Readers take the
+latest version of every group (``max_by`` over ``batch_id``); compacting old batches
+into one is a plain rewrite of that result.
 """
 
 from __future__ import annotations
@@ -18,19 +21,30 @@ from cartwheel.schemas import CLICKSTREAM
 from cartwheel.streaming.ingest import clean_clickstream_stream, read_stream
 
 
-def _overwrite_each_batch(df: DataFrame, target: str, checkpoint: str, transform=None,
-                          available_now: bool = True) -> StreamingQuery:
+BATCH = "batch_id"
+
+
+def _version_each_batch(df: DataFrame, target: str, checkpoint: str,
+                        available_now: bool = True) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform else batch
-        out.write.mode("overwrite").parquet(target)
+        (batch.withColumn(BATCH, F.lit(batch_id).cast("long"))
+              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy(BATCH).parquet(target))
 
-    writer = (df.writeStream.outputMode("complete").foreachBatch(write)
+    writer = (df.writeStream.outputMode("update").foreachBatch(write)
                 .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
+def latest_versions(versions: DataFrame, keys: list[str]) -> DataFrame:
+    """The newest stored totals of every group (one partial aggregate, no sort)."""
+    values = [c for c in versions.columns if c not in keys and c != BATCH]
+    latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
 def running_interaction_strength(events: DataFrame) -> DataFrame:
     """Per person and product: summed event weights and distinct events."""
     scored = clean_clickstream_stream(events).withColumn("score", event_weight())
@@ -43,8 +57,13 @@ def stream_interaction_strength(spark: SparkSession, folder: str, target: str,
                                 checkpoint: str, file_glob: str | None = None,
                                 available_now: bool = True) -> StreamingQuery:
     stream = read_stream(spark, folder, CLICKSTREAM, file_glob=file_glob)
-    return _overwrite_each_batch(running_interaction_strength(stream), target, checkpoint,
-                                 available_now=available_now)
+    return _version_each_batch(running_interaction_strength(stream), target, checkpoint,
+                               available_now)
+
+
+def read_interaction_strength(spark: SparkSession, target: str) -> DataFrame:
+    """Current running strength per (person, product) from the stored versions."""
+    return latest_versions(spark.read.parquet(target), ["customer_unique_id", "product_id"])
 
 
 def hourly_visitor_groups(events: DataFrame) -> DataFrame:
@@ -66,8 +85,14 @@ def stream_hourly_event_counts(spark: SparkSession, folder: str, target: str,
                                checkpoint: str, file_glob: str | None = None,
                                available_now: bool = True) -> StreamingQuery:
     stream = read_stream(spark, folder, CLICKSTREAM, file_glob=file_glob)
-    return _overwrite_each_batch(hourly_visitor_groups(stream), target, checkpoint,
-                                 transform=roll_up_hours, available_now=available_now)
+    return _version_each_batch(hourly_visitor_groups(stream), target, checkpoint, available_now)
+
+
+def read_hourly_event_counts(spark: SparkSession, target: str) -> DataFrame:
+    """Current hourly events and distinct visitors per event type."""
+    groups = latest_versions(spark.read.parquet(target),
+                             ["hour_start", "event_type", "customer_unique_id"])
+    return roll_up_hours(groups)
 
 
 def _is_type(event_type: str):

@@ -99,12 +99,14 @@ def test_streaming_aggregates_restart(spark, scratch):
                .when(F.col("event_type") == "add_to_cart", 3).otherwise(0))
     want = events.groupBy("customer_unique_id", "product_id").agg(
         F.sum(weight).cast("bigint").alias("interaction_strength"), F.count("*").alias("events"))
-    assert_same_rows(spark_rows(spark.read.parquet(strength)), spark_rows(want))
+    assert_same_rows(spark_rows(aggregates.read_interaction_strength(spark, strength)),
+                     spark_rows(want))
     want_h = (events.filter(F.col("timestamp").isNotNull())
               .groupBy(F.date_trunc("hour", "timestamp").cast("timestamp_ntz").alias("hour_start"),
                        "event_type")
               .agg(F.count("*").alias("events"), F.count_distinct("customer_unique_id").alias("persons")))
-    assert_same_rows(spark_rows(spark.read.parquet(hourly)), spark_rows(want_h))
+    assert_same_rows(spark_rows(aggregates.read_hourly_event_counts(spark, hourly)),
+                     spark_rows(want_h))
 
 
 def test_session_windows_close_under_the_watermark(spark, scratch):
