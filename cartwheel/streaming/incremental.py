@@ -3,12 +3,14 @@
 Without a transactional table format, a merge by key is expressed as an insert-only
 write into the batch's own date partitions:
 
-* rows of a batch are cleaned, reduced to one per ``event_id`` and anti-joined with
-  the event ids stored for *earlier* dates (partition pruning keeps that scan to
-  what precedes the batch);
+* rows of a batch are cleaned, reduced to one per ``event_id`` (its earliest landing)
+  and anti-joined with the event ids stored for *earlier* dates (partition pruning
+  keeps that scan to what precedes the batch);
 * the result replaces exactly the batch's date partitions (dynamic partition
   overwrite), so applying a batch again writes the same files and changes nothing;
-* a small log records the batches applied, so reruns skip them outright.
+* a small log records the batches applied, so reruns skip them outright;
+* pending days that all follow the last applied one are caught up in a single merge,
+  which the earliest-landing rule makes identical to applying them day by day.
 
 The gold matrix is kept the same way: a purchase base plus one delta partition of
 summed event weights per landing date; its current state is the per-pair sum.
