@@ -4,8 +4,10 @@ Aggregates run in update mode: each micro-batch emits only the groups it changed
 their new totals, and ``foreachBatch`` stores them in that batch's own partition
 (``batch_id``, dynamic overwrite), so a batch retried after a failure rewrites exactly
 its own rows.  Work per batch follows the batch, not the whole state.  Readers take the
-latest version of every group (``max_by`` over ``batch_id``); compacting old batches
-into one is a plain rewrite of that result.
+latest version of every group (``max_by`` over ``batch_id``).  :func:`compact_versions`
+stores that result as a snapshot up to the newest batch, after which reads combine the
+snapshot with newer batches only; nothing is deleted, so old batch partitions can be
+dropped by the storage's own retention.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.utils import AnalysisException
 
 from cartwheel.operators.cleaning import clean_clickstream
 from cartwheel.operators.interactions import event_weight
@@ -38,6 +41,33 @@ def _version_each_batch(df: DataFrame, target: str, checkpoint: str,
     return writer.start()
 
 
+def _snapshots(target: str) -> str:
+    return f"{target.rstrip('/')}_snapshots"
+
+
+def current_versions(spark: SparkSession, target: str) -> DataFrame:
+    """Stored versions still relevant: the newest snapshot (if any) plus later batches."""
+    versions = spark.read.parquet(target).withColumn(BATCH, F.col(BATCH).cast("long"))
+    try:
+        snaps = spark.read.parquet(_snapshots(target))
+    except AnalysisException:
+        return versions
+    upto = snaps.agg(F.max("upto")).first()[0]
+    snapshot = snaps.filter(F.col("upto") == upto).drop("upto").withColumn(
+        BATCH, F.col(BATCH).cast("long"))
+    return snapshot.unionByName(versions.filter(F.col(BATCH) > upto))
+
+
+def compact_versions(spark: SparkSession, target: str, keys: list[str]) -> int:
+    """Store the latest totals of every group as a snapshot up to the newest batch and
+    return that batch id.  Each snapshot goes to a folder of its own."""
+    current = current_versions(spark, target)
+    upto = current.agg(F.max(BATCH)).first()[0]
+    latest = latest_versions(current, keys).withColumn(BATCH, F.lit(upto).cast("long"))
+    latest.write.mode("overwrite").parquet(f"{_snapshots(target)}/upto={upto}")
+    return upto
+
+
 def latest_versions(versions: DataFrame, keys: list[str]) -> DataFrame:
     """The newest stored totals of every group (one partial aggregate, no sort)."""
     values = [c for c in versions.columns if c not in keys and c != BATCH]
@@ -63,7 +93,7 @@ def stream_interaction_strength(spark: SparkSession, folder: str, target: str,
 
 def read_interaction_strength(spark: SparkSession, target: str) -> DataFrame:
     """Current running strength per (person, product) from the stored versions."""
-    return latest_versions(spark.read.parquet(target), ["customer_unique_id", "product_id"])
+    return latest_versions(current_versions(spark, target), ["customer_unique_id", "product_id"])
 
 
 def hourly_visitor_groups(events: DataFrame) -> DataFrame:
@@ -90,7 +120,7 @@ def stream_hourly_event_counts(spark: SparkSession, folder: str, target: str,
 
 def read_hourly_event_counts(spark: SparkSession, target: str) -> DataFrame:
     """Current hourly events and distinct visitors per event type."""
-    groups = latest_versions(spark.read.parquet(target),
+    groups = latest_versions(current_versions(spark, target),
                              ["hour_start", "event_type", "customer_unique_id"])
     return roll_up_hours(groups)
 

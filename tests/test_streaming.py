@@ -84,11 +84,16 @@ def test_streaming_aggregates_restart(spark, scratch):
     files = _land(raw, 2, raw.limit(40))
     _write(files[0], run, "f0")
     strength, hourly = f"{run}/strength", f"{run}/hourly"
-    for _ in range(2):
+    for i in range(2):
         aggregates.stream_interaction_strength(spark, f"{run}/landing", strength,
                                                f"{run}/ck-strength").awaitTermination()
         aggregates.stream_hourly_event_counts(spark, f"{run}/landing", hourly,
                                               f"{run}/ck-hourly").awaitTermination()
+        if i == 0:
+            # Compacting mid-stream changes what is read from, not what is read.
+            aggregates.compact_versions(spark, strength, ["customer_unique_id", "product_id"])
+            aggregates.compact_versions(spark, hourly, ["hour_start", "event_type",
+                                                        "customer_unique_id"])
         _write(files[1], run, "f1")
     aggregates.stream_interaction_strength(spark, f"{run}/landing", strength,
                                            f"{run}/ck-strength").awaitTermination()
