@@ -14,9 +14,12 @@ a magic number.  A reader that wants some ids seeks to their blocks through the
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -34,58 +37,73 @@ ID_BYTES = 4
 MAGIC = b"IDPLANE1"
 _FOOTER = struct.Struct("<QQ8s")
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 
 #: White space as the tokenizer's split pattern understands it (Unicode White_Space).
 _SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
 
+#: Letters that make up plain words; words with others are cut at spaces only.
+_LETTERS = "A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\xff"
+#: Cuts only where the split pattern of the tokenizer does: around words that space or
+#: punctuation follows, and else between anything and the space after it.
+_PIECES = re.compile(f" ?[{_LETTERS}]+(?=[{_SPACE},.;:!?]|$)|[,.;:!?]+(?=[{_SPACE}]|$)|\n(?=[^{_SPACE}])"
+                     f"|[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
+
+
+def _byte_alphabet() -> dict[int, int]:
+    """Code points by which byte-level BPE writes the 256 bytes: printable ones as they are,
+    the others in order from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (b for b in range(256) if b not in printable)
+    return {b: 256 + i for i, b in enumerate(others)}
+
+
 class WordCachedEncoder:
     """Encodes texts with a byte-level BPE file of the ``tokenizers`` library.
 
-    No token of such a tokenizer spans a change from non-space to space, so a text can
-    be cut there and each distinct piece encoded once.  The result equals encoding the
-    whole text; strings of special tokens count as ordinary text.
+    Texts are cut where the tokenizer always starts a new token, and each distinct piece is
+    encoded once.  The result equals encoding the whole text; strings of special tokens count
+    as ordinary text.
     """
 
     def __init__(self, tokenizer_file: str):
-        import re
-
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._tokenizer.encode_special_tokens = True
-        self._pieces = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall
-        self._space_only = re.compile(f"[{_SPACE}]+").fullmatch
-        self._ids: dict[str, list[int]] = {}
+        self._alphabet = _byte_alphabet()
+        self._ids: dict[str, bytes] = {}
 
     def _learn(self, pieces: set[str]) -> None:
-        joined, alone = [], []
+        split, merge = self._tokenizer.model.tokenize, self._alphabet
+        others = []
         for p in pieces:
-            # Pieces that begin with a space stay apart when joined into one text.
-            (joined if p[0] == " " and not self._space_only(p) else alone).append(p)
-        for p, e in zip(alone, self._tokenizer.encode_batch(alone, add_special_tokens=False)):
-            self._ids[p] = e.ids
-        for i in range(0, len(joined), 512):
-            some = joined[i:i + 512]
-            encoded = self._tokenizer.encode("".join(some), add_special_tokens=False)
-            ends = np.cumsum([len(p) for p in some])
-            starts = np.fromiter((o[0] for o in encoded.offsets), np.int64, len(encoded.offsets))
-            cuts = np.searchsorted(starts, ends).tolist()
-            ids, begin = encoded.ids, 0
-            for p, end in zip(some, cuts):
-                self._ids[p] = ids[begin:end]
-                begin = end
+            if _PLAIN_WORD.fullmatch(p):
+                # One word is one unit of the split pattern, so its merges are all there is to do.
+                tokens = split(p.encode().decode("latin-1").translate(merge))
+                self._ids[p] = array("I", [t.id for t in tokens]).tobytes()
+            else:
+                others.append(p)
+        for p, e in zip(others, self._tokenizer.encode_batch(others, add_special_tokens=False)):
+            self._ids[p] = array("I", e.ids).tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        cut = [self._pieces(t) for t in texts]
+        cut = [_PIECES.findall(t) for t in texts]
         if len(self._ids) > REMEMBERED_WORDS:
             self._ids.clear()
         self._learn(set(chain.from_iterable(cut)).difference(self._ids))
         get = self._ids.__getitem__
         for pieces in cut:
-            yield np.fromiter(chain.from_iterable(map(get, pieces)), np.uint32)
+            yield np.frombuffer(b"".join(map(get, pieces)), np.uint32)
+
+
+@lru_cache(1)
+def encoder(tokenizer_file: str) -> WordCachedEncoder:
+    """One per Python worker, whose later tasks profit from the words it knows."""
+    return WordCachedEncoder(tokenizer_file)
 
 
 def pack_block(ids: np.ndarray, compressor: zstandard.ZstdCompressor) -> list[bytes]:
@@ -216,7 +234,6 @@ def write_token_shards(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_
             if not batch.num_rows:
                 continue
             if writer is None:
-                encoder = WordCachedEncoder(tokenizer_file)
                 fs, inner = file_system(folder)
                 fs.create_dir(inner, recursive=True)
                 path = new_file(folder, ".ids")
@@ -226,7 +243,7 @@ def write_token_shards(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_
             for i in range(0, batch.num_rows, 500):
                 some = batch.slice(i, 500)
                 texts = [t or "" for t in some.column(1).to_pylist()]
-                writer.add(some.column(0), (np.append(ids, np.uint32(end_id)) for ids in encoder.encode(texts)))
+                writer.add(some.column(0), (np.append(ids, np.uint32(end_id)) for ids in encoder(tokenizer_file).encode(texts)))
         if writer is not None:
             writer.close()
             out.close()
