@@ -25,12 +25,20 @@ def _run(query) -> None:
         raise query.exception()
 
 
+def _in_silver(spark: SparkSession, source_dir: str, name: str, events: DataFrame, target: str) -> DataFrame:
+    """Name what a stream appends to in the silver layer and return it."""
+    common.lakehouse(spark, source_dir).ensure_layer(spark, common.SILVER)
+    spark.sql(f"DROP TABLE IF EXISTS {common.SILVER}.{name}")  # only the name: the files are external
+    spark.catalog.createTable(f"{common.SILVER}.{name}", path=target, source="parquet")
+    return events
+
+
 def clickstream_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the clickstream into silver, one row per delivered event id."""
     target, checkpoint = _locations(spark, source_dir, "clickstream_ingest")
     _run(ingest.ingest_clickstream(spark, source_dir, target, checkpoint,
                                    file_glob="clickstream.parquet"))
-    return spark.read.parquet(target)
+    return _in_silver(spark, source_dir, "clickstream_stream", ingest.read_events(spark, target), target)
 
 
 def orders_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -38,7 +46,7 @@ def orders_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     target, checkpoint = _locations(spark, source_dir, "orders_ingest")
     _run(ingest.ingest_orders(spark, source_dir, target, checkpoint,
                             file_glob="store_orders.parquet"))
-    return spark.read.parquet(target)
+    return _in_silver(spark, source_dir, "orders_stream", spark.read.parquet(target), target)
 
 
 def streaming_interaction_strength(spark: SparkSession, source_dir: str) -> DataFrame:

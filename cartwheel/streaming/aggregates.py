@@ -1,13 +1,10 @@
 """Running aggregates over the clickstream read as a stream.
 
-Aggregates run in update mode: each micro-batch emits only the groups it changed, with
-their new totals, and ``foreachBatch`` stores them in that batch's own partition
-(``batch_id``, dynamic overwrite), so a batch retried after a failure rewrites exactly
-its own rows.  Work per batch follows the batch, not the whole state.  Readers take the
-latest version of every group (``max_by`` over ``batch_id``).  :func:`compact_versions`
-stores that result as a snapshot up to the newest batch, after which reads combine the
-snapshot with newer batches only; nothing is deleted, so old batch partitions can be
-dropped by the storage's own retention.
+Each micro-batch first stores the events that are new (``ingest.store_new_events``), then the
+sums of those alone, in that batch's own partition, so a batch retried after a failure
+rewrites exactly its own rows.  No state is kept between batches; readers add up the sums.
+:func:`compact_sums` stores the totals up to the newest batch as a snapshot, after which
+reads combine the snapshot with newer batches only.
 """
 
 from __future__ import annotations
@@ -21,63 +18,52 @@ from cartwheel.operators.cleaning import clean_clickstream
 from cartwheel.operators.interactions import event_weight
 from cartwheel.operators.timeseries import hour_start
 from cartwheel.schemas import CLICKSTREAM
-from cartwheel.streaming.ingest import clean_clickstream_stream, read_stream
+from cartwheel.streaming.ingest import BATCH, read_stream, run_batches, store_new_events, write_batch
 
 
-BATCH = "batch_id"
+def _sum_each_batch(stream: DataFrame, sums, target: str, checkpoint: str,
+                    available_now: bool) -> StreamingQuery:
+    def each(batch: DataFrame, batch_id: int) -> None:
+        new = store_new_events(batch, batch_id, f"{target.rstrip('/')}_events")
+        write_batch(sums(new).withColumn(BATCH, F.lit(batch_id).cast("long")), target)
 
-
-def _version_each_batch(df: DataFrame, target: str, checkpoint: str,
-                        available_now: bool = True) -> StreamingQuery:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn(BATCH, F.lit(batch_id).cast("long"))
-              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy(BATCH).parquet(target))
-
-    writer = (df.writeStream.outputMode("update").foreachBatch(write)
-                .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return run_batches(stream, each, checkpoint, available_now)
 
 
 def _snapshots(target: str) -> str:
     return f"{target.rstrip('/')}_snapshots"
 
 
-def current_versions(spark: SparkSession, target: str) -> DataFrame:
-    """Stored versions still relevant: the newest snapshot (if any) plus later batches."""
-    versions = spark.read.parquet(target).withColumn(BATCH, F.col(BATCH).cast("long"))
+def current_sums(spark: SparkSession, target: str) -> DataFrame:
+    """Stored sums still relevant: the newest snapshot (if any) plus later batches."""
+    sums = spark.read.parquet(target).withColumn(BATCH, F.col(BATCH).cast("long"))
     try:
         snaps = spark.read.parquet(_snapshots(target))
     except AnalysisException:
-        return versions
+        return sums
     upto = snaps.agg(F.max("upto")).first()[0]
-    snapshot = snaps.filter(F.col("upto") == upto).drop("upto").withColumn(
-        BATCH, F.col(BATCH).cast("long"))
-    return snapshot.unionByName(versions.filter(F.col(BATCH) > upto))
+    snapshot = snaps.filter(F.col("upto") == upto).drop("upto").withColumn(BATCH, F.col(BATCH).cast("long"))
+    return snapshot.unionByName(sums.filter(F.col(BATCH) > upto))
 
 
-def compact_versions(spark: SparkSession, target: str, keys: list[str]) -> int:
-    """Store the latest totals of every group as a snapshot up to the newest batch and
-    return that batch id.  Each snapshot goes to a folder of its own."""
-    current = current_versions(spark, target)
+def compact_sums(spark: SparkSession, target: str, keys: list[str]) -> int:
+    """Store the totals of every group as a snapshot up to the newest batch and return
+    that batch id.  Each snapshot goes to a folder of its own."""
+    current = current_sums(spark, target)
     upto = current.agg(F.max(BATCH)).first()[0]
-    latest = latest_versions(current, keys).withColumn(BATCH, F.lit(upto).cast("long"))
-    latest.write.mode("overwrite").parquet(f"{_snapshots(target)}/upto={upto}")
+    totals = add_up(current, keys).withColumn(BATCH, F.lit(upto).cast("long"))
+    totals.write.mode("overwrite").parquet(f"{_snapshots(target)}/upto={upto}")
     return upto
 
 
-def latest_versions(versions: DataFrame, keys: list[str]) -> DataFrame:
-    """The newest stored totals of every group (one partial aggregate, no sort)."""
-    values = [c for c in versions.columns if c not in keys and c != BATCH]
-    latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), BATCH).alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+def add_up(sums: DataFrame, keys: list[str]) -> DataFrame:
+    values = [c for c in sums.columns if c not in keys and c != BATCH]
+    return sums.groupBy(*keys).agg(*(F.sum(c).cast("bigint").alias(c) for c in values))
 
 
-def running_interaction_strength(events: DataFrame) -> DataFrame:
-    """Per person and product: summed event weights and distinct events."""
-    scored = clean_clickstream_stream(events).withColumn("score", event_weight())
+def interaction_sums(events: DataFrame) -> DataFrame:
+    """Per person and product: summed event weights and number of events."""
+    scored = events.withColumn("score", event_weight())
     return scored.groupBy("customer_unique_id", "product_id").agg(
         F.sum("score").cast("bigint").alias("interaction_strength"),
         F.count(F.lit(1)).alias("events"))
@@ -87,20 +73,19 @@ def stream_interaction_strength(spark: SparkSession, folder: str, target: str,
                                 checkpoint: str, file_glob: str | None = None,
                                 available_now: bool = True) -> StreamingQuery:
     stream = read_stream(spark, folder, CLICKSTREAM, file_glob=file_glob)
-    return _version_each_batch(running_interaction_strength(stream), target, checkpoint,
-                               available_now)
+    return _sum_each_batch(stream, interaction_sums, target, checkpoint, available_now)
 
 
 def read_interaction_strength(spark: SparkSession, target: str) -> DataFrame:
-    """Current running strength per (person, product) from the stored versions."""
-    return latest_versions(current_versions(spark, target), ["customer_unique_id", "product_id"])
+    """Current running strength per (person, product) from the stored sums."""
+    return add_up(current_sums(spark, target), ["customer_unique_id", "product_id"])
 
 
 def hourly_visitor_groups(events: DataFrame) -> DataFrame:
-    """Events per (event hour, type, person): the state from which hourly event and
-    distinct-visitor counts follow exactly (streams have no distinct aggregate)."""
-    clean = clean_clickstream_stream(events).filter(F.col("timestamp").isNotNull())
-    return clean.groupBy(hour_start("timestamp").alias("hour_start"),
+    """Events per (event hour, type, person): the sums from which hourly event and
+    distinct-visitor counts follow exactly."""
+    timed = events.filter(F.col("timestamp").isNotNull())
+    return timed.groupBy(hour_start("timestamp").alias("hour_start"),
                          "event_type", "customer_unique_id").agg(
         F.count(F.lit(1)).alias("events"))
 
@@ -115,13 +100,13 @@ def stream_hourly_event_counts(spark: SparkSession, folder: str, target: str,
                                checkpoint: str, file_glob: str | None = None,
                                available_now: bool = True) -> StreamingQuery:
     stream = read_stream(spark, folder, CLICKSTREAM, file_glob=file_glob)
-    return _version_each_batch(hourly_visitor_groups(stream), target, checkpoint, available_now)
+    return _sum_each_batch(stream, hourly_visitor_groups, target, checkpoint, available_now)
 
 
 def read_hourly_event_counts(spark: SparkSession, target: str) -> DataFrame:
     """Current hourly events and distinct visitors per event type."""
-    groups = latest_versions(current_versions(spark, target),
-                             ["hour_start", "event_type", "customer_unique_id"])
+    groups = add_up(current_sums(spark, target),
+                    ["hour_start", "event_type", "customer_unique_id"])
     return roll_up_hours(groups)
 
 

@@ -8,9 +8,10 @@ write into the batch's own date partitions:
   keeps that scan to what precedes the batch);
 * the result replaces exactly the batch's date partitions (dynamic partition
   overwrite), so applying a batch again writes the same files and changes nothing;
-* a small log records the batches applied, so reruns skip them outright;
-* pending days that all follow the last applied one are caught up in a single merge,
-  which the earliest-landing rule makes identical to applying them day by day.
+* a small log records the batches applied with their raw row counts, so reruns skip them,
+  and a day of which more has landed since is merged again, whole;
+* pending days next to each other are caught up in a single merge, which the
+  earliest-landing rule makes identical to applying them day by day.
 
 The gold matrix is kept the same way: a purchase base plus one delta partition of
 summed event weights per landing date; its current state is the per-pair sum.
@@ -74,11 +75,11 @@ class ClickstreamMerge:
         return f"{self.root}/log"
 
     def applied(self, spark: SparkSession) -> set[tuple]:
-        """(first_date, last_date) of every batch already applied."""
+        """(first_date, last_date, raw rows) of every batch as it was applied."""
         if not _exists(spark, self.log_path):
             return set()
-        return {(r["first_date"], r["last_date"])
-                for r in spark.read.parquet(self.log_path).collect()}
+        return {tuple(r) for r in spark.read.parquet(self.log_path)
+                                      .select("first_date", "last_date", "raw_rows").collect()}
 
     def merge(self, batch: DataFrame, first_date, has_target: bool) -> None:
         """Insert the batch's events whose id is not stored for an earlier date.
@@ -117,50 +118,32 @@ class ClickstreamMerge:
         interaction_strength(purchases).write.mode("overwrite").parquet(
             f"{self.matrix_path}/purchases")
 
-    def apply(self, batch: DataFrame, first_date, last_date, with_matrix: bool = False,
-              applied: set[tuple] | None = None) -> bool:
-        """Merge one landing batch unless it is logged as applied; True if it ran."""
-        spark = batch.sparkSession
-        done = self.applied(spark) if applied is None else applied
-        if (first_date, last_date) in done:
-            return False
-        self.merge(batch, first_date, bool(done) or _exists(spark, self.events_path))
-        if with_matrix:
-            self.update_matrix(self.inserted(spark, first_date, last_date))
-        spark.createDataFrame([(first_date, last_date)], "first_date date, last_date date") \
-             .write.mode("append").parquet(self.log_path)
-        done.add((first_date, last_date))
-        return True
-
-    def apply_all(self, raw_events: DataFrame, grain: str = "day", with_matrix: bool = False,
-                  catch_up: bool = True) -> int:
-        """Apply every landing batch of ``raw_events`` in date order; returns how many
-        were applied (batches already in the log are skipped).
-
-        With ``catch_up``, pending batches that all follow the last applied one are
-        merged in one job and logged one by one, which is the same as applying them
-        in turn but pays the per-job cost once; a daily run then applies one day.
-        """
+    def apply(self, raw_events: DataFrame, batches: list[tuple], with_matrix: bool = False) -> None:
+        """Merge batches that follow each other, whole, and log each one."""
         spark = raw_events.sparkSession
-        done = self.applied(spark)
-        pending = [b for b in landing_batches(raw_events, grain) if b not in done]
-        if not pending:
-            return 0
-        latest_done = max((last for _, last in done), default=None)
-        if catch_up and (latest_done is None or latest_done < pending[0][0]):
-            first, last = pending[0][0], pending[-1][1]
-            self.merge(batch_rows(raw_events, first, last), first,
-                       bool(done) or _exists(spark, self.events_path))
-            if with_matrix:
-                self.update_matrix(self.inserted(spark, first, last))
-            spark.createDataFrame(pending, "first_date date, last_date date") \
-                 .write.mode("append").parquet(self.log_path)
-            done.update(pending)
-            return len(pending)
-        ran = 0
-        for first, last in pending:
-            ran += self.apply(batch_rows(raw_events, first, last), first, last, with_matrix, done)
-        return ran
+        first, last = batches[0][0], batches[-1][1]
+        self.merge(batch_rows(raw_events, first, last), first, _exists(spark, self.events_path))
+        if with_matrix:
+            self.update_matrix(self.inserted(spark, first, last))
+        spark.createDataFrame(batches, "first_date date, last_date date, raw_rows long") \
+             .coalesce(1).write.mode("append").parquet(self.log_path)
+
+    def apply_all(self, raw_events: DataFrame, grain: str = "day", with_matrix: bool = False) -> int:
+        """Apply every landing batch of ``raw_events`` that is not logged with its present
+        number of rows; returns how many were applied."""
+        done = self.applied(raw_events.sparkSession)
+        runs: list[list[tuple]] = []
+        previous_pending = False
+        for batch in landing_batches(raw_events, grain):
+            pending = batch not in done
+            if pending and previous_pending:
+                runs[-1].append(batch)
+            elif pending:
+                runs.append([batch])
+            previous_pending = pending
+        for run in runs:
+            self.apply(raw_events, run, with_matrix)
+        return sum(map(len, runs))
 
     def events(self, spark: SparkSession) -> DataFrame:
         return spark.read.parquet(self.events_path)
@@ -176,7 +159,7 @@ class ClickstreamMerge:
 
 
 def landing_batches(raw_events: DataFrame, grain: str = "month") -> list[tuple]:
-    """Consecutive landing-date ranges covering the raw events, oldest first.
+    """Consecutive landing-date ranges covering the raw events, oldest first, with their rows.
 
     Every range holds whole landing days; ``grain`` ('day', 'week' or 'month') sets how
     many days a backfill applies at a time.  Only one row per range reaches the driver.
@@ -184,9 +167,9 @@ def landing_batches(raw_events: DataFrame, grain: str = "month") -> list[tuple]:
     day = F.to_date("ingested_at")
     period = day if grain == "day" else F.date_trunc(grain, day).cast("date")
     ranges = (raw_events.groupBy(period.alias("p"))
-              .agg(F.min(day).alias("first_date"), F.max(day).alias("last_date"))
+              .agg(F.min(day).alias("first_date"), F.max(day).alias("last_date"), F.count("*").alias("raw_rows"))
               .orderBy("p").collect())
-    return [(r["first_date"], r["last_date"]) for r in ranges]
+    return [(r["first_date"], r["last_date"], r["raw_rows"]) for r in ranges]
 
 
 def batch_rows(raw_events: DataFrame, first_date, last_date) -> DataFrame:

@@ -1,14 +1,10 @@
-"""Streaming ingest into silver: restart-safe appends with exactly-once file sinks.
+"""Streaming ingest into silver: restart-safe appends without loss or repeats.
 
-Progress is kept in the query's checkpoint folder and the parquet sink's metadata log,
-so a stopped query restarted from the same checkpoint neither loses nor repeats rows.
-
-Replayed deliveries are exact copies, landing time included, and the feed arrives in
-landing order.  Deduplicating within a watermark on ``ingested_at`` is therefore exact
-with bounded state: a copy either meets its event id in state or is older than the
-watermark and dropped as late, while a new event always carries a fresh landing time.
-``dedupe_delay=None`` keeps every event id in state instead (exact for any arrival
-order; run such streams with the RocksDB state store provider).
+Progress is kept in the query's checkpoint folder.  Replayed deliveries are exact copies,
+landing time included, so a repeat can only have the landing date of the first delivery.
+Each micro-batch is therefore compared with the stored events of its own landing dates:
+exact for files in any order, however late, and without state that grows.  A batch that
+is retried after a failure replaces what its first attempt stored.
 """
 
 from __future__ import annotations
@@ -17,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 from cartwheel.operators.cleaning import clean_clickstream, clean_orders
 from cartwheel.schemas import CLICKSTREAM, STORE_ORDERS
@@ -26,17 +23,20 @@ def read_stream(spark: SparkSession, folder: str, schema: StructType, fmt: str =
                 max_files_per_trigger: int | None = None, file_glob: str | None = None) -> DataFrame:
     """A file stream over a landing folder with a declared schema.
 
-    Files are picked up in landing order; ``file_glob`` restricts the stream to the
-    files of one table when several tables land in the same folder.
+    ``file_glob`` restricts the stream to one table when several land in the same folder.
+    The table may be one file or a folder of files.
     """
     reader = spark.readStream.schema(schema).format(fmt)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if fmt == "csv":
         reader = reader.option("header", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(folder)
+    return reader.load(f"{folder.rstrip('/')}/{_as_pattern(file_glob)}" if file_glob else folder)
+
+
+def _as_pattern(name: str) -> str:
+    """A pattern for just this name: streams read a single file only through a pattern."""
+    return name if any(c in name for c in "*?[{") else f"{name[:-1]}[{name[-1]}]"
 
 
 def append_to_files(df: DataFrame, target: str, checkpoint: str,
@@ -50,30 +50,54 @@ def append_to_files(df: DataFrame, target: str, checkpoint: str,
     return writer.start()
 
 
-#: How far landing times may run backwards between files of the feed.
-DEDUPE_DELAY = "1 hour"
+BATCH = "batch_id"
+LANDED_ON = "landed_on"
+
+
+def store_new_events(batch: DataFrame, batch_id: int, target: str) -> DataFrame:
+    """Append the batch's clean events that ``target`` doesn't hold yet; returns them as stored."""
+    spark = batch.sparkSession
+    clean = (clean_clickstream(batch).dropDuplicates(["event_id"])
+             .withColumns({LANDED_ON: F.to_date("ingested_at"), BATCH: F.lit(batch_id).cast("long")}))
+    stored = _stored(spark, target)
+    if stored is not None:
+        days = clean.agg(F.min(LANDED_ON), F.max(LANDED_ON)).first()
+        earlier = stored.filter((F.col(BATCH) != batch_id) & F.col(LANDED_ON).between(*map(F.lit, days)))
+        clean = clean.join(earlier.select(LANDED_ON, "event_id"), [LANDED_ON, "event_id"], "left_anti")
+    write_batch(clean, target)
+    return spark.read.parquet(target).filter(F.col(BATCH) == batch_id).drop(BATCH, LANDED_ON)
+
+
+def write_batch(rows: DataFrame, target: str) -> None:
+    """Store rows under their ``batch_id``, replacing an earlier attempt of that batch."""
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BATCH).parquet(target))
+
+
+def _stored(spark: SparkSession, target: str) -> DataFrame | None:
+    try:
+        return spark.read.parquet(target)
+    except AnalysisException:
+        return None
+
+
+def read_events(spark: SparkSession, target: str) -> DataFrame:
+    """The silver clickstream that the stream has stored so far."""
+    return spark.read.parquet(target).drop(BATCH, LANDED_ON)
 
 
-def clean_clickstream_stream(events: DataFrame, dedupe_delay: str | None = DEDUPE_DELAY) -> DataFrame:
-    """Silver cleaning with replayed deliveries (repeated event ids) dropped for good."""
-    clean = clean_clickstream(events)
-    if dedupe_delay is None:
-        return clean.dropDuplicates(["event_id"])
-    # Watermarks need a zoned timestamp; the landing time is read in the session zone.
-    return (clean.withColumn("_landed", F.col("ingested_at").cast("timestamp"))
-                 .withWatermark("_landed", dedupe_delay)
-                 .dropDuplicatesWithinWatermark(["event_id"])
-                 .drop("_landed"))
+def run_batches(stream: DataFrame, each, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Hand every micro-batch and its number to ``each``."""
+    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
 def ingest_clickstream(spark: SparkSession, folder: str, target: str, checkpoint: str,
                        fmt: str = "parquet", max_files_per_trigger: int | None = None,
-                       file_glob: str | None = None, available_now: bool = True,
-                       dedupe_delay: str | None = DEDUPE_DELAY) -> StreamingQuery:
-    """Stream the raw clickstream into a silver file table, one row per event id."""
+                       file_glob: str | None = None, available_now: bool = True) -> StreamingQuery:
+    """Stream the raw clickstream into a silver table, one row per event id."""
     stream = read_stream(spark, folder, CLICKSTREAM, fmt, max_files_per_trigger, file_glob)
-    return append_to_files(clean_clickstream_stream(stream, dedupe_delay), target, checkpoint,
-                           available_now)
+    return run_batches(stream, lambda batch, i: store_new_events(batch, i, target), checkpoint, available_now)
 
 
 def ingest_orders(spark: SparkSession, folder: str, target: str, checkpoint: str,

@@ -15,7 +15,7 @@ from cartwheel.operators.interactions import interaction_matrix
 from cartwheel.operators.transactions import purchase_events
 from cartwheel.plans import common
 from cartwheel.streaming import aggregates, ingest
-from cartwheel.streaming.incremental import ClickstreamMerge, batch_rows, landing_batches
+from cartwheel.streaming.incremental import ClickstreamMerge, landing_batches
 from tests.compare import assert_same_rows, spark_rows
 from tests.conftest import source
 
@@ -42,23 +42,22 @@ def _write(df, folder, name):
     shutil.copy(path, f"{folder}/landing/{name}.parquet")
 
 
-@pytest.mark.parametrize("dedupe_delay", ["1 hour", None])
-def test_clickstream_ingest_restarts_without_loss_or_repeats(spark, scratch, dedupe_delay):
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1)])
+def test_clickstream_ingest_restarts_without_loss_or_repeats(spark, scratch, order):
+    """Also when the newest file lands first, as in a backfill."""
     raw = common.raw(spark, source("odd"), "clickstream")
     run = f"{scratch}/ingest-{uuid.uuid4().hex[:8]}"
     replay = raw.limit(25)  # replayed deliveries of early events, landing again later
-    files = _land(raw, 3, replay)
+    files = [_land(raw, 3, replay)[i] for i in order]
     target, checkpoint = f"{run}/silver", f"{run}/checkpoint"
     _write(files[0], run, "f0")
     _write(files[1], run, "f1")
-    ingest.ingest_clickstream(spark, f"{run}/landing", target, checkpoint, max_files_per_trigger=1,
-                              dedupe_delay=dedupe_delay).awaitTermination()
-    first = spark.read.parquet(target).count()
+    ingest.ingest_clickstream(spark, f"{run}/landing", target, checkpoint, max_files_per_trigger=1).awaitTermination()
+    first = ingest.read_events(spark, target).count()
     _write(files[2], run, "f2")
     for _ in range(2):
-        ingest.ingest_clickstream(spark, f"{run}/landing", target, checkpoint,
-                                  dedupe_delay=dedupe_delay).awaitTermination()
-    got = spark.read.parquet(target)
+        ingest.ingest_clickstream(spark, f"{run}/landing", target, checkpoint).awaitTermination()
+    got = ingest.read_events(spark, target)
     want = clean_clickstream(raw).dropDuplicates(["event_id"])
     assert 0 < first < got.count()
     assert got.count() == got.select("event_id").distinct().count()
@@ -91,8 +90,8 @@ def test_streaming_aggregates_restart(spark, scratch):
                                               f"{run}/ck-hourly").awaitTermination()
         if i == 0:
             # Compacting mid-stream changes what is read from, not what is read.
-            aggregates.compact_versions(spark, strength, ["customer_unique_id", "product_id"])
-            aggregates.compact_versions(spark, hourly, ["hour_start", "event_type",
+            aggregates.compact_sums(spark, strength, ["customer_unique_id", "product_id"])
+            aggregates.compact_sums(spark, hourly, ["hour_start", "event_type",
                                                         "customer_unique_id"])
         _write(files[1], run, "f1")
     aggregates.stream_interaction_strength(spark, f"{run}/landing", strength,
@@ -140,8 +139,7 @@ def test_incremental_merge_is_idempotent(spark, scratch):
     matrix_before = spark_rows(merge.matrix(spark))
     assert merge.apply_all(raw, "quarter", with_matrix=True) == 0
     # Forcing a batch through again (ignoring the log) still changes nothing.
-    first, last = landing_batches(raw, "quarter")[1]
-    merge.apply(batch_rows(raw, first, last), first, last, True, applied=set())
+    merge.apply(raw, landing_batches(raw, "quarter")[1:2], with_matrix=True)
     assert spark_rows(merge.events(spark)) == events_before
     assert spark_rows(merge.matrix(spark)) == matrix_before
     want = interaction_matrix(clean_clickstream(raw).dropDuplicates(["event_id"]), orders, items, people)
@@ -185,10 +183,30 @@ def test_daily_runs_continue_a_backfill(spark, scratch):
     merge = ClickstreamMerge(f"{scratch}/daily-{uuid.uuid4().hex[:8]}")
     first = merge.apply_all(raw.filter(day < F.lit(middle)))
     second = merge.apply_all(raw.filter(day < F.lit(tail)))
-    last = merge.apply_all(raw, catch_up=False)  # the remaining days, one run each
+    last = merge.apply_all(raw)  # the remaining days
     assert first + second + last == len(days) and last == 4
     assert merge.apply_all(raw) == 0
     want = (clean_clickstream(raw).dropDuplicates(["event_id"])
             .withColumn("batch_date", F.to_date("ingested_at")))
     got = merge.events(spark)
     assert_same_rows(spark_rows(got), spark_rows(want.select(*got.columns)))
+
+
+def test_rest_of_a_partly_landed_day_is_merged(spark, scratch):
+    raw = common.raw(spark, source("odd"), "clickstream")
+    day = raw.groupBy(F.to_date("ingested_at").alias("d")).count().orderBy(F.col("count").desc()).first()["d"]
+    upto = raw.filter(F.to_date("ingested_at") <= F.lit(day))
+    noon = F.lit(f"{day} 12:00:00").cast("timestamp_ntz")
+    merge = ClickstreamMerge(f"{scratch}/half-{uuid.uuid4().hex[:8]}")
+    merge.apply_all(upto.filter(F.col("ingested_at") < noon))
+    assert merge.apply_all(upto) == 1
+    want = clean_clickstream(upto).select("event_id").distinct()
+    assert spark_rows(merge.events(spark).select("event_id")) == spark_rows(want)
+
+
+def test_stream_reads_tables_stored_as_folders(spark, scratch):
+    raw = common.raw(spark, source("odd"), "store_orders")
+    run = f"{scratch}/folder-{uuid.uuid4().hex[:8]}"
+    raw.repartition(3).write.parquet(f"{run}/in/store_orders.parquet")
+    ingest.ingest_orders(spark, f"{run}/in", f"{run}/out", f"{run}/ck", file_glob="store_orders.parquet").awaitTermination()
+    assert spark.read.parquet(f"{run}/out").count() == raw.count()
