@@ -7,7 +7,8 @@ all top-k work uses MLlib's blocked recommendation, never a plain cross product.
 
 from __future__ import annotations
 
-import math
+import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -16,6 +17,7 @@ from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from cartwheel.functions.requests import PARSE_MESSAGES, parse_request
 from cartwheel.models.metrics import rmse
@@ -58,48 +60,61 @@ def index_and_split(valid: DataFrame, seed: int = 42, train_fraction: float = 0.
     return users, items, indexed
 
 
-#: Training pairs per factor block below which more blocks only add coordination.
-PAIRS_PER_BLOCK = 50_000
-
-
-def block_count(spark: SparkSession, pairs: int) -> int:
-    """Factor blocks for ``pairs`` ratings: one per ``PAIRS_PER_BLOCK`` pairs, at most
-    the cluster's default parallelism (so every core works on large inputs)."""
-    parallelism = spark.sparkContext.defaultParallelism
-    return max(1, min(parallelism, math.ceil(pairs / PAIRS_PER_BLOCK)))
-
-
 def fit_recommender(valid: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.1,
                     alpha: float = 1.0, seed: int = 42, train_fraction: float = 0.8,
-                    blocks: int | None = None) -> Recommender:
+                    blocks: int = 8) -> Recommender:
     """Fit non-negative implicit ALS on the training side, strength as confidence.
 
-    ``blocks`` (user and item factor blocks) defaults to a size-aware count, see
-    :func:`block_count`.
+    ``blocks`` is the number of user and item factor blocks, and so of tasks that fit at
+    once: raise it with the data.  It also seeds the factors, so a fixed value gives the
+    same model on any cluster.
     """
     # Read three times (two dictionaries, then the indexed pairs): keep one copy.
     valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
     users, items, indexed = index_and_split(valid, seed, train_fraction)
     indexed = indexed.persist(StorageLevel.MEMORY_AND_DISK)
     train = indexed.filter(F.col("side") == "train")
-    n_blocks = blocks or block_count(valid.sparkSession, train.count())
-    valid.unpersist()
     als = ALS(userCol="user_idx", itemCol="item_idx", ratingCol=STRENGTH, rank=rank,
               maxIter=max_iter, regParam=reg, alpha=alpha, implicitPrefs=True,
               nonnegative=True, coldStartStrategy="drop", seed=seed,
-              numUserBlocks=n_blocks, numItemBlocks=n_blocks)
+              numUserBlocks=blocks, numItemBlocks=blocks)
     model = als.fit(train)
+    valid.unpersist()
     return Recommender(model, users, items, indexed)
 
 
-def save_recommender(rec: Recommender, path: str) -> None:
-    """Save the factors with both id maps, so served answers use the original keys."""
-    rec.model.write().overwrite().save(f"{path}/als")
-    rec.users.write.mode("overwrite").parquet(f"{path}/user_map")
-    rec.items.write.mode("overwrite").parquet(f"{path}/item_map")
+def save_recommender(rec: Recommender, path: str, input_version: str = "") -> str:
+    """Save the factors with both id maps in a folder of their own, then publish it.
 
-
-def load_recommender(spark: SparkSession, path: str) -> Recommender:
+    Earlier versions stay, so whoever reads one is not disturbed.  Returns the folder.
+    """
+    saved_at = time.time_ns()
+    folder = f"{path}/version-{saved_at}-{uuid.uuid4().hex[:8]}"
+    rec.model.save(f"{folder}/als")
+    rec.users.write.parquet(f"{folder}/user_map")
+    rec.items.write.parquet(f"{folder}/item_map")
+    rec.users.sparkSession.createDataFrame(
+        [(folder, input_version, saved_at)], "folder string, input_version string, saved_at long") \
+        .coalesce(1).write.mode("append").parquet(f"{path}/published")
+    return folder
+
+
+def published_folder(spark: SparkSession, path: str, input_version: str | None = None) -> str | None:
+    """Folder of the newest published version, if asked of those fitted on that input."""
+    try:
+        log = spark.read.parquet(f"{path}/published")
+    except AnalysisException:
+        return None
+    if input_version is not None:
+        log = log.filter(F.col("input_version") == input_version)
+    return log.agg(F.max_by("folder", "saved_at")).first()[0]
+
+
+def load_recommender(spark: SparkSession, path: str, input_version: str | None = None) -> Recommender:
+    """The newest published version."""
+    path = published_folder(spark, path, input_version)
+    if path is None:
+        raise ValueError("no recommender has been published")
     return Recommender(ALSModel.load(f"{path}/als"),
                        spark.read.parquet(f"{path}/user_map"),
                        spark.read.parquet(f"{path}/item_map"))

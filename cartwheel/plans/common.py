@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwheel.operators.cleaning import clean_clickstream, clean_items, clean_orders
 from cartwheel.operators.transactions import transactions
 from cartwheel.session import source_root
-from cartwheel.sources.raw import read_raw
+from cartwheel.sources.raw import raw_path, read_raw
 from cartwheel.sources.tables import Lakehouse
 
 SILVER = "silver"
@@ -15,8 +17,22 @@ GOLD = "gold"
 AUDIT = "audit"
 
 
-def raw(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
-    return read_raw(spark, source_dir, table)
+#: Tables from which models and stored tables are built.
+INPUT_TABLES = ("store_orders", "order_items", "customers", "clickstream")
+
+
+def raw(spark: SparkSession, source_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
+    return read_raw(spark, source_dir, table, fmt)
+
+
+def input_version(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> str:
+    """Digest of the raw tables' files: their paths, sizes and times of change."""
+    files = []
+    for table in INPUT_TABLES:
+        # Lists the files; their content is not read.
+        listed = spark.read.format("binaryFile").load(raw_path(source_dir, table, fmt))
+        files += sorted(map(str, listed.select("path", "length", "modificationTime").collect()))
+    return hashlib.md5("\n".join(files).encode("utf-8")).hexdigest()
 
 
 def silver_orders(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,26 +1,35 @@
-"""Models fitted once per session and source folder, shared by the jobs that use them.
+"""Models fitted once per session and input, shared by the jobs that use them.
 
 A recommender, for instance, serves product_recommendations, its evaluation, the
-exclude-seen variant and request serving; fitting it once keeps those consistent.
+exclude-seen variant and request serving; fitting it once keeps those consistent.  When
+the raw tables change, the next job fits afresh.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from threading import RLock
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwheel.plans.common import input_version
+
 T = TypeVar("T")
 
-_FITTED: dict[tuple[int, str, str], object] = {}
+#: By session, source and name: the version of the input and what was fitted on it.
+_FITTED: dict[tuple[int, str, str], tuple[str, object]] = {}
+_LOCK = RLock()
 
 
 def shared(spark: SparkSession, source_dir: str, name: str, build: Callable[[], T]) -> T:
-    key = (id(spark), source_dir.rstrip("/"), name)
-    if key not in _FITTED:
-        _FITTED[key] = build()
-    return _FITTED[key]
+    key, version = (id(spark), source_dir.rstrip("/"), name), input_version(spark, source_dir)
+    with _LOCK:
+        if key in _FITTED and _FITTED[key][0] != version:
+            _release(_FITTED.pop(key)[1])
+        if key not in _FITTED:
+            _FITTED[key] = version, build()
+        return _FITTED[key][1]
 
 
 def _release(value) -> None:
@@ -39,6 +48,7 @@ def _release(value) -> None:
 def forget_all() -> None:
     """Drop every shared model and release its cached inputs, so the next job fits
     afresh."""
-    for value in _FITTED.values():
-        _release(value)
-    _FITTED.clear()
+    with _LOCK:
+        for _, value in _FITTED.values():
+            _release(value)
+        _FITTED.clear()

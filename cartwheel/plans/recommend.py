@@ -20,7 +20,7 @@ def model_path(spark: SparkSession, source_dir: str) -> str:
 
 def fit_and_save(spark: SparkSession, source_dir: str, valid: DataFrame) -> rs.Recommender:
     rec = rs.fit_recommender(valid)
-    rs.save_recommender(rec, model_path(spark, source_dir))
+    rs.save_recommender(rec, model_path(spark, source_dir), common.input_version(spark, source_dir))
     return rec
 
 
@@ -85,10 +85,12 @@ def recommendations_exclude_seen(spark: SparkSession, source_dir: str, k: int =
 
 
 def serve_recommendations(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
-    """Answer every logged request from the saved model and id maps, one reply each,
-    and store the replies."""
-    recommender(spark, source_dir)
-    saved = rs.load_recommender(spark, model_path(spark, source_dir))
+    """Answer every logged request from the newest published model, one reply each, and
+    store the replies.  Fits a model only if none is published for the present input."""
+    path, version = model_path(spark, source_dir), common.input_version(spark, source_dir)
+    if rs.published_folder(spark, path, version) is None:
+        recommender(spark, source_dir)
+    saved = rs.load_recommender(spark, path)
     replies = rs.serve_requests(saved, common.raw(spark, source_dir, "score_requests"), k)
     lake = common.lakehouse(spark, source_dir)
     lake.write_table(replies, common.GOLD, "recommendation_replies")

@@ -7,9 +7,6 @@ skips what already completed on unchanged input and redoes only the rest.
 
 from __future__ import annotations
 
-import hashlib
-import json
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -32,18 +29,6 @@ STORED = (
     ("gold", "demand_forecasts"),
 )
 
-RAW_TABLES = ("store_orders", "order_items", "customers", "clickstream")
-
-
-def input_fingerprint(spark: SparkSession, source_dir: str) -> str:
-    """Digest of the raw tables' files and row counts (counts come from file footers)."""
-    parts = {}
-    for table in RAW_TABLES:
-        df = common.raw(spark, source_dir, table)
-        parts[table] = [sorted(df.inputFiles()), df.count()]
-    return hashlib.md5(json.dumps(parts, sort_keys=True).encode("utf-8")).hexdigest()
-
-
 def _log_path(lake: Lakehouse) -> str:
     return f"{lake.root}/refresh_log"
 
@@ -70,7 +55,7 @@ def _run_step(spark: SparkSession, source_dir: str, lake: Lakehouse, step: str)
     elif step == "product_recommendations":
         matrix = lake.read_table(spark, common.GOLD, "interaction_matrix")
         rec = recommend.rs.fit_recommender(valid_interactions(matrix))
-        recommend.rs.save_recommender(rec, f"{models}/recommender")
+        recommend.rs.save_recommender(rec, f"{models}/recommender", common.input_version(spark, source_dir))
         recommend.publish_recommendations(spark, lake, rec)
     elif step == "churn_predictions":
         c360 = lake.read_table(spark, common.GOLD, "customer_360")
@@ -87,7 +72,7 @@ def _run_step(spark: SparkSession, source_dir: str, lake: Lakehouse, step: str)
 
 def run_chain(spark: SparkSession, source_dir: str, lake: Lakehouse) -> DataFrame:
     """Run every step not yet logged for this input, then report the stored tables."""
-    fingerprint = input_fingerprint(spark, source_dir)
+    fingerprint = common.input_version(spark, source_dir)
     done = completed_steps(spark, lake, fingerprint)
     for step in STEPS:
         if step not in done:
