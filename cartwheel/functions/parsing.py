@@ -10,11 +10,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 #: Wall-clock times are exported exactly as yyyy-MM-dd HH:mm:ss, with no zone.
-WALLCLOCK_PATTERN = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+WALLCLOCK_PATTERN = r"\A\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 #: Money: optional minus, digits, optionally a dot and one or two digits, surrounded by
 #: optional white space.  Group 1 is the number itself.
-MONEY_PATTERN = r"^\s*(-?[0-9]+(\.[0-9]{1,2})?)\s*$"
+MONEY_PATTERN = r"\A\s*(-?[0-9]+(\.[0-9]{1,2})?)\s*\z"
 
 MONEY_TYPE = "decimal(18,2)"
 

@@ -24,9 +24,6 @@ PARSE_MESSAGES = {
     BAD_USER_ID: "user_id must be a JSON string",
 }
 
-# The whole trimmed body must be one object: starts with '{' and ends with '}'.
-_OBJECT_SHAPE = r"^\s*\{.*\}\s*$"
-
 
 def parse_request(body: Column | str, field: str = "user_id") -> Column:
     """Struct ``(parse_status, user_key)`` for a JSON request body.
@@ -36,11 +33,15 @@ def parse_request(body: Column | str, field: str = "user_id") -> Column:
     """
     body = F.col(body) if isinstance(body, str) else body
     parsed = F.try_parse_json(body)
+    # The parser ignores what follows the first value.  Only a body that is one value, and
+    # nothing else, stays valid both as the sole element of a list and as a member.
+    element = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    alone = F.variant_get(element, "$[1]", "variant").isNull() & element.isNotNull()
+    enclosed = F.try_parse_json(F.concat(F.lit('{"r":'), body, F.lit("}"))).isNotNull()
     member = F.variant_get(parsed, f"$.{field}", "variant")
     top_type = F.schema_of_variant(parsed)
     member_type = F.schema_of_variant(member)
-    is_object = (F.regexp_like(body, F.lit("(?s)" + _OBJECT_SHAPE))
-                 & top_type.startswith("OBJECT"))
+    is_object = alone & enclosed & top_type.startswith("OBJECT")
     status = (F.when(body.isNull(), F.lit(NULL_BODY))
               .when(~F.coalesce(is_object, F.lit(False)), F.lit(MALFORMED))
               .when(member.isNull(), F.lit(MISSING_USER_ID))

@@ -33,30 +33,33 @@ def silver_clickstream(spark: SparkSession, source_dir: str) -> DataFrame:
     return common.silver_clickstream(spark, source_dir)
 
 
-def data_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
+def data_quality_report(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
     """Counts of dirty and dangling rows across the raw tables."""
-    tables = [common.raw(spark, source_dir, t) for t in
+    tables = [common.raw(spark, source_dir, t, fmt) for t in
               ("store_orders", "order_items", "customers", "products", "clickstream")]
     return quality_checks(*tables)
 
 
 def write_silver(spark: SparkSession, source_dir: str, lake: Lakehouse,
-                 layer: str = common.SILVER) -> DataFrame:
+                 layer: str = common.SILVER, fmt: str = "parquet") -> DataFrame:
     """Validate the raw tables, then clean and store the four silver tables.
 
     The quality report is stored first (``audit.data_quality``) so every silver build
     has a record of the dirt it started from.  Each table is replaced whole, so a
     rerun, or a rerun after a stop, leaves the same tables as one clean run.
     """
-    lake.write_table(data_quality_report(spark, source_dir), common.AUDIT, "data_quality")
+    lake.write_table(data_quality_report(spark, source_dir, fmt), common.AUDIT, "data_quality")
     lake.ensure_layer(spark, layer)
-    sources = {t: common.raw(spark, source_dir, raw) for t, (raw, _, _) in SILVER_TABLES.items()}
+    sources = {t: common.raw(spark, source_dir, raw, fmt) for t, (raw, _, _) in SILVER_TABLES.items()}
     write_tables(lake, [(clean(sources[t]), layer, t, partition_col)
                         for t, (_, clean, partition_col) in SILVER_TABLES.items()])
     rows = [(t, sources[t].count(), lake.read_table(spark, layer, t).count()) for t in SILVER_TABLES]
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_written bigint")
 
 
-def build_silver(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean the four raw tables into stored silver tables; one row of counts each."""
-    return write_silver(spark, source_dir, common.lakehouse(spark, source_dir))
+def build_silver(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> DataFrame:
+    """Clean the four raw tables into stored silver tables; one row of counts each.
+
+    ``fmt="csv"`` reads folders of CSV files with header lines (``store_orders.csv`` and so on).
+    """
+    return write_silver(spark, source_dir, common.lakehouse(spark, source_dir), fmt=fmt)

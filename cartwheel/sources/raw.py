@@ -29,7 +29,9 @@ def read_raw(spark: SparkSession, source_dir: str, table: str,
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """CSV with a header line.  With a schema no inference pass is made; without one the
     types are inferred, which costs an extra scan of the files."""
-    reader = spark.read.option("header", "true")
+    # Fields left empty are null and quoted empty ones are empty text, which Spark only tells
+    # apart if null has a sign of its own; no text holds this one.
+    reader = spark.read.options(header="true", escape='"', multiLine="true", nullValue="\0")
     if schema is not None:
         reader = reader.schema(schema)
     else:

@@ -7,10 +7,21 @@ session and re-registered by path from any later one.
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+#: Marks the copies of columns by which a table is partitioned.
+PARTITION_PREFIX = "partition_"
+
+
+def _plain(location: str) -> str:
+    """A location without the ways of writing a local path."""
+    return re.sub(r"^file:/*", "/", location).rstrip("/")
 
 
 @dataclass(frozen=True)
@@ -34,7 +45,10 @@ class Lakehouse:
         self.ensure_layer(spark, layer)
         writer = df.write.format(self.fmt).mode("overwrite")
         if partition_by:
-            cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
+            names = [partition_by] if isinstance(partition_by, str) else list(partition_by)
+            # Folder names can't tell empty text from null, so the columns stay in the files too.
+            cols = [PARTITION_PREFIX + c for c in names]
+            df = df.withColumns({p: F.col(c) for p, c in zip(cols, names)})
             # Cluster rows by partition value (large values split over several tasks)
             # so each partition folder gets a few files rather than one per task.
             writer = df.hint("rebalance", *cols).write.format(self.fmt).mode("overwrite")
@@ -51,13 +65,21 @@ class Lakehouse:
         if any(c.isPartition for c in spark.catalog.listColumns(f"{layer}.{table}")):
             spark.catalog.recoverPartitions(f"{layer}.{table}")
 
+    def _is_registered(self, spark: SparkSession, layer: str, table: str) -> bool:
+        """Whether the catalog's table of this name is this build's, not another source's."""
+        if not spark.catalog.tableExists(f"{layer}.{table}"):
+            return False
+        described = spark.sql(f"DESCRIBE TABLE EXTENDED `{layer}`.`{table}`").filter("col_name = 'Location'").first()
+        return described is not None and _plain(described["data_type"]) == _plain(self.path(layer, table))
+
     def read_table(self, spark: SparkSession, layer: str, table: str) -> DataFrame:
         """Scan a stored table by catalog name, registering it from its folder if this
-        session's catalog does not know it yet."""
+        session's catalog does not know it yet or has another source's table there."""
         self.ensure_layer(spark, layer)
-        if not spark.catalog.tableExists(f"{layer}.{table}"):
+        if not self._is_registered(spark, layer, table):
             self._register(spark, layer, table)
-        return spark.read.table(f"{layer}.{table}")
+        found = spark.read.table(f"{layer}.{table}")
+        return found.drop(*(c for c in found.columns if c.startswith(PARTITION_PREFIX)))
 
 
 def write_tables(lake: Lakehouse, tables: list[tuple], max_parallel: int = 4) -> None:
@@ -75,10 +97,11 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as a folder of CSV files with a header, replacing the folder.
 
     Nulls become empty fields, times ``yyyy-MM-dd HH:mm:ss`` and doubles their shortest
-    round-tripping text.
+    round-tripping text.  ``sources.raw.read_csv`` gives text back exactly: outer spaces,
+    quotes, line breaks and the difference between empty and null.
     """
     (df.write.mode("overwrite")
-       .option("header", "true")
+       .options(header="true", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss")
        .option("timestampFormat", "yyyy-MM-dd HH:mm:ss")
        .csv(path))
