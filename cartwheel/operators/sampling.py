@@ -10,10 +10,6 @@ from pyspark.sql import functions as F
 from cartwheel.functions.hashing import seeded_bucket
 from cartwheel.operators.ranking import global_index
 
-#: Above this many rows an exact sample is taken by global numbering rather than a
-#: top-k merge, which holds n rows per task.
-TOP_K_SAMPLE_LIMIT = 100_000
-
 
 def split_side(keys: Sequence[str], train_fraction: float = 0.8, seed: int = 42) -> Column:
     """'train' when the key's seeded bucket mod 100 is below ``100 * train_fraction``."""
@@ -37,10 +33,8 @@ def split_by_time(df: DataFrame, col: str, boundary: str, side_col: str = "side"
 
 def sample_exact(df: DataFrame, keys: Sequence[str], n: int, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` rows without replacement: the smallest seeded hashes,
-    ties by key.  The same rows come out however the input is partitioned."""
-    order = [seeded_bucket(seed, *keys).asc()] + [F.col(k).asc() for k in keys]
-    if n <= TOP_K_SAMPLE_LIMIT:
-        return df.orderBy(*order).limit(n)
+    ties by key.  The same rows come out however the input is partitioned, and no task
+    holds the whole sample."""
     numbered = global_index(df.withColumn("_h", seeded_bucket(seed, *keys)),
                             [F.col("_h").asc()] + [F.col(k).asc() for k in keys], "_i")
     return numbered.filter(F.col("_i") < n).drop("_h", "_i")

@@ -72,35 +72,17 @@ def revenue_trend(tx: DataFrame, grain: str = "week") -> DataFrame:
     raise ValueError(f"unknown grain {grain!r}")
 
 
-def revenue_trend_approx(tx: DataFrame, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
+def revenue_trend_approx(tx: DataFrame, precision: int = 14) -> DataFrame:
     """Weekly revenue with sketch-based distinct order counts.
 
-    Each week keeps a fixed-size HyperLogLog sketch (relative standard deviation
-    ``rsd``) instead of shuffling its distinct order ids.  A sketch is loose for tiny
-    counts, where one register collision is already a large relative error (one in 20
-    is 5%), so weeks the sketch puts below ``exact_below`` orders are counted exactly.
-    That second pass runs only when such weeks exist, and reads only their time range.
+    Each week keeps a HyperLogLog sketch of at most ``2 ** precision`` registers instead of
+    shuffling its distinct order ids.  Such sketches count a few thousand ids exactly.
     """
-    dated = tx.filter(F.col(PURCHASE_TIME).isNotNull()).withColumn(
-        "week_start", week_monday(PURCHASE_TIME))
-    # One row per calendar week: small enough to cache and to list on the driver.
-    sketch = dated.groupBy("week_start").agg(
-        _money(F.sum("price")).alias("revenue"),
-        F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("order_id", rsd).alias("_approx")).cache()
-    small = [r[0] for r in sketch.filter(F.col("_approx") < exact_below)
-             .select("week_start").collect()]
-    orders_approx = F.greatest(F.col("_approx"), F.lit(1)).cast("bigint")
-    if not small:
-        return sketch.select("week_start", "revenue", "lines", orders_approx.alias("orders_approx"))
-    span = ((F.col(PURCHASE_TIME) >= F.lit(min(small)).cast("timestamp_ntz"))
-            & (F.col(PURCHASE_TIME) < F.date_add(F.lit(max(small)), 7).cast("timestamp_ntz")))
-    exact = (dated.filter(span & F.col("week_start").isin(small))
-             .groupBy("week_start").agg(F.count_distinct("order_id").alias("_exact")))
-    return (sketch.join(F.broadcast(exact), "week_start", "left")
-            .select("week_start", "revenue", "lines",
-                    F.greatest(F.coalesce("_exact", "_approx"), F.lit(1)).cast("bigint")
-                     .alias("orders_approx")))
+    orders = F.hll_sketch_estimate(F.hll_sketch_agg("order_id", precision))
+    return (tx.filter(F.col(PURCHASE_TIME).isNotNull())
+              .groupBy(week_monday(PURCHASE_TIME).alias("week_start"))
+              .agg(_money(F.sum("price")).alias("revenue"), F.count(F.lit(1)).alias("lines"),
+                   orders.alias("orders_approx")))
 
 
 def weekly_revenue_spine(tx: DataFrame, cutoff: str = SALES_CUTOFF) -> DataFrame:

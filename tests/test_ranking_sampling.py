@@ -50,18 +50,12 @@ def test_split_matches_md5_rule_and_ignores_partitioning(spark):
     assert a == {k: "train" if _bucket(42, k) % 100 < 80 else "test" for k in keys}
 
 
-def test_sample_exact_both_strategies(spark):
+def test_sample_exact(spark):
     keys = [f"order-{i}" for i in range(5000)]
     df = spark.createDataFrame([(k,) for k in keys], "order_id string").repartition(9)
     want = sorted(keys, key=lambda k: (_bucket(42, k), k))
     small = [r[0] for r in sample_exact(df, ["order_id"], 100).collect()]
     assert sorted(small) == sorted(want[:100])
-    import cartwheel.operators.sampling as sampling
-    limit = sampling.TOP_K_SAMPLE_LIMIT
-    sampling.TOP_K_SAMPLE_LIMIT = 10
-    try:
-        large = [r[0] for r in sample_exact(df, ["order_id"], 1200).collect()]
-    finally:
-        sampling.TOP_K_SAMPLE_LIMIT = limit
+    large = [r[0] for r in sample_exact(df, ["order_id"], 1200).collect()]
     assert sorted(large) == sorted(want[:1200])
     assert sample_exact(df, ["order_id"], 10**6).count() == len(keys)
