@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.llm import decontamination, exact_dedup, language_id, mixing, simhash, token_blocks, toxicity, warc
+from cartwheel.llm.storage import stored
 
 #: Words per shingle and most differing bits of linked fingerprints.
 NEAR_SHINGLE, NEAR_RADIUS = 3, 3
@@ -88,8 +89,9 @@ def warc_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     paths = warc.write_archives(pages, "page_id", "url", "html")
     records = warc.reassemble(warc.read_archives(paths), with_payload=False)
     page = lambda column: F.regexp_extract(column, r"(-?\d+)$", 1).cast("long")
-    found = records.select(page("record_id").alias("page_id"), "warc_type", page("refers_to").alias("refers_to"),
-                           "payload_bytes", "payload_digest", "declared_digest", "complete")
+    # Read once for both sides of the join below.
+    found = stored(records.select(page("record_id").alias("page_id"), "warc_type", page("refers_to").alias("refers_to"),
+                                  "payload_bytes", "payload_digest", "declared_digest", "complete"), "warc-records")
     sizes = (found.filter("warc_type = 'response'")
                   .select(F.col("payload_digest").alias("declared_digest"), F.col("payload_bytes").alias("bytes")))
     return (found.join(sizes, "declared_digest", "left")
