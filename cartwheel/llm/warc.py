@@ -144,7 +144,9 @@ def write_archives(captures: DataFrame, key_col: str, url_col: str, payload_col:
 
 
 def read_archives(paths: DataFrame) -> DataFrame:
-    """One row per record of the archives at ``paths(path)``, segments still apart."""
+    """One row per record of the archives at ``paths(path)``, segments still apart.
+
+    ``segment`` is 0 for a record that isn't segmented."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [c.split()[0] for c in _RECORDS.split(", ")]
@@ -162,7 +164,7 @@ def read_archives(paths: DataFrame) -> DataFrame:
                     digest = h.get("warc-payload-digest")
                     rows.append((bare["warc-record-id"], h["warc-type"], h.get("warc-target-uri"), bare.get("warc-refers-to"),
                                  digest and digest.removeprefix("sha1:"), bare.get("warc-segment-origin-id", bare["warc-record-id"]),
-                                 int(h.get("warc-segment-number", 1)), total and int(total), block))
+                                 int(h.get("warc-segment-number", 0)), total and int(total), block))
                     size += len(block)
                     if size > 1 << 23:
                         yield batch_of(rows)
@@ -205,10 +207,10 @@ def reassemble(records: DataFrame, with_payload: bool = True) -> DataFrame:
         F.sort_array(F.collect_set(segment)).alias("s"), F.max("total_length").alias("total"),
         *(F.max(F.when(F.col("warc_type") != "continuation", F.col(c))).alias(c)
           for c in ("warc_type", "target", "refers_to", "payload_digest"))))
-    in_order = F.expr("transform(s, x -> x.segment) = sequence(1, size(s))")
     length = F.expr("aggregate(s, 0L, (n, x) -> n + octet_length(x.block))")
-    ends = (F.size("s") == 1) & F.col("total").isNull() | (F.col("total") == length)
-    checked = whole.withColumn("complete", F.coalesce(in_order & ends, F.lit(False)))
+    alone = F.col("s.segment") == F.array(F.lit(0))
+    in_order = (F.col("s.segment") == F.sequence(F.lit(1), F.size("s"))) & (F.col("total") == length)
+    checked = whole.withColumn("complete", F.coalesce(alone | in_order, F.lit(False)))
     blocks = F.when(F.col("complete") & (F.col("warc_type") == "response"), F.col("s.block"))
     return (checked.withColumn("p", whole_payload(blocks, with_payload))
                    .select(F.col("origin").alias("record_id"), "warc_type", "target", "refers_to",
