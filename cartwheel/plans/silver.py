@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwheel.operators.cleaning import clean_clickstream, clean_items, clean_orders
 from cartwheel.operators.quality import data_quality_report as quality_checks
@@ -63,3 +66,16 @@ def build_silver(spark: SparkSession, source_dir: str, fmt: str = "parquet") ->
     ``fmt="csv"`` reads folders of CSV files with header lines (``store_orders.csv`` and so on).
     """
     return write_silver(spark, source_dir, common.lakehouse(spark, source_dir), fmt=fmt)
+
+
+def csv_to_silver(spark: SparkSession, csv_dir: str) -> DataFrame:
+    """Store the silver tables from CSV extracts; as ``build_silver``, with the number of
+    null cells in each stored table."""
+    built, lake = build_silver(spark, csv_dir, fmt="csv"), common.lakehouse(spark, csv_dir)
+    nulls = []
+    for name in SILVER_TABLES:
+        stored = lake.read_table(spark, common.SILVER, name)
+        cells = sum(F.col(c).isNull().cast("long") for c in stored.columns)
+        nulls.append(stored.agg(F.coalesce(F.sum(cells), F.lit(0)).alias("null_values"))
+                           .select(F.lit(name).alias("table_name"), "null_values"))
+    return built.join(reduce(DataFrame.unionByName, nulls), "table_name")

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-#: Marks the copies of columns by which a table is partitioned.
-PARTITION_PREFIX = "partition_"
+#: Marks the copies, inside the files, of text columns by which a table is partitioned.
+EXACT_PREFIX = "exact_"
 
 
 def _plain(location: str) -> str:
@@ -45,10 +45,9 @@ class Lakehouse:
         self.ensure_layer(spark, layer)
         writer = df.write.format(self.fmt).mode("overwrite")
         if partition_by:
-            names = [partition_by] if isinstance(partition_by, str) else list(partition_by)
-            # Folder names can't tell empty text from null, so the columns stay in the files too.
-            cols = [PARTITION_PREFIX + c for c in names]
-            df = df.withColumns({p: F.col(c) for p, c in zip(cols, names)})
+            cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
+            # Folder names can't tell empty text from null, so the files hold such columns too.
+            df = df.withColumns({EXACT_PREFIX + c: F.col(c) for c in cols if dict(df.dtypes)[c] == "string"})
             # Cluster rows by partition value (large values split over several tasks)
             # so each partition folder gets a few files rather than one per task.
             writer = df.hint("rebalance", *cols).write.format(self.fmt).mode("overwrite")
@@ -79,7 +78,10 @@ class Lakehouse:
         if not self._is_registered(spark, layer, table):
             self._register(spark, layer, table)
         found = spark.read.table(f"{layer}.{table}")
-        return found.drop(*(c for c in found.columns if c.startswith(PARTITION_PREFIX)))
+        exact = [c for c in found.columns if c.startswith(EXACT_PREFIX)]
+        names = [c.removeprefix(EXACT_PREFIX) for c in exact]
+        return found.select(*(c for c in found.columns if c not in exact + names),
+                            *(F.col(c).alias(n) for c, n in zip(exact, names)))
 
 
 def write_tables(lake: Lakehouse, tables: list[tuple], max_parallel: int = 4) -> None:

@@ -43,7 +43,7 @@ def test_silver_and_gold_builds_rerun_to_the_same_tables(spark, scratch):
 
 def test_refresh_resumes_after_a_stop(spark, scratch):
     base, lake = source("sf0.01"), _lake(scratch)
-    fingerprint = refresh.input_fingerprint(spark, base)
+    fingerprint = common.input_version(spark, base)
     for step in refresh.STEPS[:2]:  # the run stopped after the gold features
         refresh._run_step(spark, base, lake, step)
         refresh._mark_done(spark, lake, fingerprint, step)

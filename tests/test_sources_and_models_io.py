@@ -20,9 +20,7 @@ def test_csv_round_trip_of_raw_text(spark, scratch):
     path = f"{scratch}/csv-{uuid.uuid4().hex[:8]}"
     write_csv(raw, path)
     back = read_csv(spark, path, STORE_ORDERS)
-    # Empty text reads back as null in CSV; every other value is unchanged.
-    norm = [F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) for c in raw.columns]
-    assert spark_rows(back) == spark_rows(raw.select(*norm))
+    assert spark_rows(back) == spark_rows(raw)
     inferred = read_csv(spark, path)
     assert inferred.count() == raw.count()
 
