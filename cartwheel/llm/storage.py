@@ -41,3 +41,9 @@ def file_system(path: str):
 def new_file(folder: str, suffix: str) -> str:
     """A name no other task or attempt uses."""
     return f"{folder}/{uuid.uuid4().hex}{suffix}"
+
+
+def one_task_per_row(files: DataFrame) -> DataFrame:
+    """Deal rows that name large files to a task each; adaptive execution would judge them by
+    their own size and read all files in one task."""
+    return files.repartition(max(1, files.count()))

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cartwheel.llm.storage import file_system, new_file, new_folder, stored
+from cartwheel.llm.storage import file_system, new_file, new_folder, one_task_per_row, stored
 
 BLOCK_IDS = 1 << 16
 ID_BYTES = 4
@@ -285,5 +285,5 @@ def read_token_shards(manifest: DataFrame, id_type: str = "long") -> DataFrame:
         names = ("doc_id", "start", "n_tokens", "ids_crc32")
         return pa.RecordBatch.from_pydict(dict(zip(names, map(list, zip(*rows)))))
 
-    files = manifest.select("path", "start").repartition("path")
+    files = one_task_per_row(manifest.select("path", "start"))
     return files.mapInArrow(read, f"doc_id {id_type}, start long, n_tokens long, ids_crc32 long")

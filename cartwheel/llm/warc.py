@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwheel.llm.storage import file_system, new_file, new_folder, stored
+from cartwheel.llm.storage import file_system, new_file, new_folder, one_task_per_row, stored
 
 SEGMENT_BYTES = 1 << 15
 CHUNK_BYTES = 1 << 13
@@ -172,7 +172,7 @@ def read_archives(paths: DataFrame) -> DataFrame:
                 if rows:
                     yield batch_of(rows)
 
-    return paths.repartition("path").mapInArrow(read, _RECORDS)
+    return one_task_per_row(paths).mapInArrow(read, _RECORDS)
 
 
 def whole_payload(blocks: Column, with_payload: bool = False) -> Column:
