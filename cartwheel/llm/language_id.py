@@ -50,9 +50,12 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     """
     rows = (labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
                     .filter("lang IS NOT NULL AND text IS NOT NULL").withColumn("h", F.xxhash64("text")))
+    # First the smallest hashes of each part of a language, so that none fills one task.
+    part = Window.partitionBy("lang", F.col("h").bitwiseAND(63)).orderBy("h")
     place = Window.partitionBy("lang").orderBy("h")
-    cut = (rows.select("lang", "h").distinct().withColumn("n", F.row_number().over(place))
-               .filter(F.col("n") <= SAMPLE_DOCS).groupBy("lang").agg(F.max("h").alias("last"))
+    cut = (rows.select("lang", "h").distinct()
+               .withColumn("n", F.row_number().over(part)).filter(F.col("n") <= SAMPLE_DOCS)
+               .withColumn("n", F.row_number().over(place)).filter(F.col("n") <= SAMPLE_DOCS).groupBy("lang").agg(F.max("h").alias("last"))
                .limit(MAX_LANGUAGES + 1).collect())
     if len(cut) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} languages")
