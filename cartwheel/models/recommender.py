@@ -21,12 +21,14 @@ from pyspark.sql.utils import AnalysisException
 
 from cartwheel.functions.requests import PARSE_MESSAGES, parse_request
 from cartwheel.models.metrics import rmse
-from cartwheel.operators.ranking import decode_ids, index_ids
+from cartwheel.operators.ranking import decode_ids, global_index, index_ids
 from cartwheel.operators.sampling import split_random
 
 USER = "customer_unique_id"
 ITEM = "product_id"
 STRENGTH = "interaction_strength"
+#: Settings of the factorisation.
+TRAINING_PARAMS = {"maxIter": 10, "regParam": 0.1, "rank": 10}
 UNKNOWN_USER_MESSAGE = "unknown user_id"
 
 
@@ -60,12 +62,11 @@ def index_and_split(valid: DataFrame, seed: int = 42, train_fraction: float = 0.
     return users, items, indexed
 
 
-def fit_recommender(valid: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.1,
-                    alpha: float = 1.0, seed: int = 42, train_fraction: float = 0.8,
-                    blocks: int = 8) -> Recommender:
+def fit_recommender(valid: DataFrame, alpha: float = 1.0, seed: int = 42, train_fraction: float = 0.8,
+                    blocks: int = 8, **params) -> Recommender:
     """Fit non-negative implicit ALS on the training side, strength as confidence.
 
-    ``blocks`` is the number of user and item factor blocks, and so of tasks that fit at
+    ``params`` replace ``TRAINING_PARAMS``.  ``blocks`` is the number of user and item factor blocks, and so of tasks that fit at
     once: raise it with the data.  It also seeds the factors, so a fixed value gives the
     same model on any cluster.
     """
@@ -74,15 +75,26 @@ def fit_recommender(valid: DataFrame, rank: int = 10, max_iter: int = 10, reg: f
     users, items, indexed = index_and_split(valid, seed, train_fraction)
     indexed = indexed.persist(StorageLevel.MEMORY_AND_DISK)
     train = indexed.filter(F.col("side") == "train")
-    als = ALS(userCol="user_idx", itemCol="item_idx", ratingCol=STRENGTH, rank=rank,
-              maxIter=max_iter, regParam=reg, alpha=alpha, implicitPrefs=True,
+    als = ALS(userCol="user_idx", itemCol="item_idx", ratingCol=STRENGTH, alpha=alpha, implicitPrefs=True,
               nonnegative=True, coldStartStrategy="drop", seed=seed,
-              numUserBlocks=blocks, numItemBlocks=blocks)
+              numUserBlocks=blocks, numItemBlocks=blocks, **(TRAINING_PARAMS | params))
     model = als.fit(train)
     valid.unpersist()
     return Recommender(model, users, items, indexed)
 
 
+def write_recommender(rec: Recommender, folder: str) -> None:
+    """Save the factors with both id maps in a new folder."""
+    rec.model.save(f"{folder}/als")
+    rec.users.write.parquet(f"{folder}/user_map")
+    rec.items.write.parquet(f"{folder}/item_map")
+
+
+def read_recommender(spark: SparkSession, folder: str) -> Recommender:
+    return Recommender(ALSModel.load(f"{folder}/als"), spark.read.parquet(f"{folder}/user_map"),
+                       spark.read.parquet(f"{folder}/item_map"))
+
+
 def save_recommender(rec: Recommender, path: str, input_version: str = "") -> str:
     """Save the factors with both id maps in a folder of their own, then publish it.
 
@@ -90,9 +102,7 @@ def save_recommender(rec: Recommender, path: str, input_version: str = "") -> st
     """
     saved_at = time.time_ns()
     folder = f"{path}/version-{saved_at}-{uuid.uuid4().hex[:8]}"
-    rec.model.save(f"{folder}/als")
-    rec.users.write.parquet(f"{folder}/user_map")
-    rec.items.write.parquet(f"{folder}/item_map")
+    write_recommender(rec, folder)
     rec.users.sparkSession.createDataFrame(
         [(folder, input_version, saved_at)], "folder string, input_version string, saved_at long") \
         .coalesce(1).write.mode("append").parquet(f"{path}/published")
@@ -115,9 +125,7 @@ def load_recommender(spark: SparkSession, path: str, input_version: str | None =
     path = published_folder(spark, path, input_version)
     if path is None:
         raise ValueError("no recommender has been published")
-    return Recommender(ALSModel.load(f"{path}/als"),
-                       spark.read.parquet(f"{path}/user_map"),
-                       spark.read.parquet(f"{path}/item_map"))
+    return read_recommender(spark, path)
 
 
 def _flatten(rec: Recommender, recs: DataFrame) -> DataFrame:
@@ -199,6 +207,38 @@ def evaluate_recommender(rec: Recommender) -> DataFrame:
                         "scored_pairs", "rmse")
 
 
+def evaluate_ranking(rec: Recommender, k: int = 10) -> DataFrame:
+    """How often lists of ``k`` unseen products hold what people turned to on the test side:
+    the recommender's lists, and plain bestsellers for comparison.
+
+    Bestseller lists are never built.  A product is on a person's list if fewer than ``k``
+    better-selling products are new to that person: its place among all products, less the
+    better-selling ones the person has seen.
+    """
+    train = rec.training_pairs().select(USER, ITEM, STRENGTH)
+    sales = train.groupBy(ITEM).agg(F.sum(STRENGTH).alias("sold"))
+    targets = (rec.interactions.filter((F.col("side") == "test") & (F.col(STRENGTH) > 0)).select(USER, ITEM)
+                  .join(train, USER, "left_semi").join(sales, ITEM, "left_semi"))
+    wanted = targets.groupBy(USER).agg(F.count("*").alias("targets"))
+
+    places = global_index(sales, [F.col("sold").desc(), F.col(ITEM)], "place").select(ITEM, "place")
+    known = train.join(wanted, USER, "left_semi").select(USER, ITEM, F.lit(1).alias("seen"))
+    better = Window.partitionBy(USER).orderBy("place")
+    placed = (known.unionByName(targets.withColumn("seen", F.lit(0))).join(places, ITEM)
+                   .withColumn("seen_before", F.sum("seen").over(better)))
+    bestsellers = placed.filter((F.col("seen") == 0) & (F.col("place") - F.col("seen_before") < k))
+    recommended = recommend_unseen(rec, k).join(targets, [USER, ITEM], "left_semi")
+
+    def summary(method: str, found: DataFrame) -> DataFrame:
+        hits = F.coalesce("hits", F.lit(0))
+        return (wanted.join(found.groupBy(USER).agg(F.count("*").alias("hits")), USER, "left")
+                      .agg(F.count("*").alias("persons"), F.avg((hits > 0).cast("double")).alias("hit_rate"),
+                           F.avg(hits / k).alias("precision"), F.avg(hits / F.col("targets")).alias("recall"))
+                      .select(F.lit(method).alias("method"), "*"))
+
+    return summary("recommender", recommended).unionByName(summary("bestsellers", bestsellers))
+
+
 def serve_requests(rec: Recommender, requests: DataFrame, k: int = 5) -> DataFrame:
     """Answer every request row: top ``k`` products for its person, or an error reply.
 

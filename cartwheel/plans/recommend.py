@@ -66,6 +66,11 @@ def recommender_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
     return rs.evaluate_recommender(recommender(spark, source_dir))
 
 
+def recommender_ranking_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hit rate, precision and recall of top-10 lists, next to those of plain bestsellers."""
+    return rs.evaluate_ranking(recommender(spark, source_dir))
+
+
 def parse_score_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each logged request with its parse status and the person key it names."""
     return rs.parsed_requests(common.raw(spark, source_dir, "score_requests"))

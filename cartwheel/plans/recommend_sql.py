@@ -37,3 +37,19 @@ SELECT request_id, received_at, parse_status,
                                                               '$.user_id') END AS user_key
 FROM p
 """
+
+BESTSELLER_RANKING_SQL = f"""
+WITH s AS ({SPLIT_INTERACTIONS_SQL}), train AS (SELECT * FROM s WHERE side = 'train'),
+sales AS (SELECT product_id, sum(interaction_strength) AS sold FROM train GROUP BY product_id),
+targets AS (SELECT customer_unique_id AS u, product_id AS p FROM s
+            WHERE side = 'test' AND interaction_strength > 0 AND product_id IN (SELECT product_id FROM sales)
+              AND customer_unique_id IN (SELECT customer_unique_id FROM train)),
+lists AS (SELECT u, product_id AS p FROM (SELECT DISTINCT u FROM targets) CROSS JOIN sales
+          WHERE NOT EXISTS (SELECT 1 FROM train t WHERE t.customer_unique_id = u AND t.product_id = sales.product_id)
+          QUALIFY row_number() OVER (PARTITION BY u ORDER BY sold DESC, product_id) <= 10),
+hits AS (SELECT u, count(*) AS targets, count(*) FILTER (WHERE (u, p) IN (SELECT (u, p) FROM lists)) AS hits
+         FROM targets GROUP BY u)
+SELECT 'bestsellers' AS method, count(*) AS persons, avg((hits > 0)::INT) AS hit_rate,
+       avg(hits / 10) AS "precision", avg(hits / targets) AS recall
+FROM hits
+"""
