@@ -4,7 +4,8 @@
 2. A randomised singular value decomposition of the items' TF-IDF vectors, summed over
    the cluster, gives a latent space in which items and passages are short vectors.
 3. Every document is cut into overlapping passages.  Those close to an item in that space
-   are candidates.
+   are candidates.  Items that the space holds too little of are found by their rare words:
+   a document can't hold enough of an item without some of them.
 4. A candidate counts if most of the item's words follow each other in the document
    (longest common subsequence), or fewer do but the item's answer is there too.
 
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +34,10 @@ DIMENSIONS, SPARE = 64, 8
 #: Words of a passage and the distance between two passages.
 PASSAGE, STEP = 24, 8
 MIN_COSINE = 0.45
+#: An item is searched by its rare words if the space keeps less of its squared length.
+KEPT = 0.25
+#: Document words searched at once by rare words.
+STRETCH = 50_000
 #: Share of an item's words found in order: leaked for certain, and with its answer.
 LEAKED, LEAKED_WITH_ANSWER = 0.8, 0.6
 #: Closing words that stand for the answer where items have none of their own.
@@ -70,6 +76,9 @@ class BenchmarkIndex:
     idf: np.ndarray  # by word; the last entry stands for all words outside the benchmark
     basis: np.ndarray  # word x dimension; the last row is zero
     vectors: np.ndarray  # item x dimension, of unit length times the item's share in the space
+    rare_first: np.ndarray  # by word: where its items start in rare_items
+    rare_items: np.ndarray
+    rare_need: np.ndarray  # by item: how many of its rare words a leak has at least
 
 
 def _document_frequencies(docs: DataFrame, text_col: str, vocabulary: dict[bytes, int]) -> tuple[np.ndarray, int]:
@@ -130,6 +139,25 @@ def _latent_basis(passages: DataFrame, vocabulary: dict[bytes, int], idf: np.nda
     return guess[:, :DIMENSIONS]
 
 
+def _rare_words(items: list[list[bytes]], chosen: np.ndarray, vocabulary: dict[bytes, int],
+                idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``rare_`` fields of an index, for the items numbered in ``chosen``.
+
+    A leak lacks a limited number of an item's words.  Of that many and ``need`` more, it
+    has ``need`` at least, whichever they are; the rarest ones meet the fewest documents.
+    """
+    need = np.zeros(len(items), np.int64)
+    pairs = []
+    for i in chosen:
+        numbers = np.array([vocabulary[w] for w in items[i]])
+        lacking = int((1 - LEAKED_WITH_ANSWER) * len(numbers) + 1e-6)
+        need[i] = max(1, len(numbers) // 5)
+        rarest = numbers[np.argsort(-idf[numbers], kind="stable")][:lacking + need[i]]
+        pairs += [(w, i) for w in np.unique(rarest)]
+    by_word = np.array(sorted(pairs), np.int64).reshape(-1, 2)
+    return np.searchsorted(by_word[:, 0], np.arange(len(vocabulary) + 2)), by_word[:, 1], need
+
+
 def index_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id",
                     item_text_col: str = "text", answer_col: str | None = None) -> list[BenchmarkIndex]:
     """Search structures for all items, one per block of about ``BLOCK_ITEMS``."""
@@ -152,12 +180,13 @@ def index_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text
         long_enough = items.sparkSession.createDataFrame([(r[3],) for r in rows], "text string")
         basis = _latent_basis(long_enough, vocabulary, idf)
         vectors = np.array([weight @ basis[at] for at, weight in _vectors(texts, vocabulary, idf)])
+        kept = np.square(vectors).sum(axis=1)
         # Scaled so that an item's own text scores 1, however much of it the space holds.
-        vectors /= np.maximum(np.square(vectors).sum(axis=1, keepdims=True), 0.05)
+        vectors /= np.maximum(kept, KEPT)[:, None]
         made.append(BenchmarkIndex(
             [r[0] for r in rows], texts, [r[2] or r[1][-ANSWER_WORDS:] for r in rows], vocabulary,
             np.append(idf, np.median(idf)), np.vstack([basis, np.zeros(basis.shape[1])]).astype(np.float32),
-            vectors.astype(np.float32)))
+            vectors.astype(np.float32), *_rare_words(texts, np.flatnonzero(kept < KEPT), vocabulary, idf)))
     return made
 
 
@@ -192,6 +221,27 @@ def _candidates(index: BenchmarkIndex, numbers: np.ndarray) -> Iterator[tuple[in
         yield item, start
 
 
+def _rare_candidates(index: BenchmarkIndex, numbers: np.ndarray) -> Iterator[tuple[int, int]]:
+    """(item, place) wherever enough of an item's rare words stand close together."""
+    if not len(index.rare_items):
+        return
+    sizes = np.array([len(item) for item in index.items])
+    for begin in range(0, len(numbers), STRETCH):
+        part = numbers[begin:begin + STRETCH + 2 * sizes.max()]
+        first = index.rare_first[part]
+        times = index.rare_first[part + 1] - first
+        nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        item = index.rare_items[np.repeat(first, times) + nth]
+        place = np.repeat(np.arange(len(part)), times)
+        order = np.argsort(item, kind="stable")
+        item, place = item[order], place[order]
+        last = np.arange(len(item)) + index.rare_need[item] - 1
+        inside = np.flatnonzero(last < len(item))
+        last = last[inside]
+        inside = inside[(item[last] == item[inside]) & (place[last] - place[inside] < 2 * sizes[item[inside]])]
+        yield from zip(item[inside].tolist(), (begin + place[inside]).tolist())
+
+
 def leaked_items(index: BenchmarkIndex, text: str | None) -> list[tuple]:
     """(item id, share of the item's words found in order) for items that ``text`` gives away."""
     found = words(text)
@@ -199,14 +249,31 @@ def leaked_items(index: BenchmarkIndex, text: str | None) -> list[tuple]:
         return []
     outside = len(index.vocabulary)
     numbers = np.fromiter((index.vocabulary.get(w, outside) for w in found), np.int64, len(found))
-    leaks = []
-    for item, start in _candidates(index, numbers):
-        wanted = index.items[item]
-        around = found[max(0, start - len(wanted)):start + PASSAGE + len(wanted)]
-        share = common_subsequence(wanted, around) / len(wanted)
-        if share >= LEAKED or share >= LEAKED_WITH_ANSWER and _contains(around, index.answers[item]):
-            leaks.append((index.ids[item], share))
-    return leaks
+    places: dict[int, set[int]] = {}
+    for item, start in chain(_candidates(index, numbers), _rare_candidates(index, numbers)):
+        places.setdefault(item, set()).add(start)
+    shares = ((item, _best_share(index, item, found, np.array(sorted(starts)))) for item, starts in sorted(places.items()))
+    return [(index.ids[item], share) for item, share in shares if share]
+
+
+def _best_share(index: BenchmarkIndex, item: int, found: list[bytes], starts: np.ndarray) -> float:
+    """Largest share of an item near one of the ascending ``starts``; 0 if none gives it away.
+
+    Close places are tried as one range first: none of them can hold more than the range.
+    """
+    wanted = index.items[item]
+    size, best = len(wanted), 0.0
+    ranges = np.split(starts, np.flatnonzero(np.diff(starts // (2 * size))) + 1)
+    while ranges and best < 1:
+        part = ranges.pop()
+        around = found[max(0, part[0] - size):part[-1] + PASSAGE + size]
+        share = common_subsequence(wanted, around) / size
+        if share > best and (share >= LEAKED or share >= LEAKED_WITH_ANSWER and _contains(around, index.answers[item])):
+            if len(part) == 1:
+                best = share
+            else:
+                ranges += np.array_split(part, 2)
+    return best
 
 
 def _contains(where: list[bytes], answer: list[bytes]) -> bool:

@@ -148,6 +148,22 @@ def test_leaks_are_found_and_clean_text_is_not(spark):
     assert decontamination.with_leaks(documents, benchmark.filter("false")).filter("size(leaks) > 0").count() == 0
 
 
+def verbatim_leaks(spark, items, texts):
+    """Ids of the items found in each text."""
+    documents = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items)], "item_id long, text string")
+    found = decontamination.with_leaks(documents, benchmark).collect()
+    return {r["doc_id"]: {x["item_id"] for x in r["leaks"]} for r in found}
+
+
+def test_leaks_of_a_large_benchmark_are_found(spark):
+    rng = random.Random(11)
+    words = [f"w{i}" for i in range(6000)]
+    items = [" ".join(rng.choices(words, k=rng.randint(15, 40))) for _ in range(1200)]
+    texts = [" ".join([*rng.choices(words, k=40), items[i], *rng.choices(words, k=40)]) for i in range(100)]
+    assert verbatim_leaks(spark, items, texts) == {i: {i} for i in range(100)}
+
+
 def test_common_subsequence_matches_the_table_method():
     rng = random.Random(4)
     for _ in range(50):
