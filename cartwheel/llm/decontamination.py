@@ -1,10 +1,10 @@
 """Finding benchmark items in training documents, paraphrases included.
 
 1. Document frequencies of the benchmark's words are counted over all documents.
-2. A randomised singular value decomposition of the items' TF-IDF vectors, summed over
-   the cluster, gives a latent space in which items and passages are short vectors.
-3. Every document is cut into overlapping passages.  Those close to an item in that space
-   are candidates.  Items that the space holds too little of are found by their rare words:
+2. Items are cut into passages.  A randomised singular value decomposition of their TF-IDF
+   vectors, summed over the cluster, gives a latent space in which they are short vectors.
+3. Every document is cut into overlapping passages of the same size.  Those close to a
+   passage of an item in that space are candidates.  Items that the space holds too little of are found by their rare words:
    a document can't hold enough of an item without some of them.
 4. A candidate counts if most of the item's words follow each other in the document
    (longest common subsequence), or fewer do but the item's answer is there too.
@@ -34,7 +34,7 @@ DIMENSIONS, SPARE = 64, 8
 #: Words of a passage and the distance between two passages.
 PASSAGE, STEP = 24, 8
 MIN_COSINE = 0.45
-#: An item is searched by its rare words if the space keeps less of its squared length.
+#: An item is searched by its rare words if the space keeps less of a passage's squared length.
 KEPT = 0.25
 #: Document words searched at once by rare words.
 STRETCH = 50_000
@@ -75,7 +75,8 @@ class BenchmarkIndex:
     vocabulary: dict[bytes, int]
     idf: np.ndarray  # by word; the last entry stands for all words outside the benchmark
     basis: np.ndarray  # word x dimension; the last row is zero
-    vectors: np.ndarray  # item x dimension, of unit length times the item's share in the space
+    vectors: np.ndarray  # item passage x dimension, scaled so that the passage's own text scores 1
+    owners: np.ndarray  # item of each passage
     rare_first: np.ndarray  # by word: where its items start in rare_items
     rare_items: np.ndarray
     rare_need: np.ndarray  # by item: how many of its rare words a leak has at least
@@ -99,8 +100,14 @@ def _document_frequencies(docs: DataFrame, text_col: str, vocabulary: dict[bytes
     return np.array([by_word.get(i, 0) for i in range(size)], np.float64), by_word.get(-1, 0)
 
 
+def _passages(item: list[bytes]) -> list[list[bytes]]:
+    """The whole item in passages of ``PASSAGE`` words, evenly spaced; a shorter item is one."""
+    starts = np.linspace(0, max(0, len(item) - PASSAGE), -(-len(item) // PASSAGE)).astype(int)
+    return [item[s:s + PASSAGE] for s in starts]
+
+
 def _vectors(items: list[list[bytes]], vocabulary: dict[bytes, int], idf: np.ndarray) -> list[tuple]:
-    """Word numbers and unit-length TF-IDF weights of each item."""
+    """Word numbers and unit-length TF-IDF weights of each passage."""
     out = []
     for item in items:
         at, times = np.unique([vocabulary[w] for w in item], return_counts=True)
@@ -177,16 +184,17 @@ def index_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text
         vocabulary = {w: i for i, w in enumerate(sorted({w for t in texts for w in t}))}
         frequency, n_docs = _document_frequencies(docs, text_col, vocabulary)
         idf = np.log((n_docs + 1) / (frequency + 1)) + 0.1
-        long_enough = items.sparkSession.createDataFrame([(r[3],) for r in rows], "text string")
-        basis = _latent_basis(long_enough, vocabulary, idf)
-        vectors = np.array([weight @ basis[at] for at, weight in _vectors(texts, vocabulary, idf)])
+        owners, passages = zip(*((i, p) for i, t in enumerate(texts) for p in _passages(t)))
+        as_rows = [(b" ".join(p).decode("utf-8", "replace"),) for p in passages]
+        basis = _latent_basis(items.sparkSession.createDataFrame(as_rows, "text string"), vocabulary, idf)
+        vectors = np.array([weight @ basis[at] for at, weight in _vectors(passages, vocabulary, idf)])
         kept = np.square(vectors).sum(axis=1)
-        # Scaled so that an item's own text scores 1, however much of it the space holds.
         vectors /= np.maximum(kept, KEPT)[:, None]
         made.append(BenchmarkIndex(
             [r[0] for r in rows], texts, [r[2] or r[1][-ANSWER_WORDS:] for r in rows], vocabulary,
             np.append(idf, np.median(idf)), np.vstack([basis, np.zeros(basis.shape[1])]).astype(np.float32),
-            vectors.astype(np.float32), *_rare_words(texts, np.flatnonzero(kept < KEPT), vocabulary, idf)))
+            vectors.astype(np.float32), np.array(owners),
+            *_rare_words(texts, np.unique(np.array(owners)[kept < KEPT]), vocabulary, idf)))
     return made
 
 
@@ -214,9 +222,10 @@ def _candidates(index: BenchmarkIndex, numbers: np.ndarray) -> Iterator[tuple[in
         weight = index.idf[padded].astype(np.float32)
         latent = np.einsum("pw,pwd->pd", weight, index.basis[padded])
         near = latent @ index.vectors.T / np.sqrt(length[some[i:i + 4096]])[:, None]
-        for p, item in zip(*np.nonzero(near >= MIN_COSINE)):
-            if near[p, item] > best.get(int(item), (0.0, 0))[0]:
-                best[int(item)] = (float(near[p, item]), int(at[p]))
+        for p, vector in zip(*np.nonzero(near >= MIN_COSINE)):
+            item = int(index.owners[vector])
+            if near[p, vector] > best.get(item, (0.0, 0))[0]:
+                best[item] = (float(near[p, vector]), int(at[p]))
     for item, (_, start) in best.items():
         yield item, start
 

@@ -164,6 +164,14 @@ def test_leaks_of_a_large_benchmark_are_found(spark):
     assert verbatim_leaks(spark, items, texts) == {i: {i} for i in range(100)}
 
 
+def test_leaks_of_long_items_are_found(spark):
+    rng = random.Random(12)
+    words = [f"w{i}" for i in range(3000)]
+    items = [" ".join(rng.choices(words, k=400)) for _ in range(20)]
+    texts = [" ".join([*rng.choices(words, k=45), item, *rng.choices(words, k=40)]) for item in items]
+    assert verbatim_leaks(spark, items, texts) == {i: {i} for i in range(20)}
+
+
 def test_common_subsequence_matches_the_table_method():
     rng = random.Random(4)
     for _ in range(50):
