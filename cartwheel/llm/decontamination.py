@@ -199,7 +199,7 @@ def index_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text
 
 
 def _candidates(index: BenchmarkIndex, numbers: np.ndarray) -> Iterator[tuple[int, int]]:
-    """(item, first word of the closest passage) for items near a passage of a document."""
+    """(item, first word of the passage) for every passage of a document that is near an item."""
     squares = np.square(index.idf)[numbers]
     known = np.where(numbers < len(index.vocabulary), squares, 0.0)
     starts = np.arange(0, max(1, len(numbers) - PASSAGE + STEP), STEP)
@@ -214,7 +214,6 @@ def _candidates(index: BenchmarkIndex, numbers: np.ndarray) -> Iterator[tuple[in
     some = np.flatnonzero(per_passage(known) >= MIN_COSINE ** 2 * length)
     if not len(some):
         return
-    best: dict[int, tuple[float, int]] = {}
     for i in range(0, len(some), 4096):
         at = starts[some[i:i + 4096]]
         place = np.minimum(at[:, None] + np.arange(PASSAGE), len(numbers))
@@ -222,12 +221,8 @@ def _candidates(index: BenchmarkIndex, numbers: np.ndarray) -> Iterator[tuple[in
         weight = index.idf[padded].astype(np.float32)
         latent = np.einsum("pw,pwd->pd", weight, index.basis[padded])
         near = latent @ index.vectors.T / np.sqrt(length[some[i:i + 4096]])[:, None]
-        for p, vector in zip(*np.nonzero(near >= MIN_COSINE)):
-            item = int(index.owners[vector])
-            if near[p, vector] > best.get(item, (0.0, 0))[0]:
-                best[item] = (float(near[p, vector]), int(at[p]))
-    for item, (_, start) in best.items():
-        yield item, start
+        p, vector = np.nonzero(near >= MIN_COSINE)
+        yield from zip(index.owners[vector].tolist(), at[p].tolist())
 
 
 def _rare_candidates(index: BenchmarkIndex, numbers: np.ndarray) -> Iterator[tuple[int, int]]:

@@ -172,6 +172,15 @@ def test_leaks_of_long_items_are_found(spark):
     assert verbatim_leaks(spark, items, texts) == {i: {i} for i in range(20)}
 
 
+def test_leaks_after_a_partial_quote_are_found(spark):
+    rng = random.Random(13)
+    words = [f"w{i}" for i in range(3000)]
+    items = [rng.choices(words, k=40) for _ in range(20)]
+    # The quote is closer to the item's first passage than the whole copy, which no passage starts with.
+    texts = [" ".join([*item[:24], *rng.choices(words, k=100), *item, *rng.choices(words, k=40)]) for item in items]
+    assert verbatim_leaks(spark, map(" ".join, items), texts) == {i: {i} for i in range(20)}
+
+
 def test_common_subsequence_matches_the_table_method():
     rng = random.Random(4)
     for _ in range(50):
