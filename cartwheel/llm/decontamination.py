@@ -7,7 +7,8 @@
    passage of an item in that space are candidates.  Items that the space holds too little of are found by their rare words:
    a document can't hold enough of an item without some of them.
 4. A candidate counts if most of the item's words follow each other in the document
-   (longest common subsequence), or fewer do but the item's answer is there too.
+   (longest common subsequence), or fewer do but the item's answer is there too.  Short
+   items have to be there whole.
 
 Benchmarks of any size are handled in blocks, so what is sent to the tasks is bounded.
 """
@@ -27,7 +28,8 @@ from cartwheel.llm.storage import stored
 
 #: Items handled at once.
 BLOCK_ITEMS = 2_000
-#: Items with fewer words are left out: ordinary text repeats them by chance.
+#: Ordinary text repeats parts of items with fewer words by chance.  They count only if all
+#: their words are there in order, with their answer near them if they have one.
 MIN_WORDS = 8
 #: Dimensions of the latent space, and spare ones that make the random sketch reliable.
 DIMENSIONS, SPARE = 64, 8
@@ -146,6 +148,11 @@ def _latent_basis(passages: DataFrame, vocabulary: dict[bytes, int], idf: np.nda
     return guess[:, :DIMENSIONS]
 
 
+def _stretch(size):
+    """Most words over which a document may spread an item of ``size`` words."""
+    return np.where(size < MIN_WORDS, size + size // 2, 2 * size)
+
+
 def _rare_words(items: list[list[bytes]], chosen: np.ndarray, vocabulary: dict[bytes, int],
                 idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``rare_`` fields of an index, for the items numbered in ``chosen``.
@@ -157,8 +164,9 @@ def _rare_words(items: list[list[bytes]], chosen: np.ndarray, vocabulary: dict[b
     pairs = []
     for i in chosen:
         numbers = np.array([vocabulary[w] for w in items[i]])
-        lacking = int((1 - LEAKED_WITH_ANSWER) * len(numbers) + 1e-6)
-        need[i] = max(1, len(numbers) // 5)
+        short = len(numbers) < MIN_WORDS
+        lacking = 0 if short else int((1 - LEAKED_WITH_ANSWER) * len(numbers) + 1e-6)
+        need[i] = len(numbers) if short else max(1, len(numbers) // 5)
         rarest = numbers[np.argsort(-idf[numbers], kind="stable")][:lacking + need[i]]
         pairs += [(w, i) for w in np.unique(rarest)]
     by_word = np.array(sorted(pairs), np.int64).reshape(-1, 2)
@@ -177,24 +185,27 @@ def index_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text
         part = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
         rows = sorted(((r["id"], words(r["text"]), words(r["answer"]), r["text"]) for r in part.collect()),
                       key=lambda r: (str(r[0]), r[3]))
-        rows = [r for r in rows if len(r[1]) >= MIN_WORDS]
+        rows = [r for r in rows if r[1]]
         if not rows:
             continue
         texts = [r[1] for r in rows]
         vocabulary = {w: i for i, w in enumerate(sorted({w for t in texts for w in t}))}
         frequency, n_docs = _document_frequencies(docs, text_col, vocabulary)
         idf = np.log((n_docs + 1) / (frequency + 1)) + 0.1
-        owners, passages = zip(*((i, p) for i, t in enumerate(texts) for p in _passages(t)))
+        short = [i for i, t in enumerate(texts) if len(t) < MIN_WORDS]
+        cut = [(i, p) for i, t in enumerate(texts) if len(t) >= MIN_WORDS for p in _passages(t)]
+        owners, passages = np.array([i for i, _ in cut], np.int64), [p for _, p in cut]
         as_rows = [(b" ".join(p).decode("utf-8", "replace"),) for p in passages]
-        basis = _latent_basis(items.sparkSession.createDataFrame(as_rows, "text string"), vocabulary, idf)
-        vectors = np.array([weight @ basis[at] for at, weight in _vectors(passages, vocabulary, idf)])
+        basis = (_latent_basis(items.sparkSession.createDataFrame(as_rows, "text string"), vocabulary, idf)
+                 if cut else np.zeros((len(vocabulary), 1)))
+        vectors = np.array([weight @ basis[at] for at, weight in _vectors(passages, vocabulary, idf)]).reshape(-1, basis.shape[1])
         kept = np.square(vectors).sum(axis=1)
         vectors /= np.maximum(kept, KEPT)[:, None]
         made.append(BenchmarkIndex(
-            [r[0] for r in rows], texts, [r[2] or r[1][-ANSWER_WORDS:] for r in rows], vocabulary,
+            [r[0] for r in rows], texts, [r[2] or (r[1][-ANSWER_WORDS:] if len(r[1]) >= MIN_WORDS else []) for r in rows], vocabulary,
             np.append(idf, np.median(idf)), np.vstack([basis, np.zeros(basis.shape[1])]).astype(np.float32),
-            vectors.astype(np.float32), np.array(owners),
-            *_rare_words(texts, np.unique(np.array(owners)[kept < KEPT]), vocabulary, idf)))
+            vectors.astype(np.float32), owners,
+            *_rare_words(texts, np.union1d(owners[kept < KEPT], short).astype(int), vocabulary, idf)))
     return made
 
 
@@ -242,7 +253,7 @@ def _rare_candidates(index: BenchmarkIndex, numbers: np.ndarray) -> Iterator[tup
         last = np.arange(len(item)) + index.rare_need[item] - 1
         inside = np.flatnonzero(last < len(item))
         last = last[inside]
-        inside = inside[(item[last] == item[inside]) & (place[last] - place[inside] < 2 * sizes[item[inside]])]
+        inside = inside[(item[last] == item[inside]) & (place[last] - place[inside] < _stretch(sizes[item[inside]]))]
         yield from zip(item[inside].tolist(), (begin + place[inside]).tolist())
 
 
@@ -265,14 +276,20 @@ def _best_share(index: BenchmarkIndex, item: int, found: list[bytes], starts: np
 
     Close places are tried as one range first: none of them can hold more than the range.
     """
-    wanted = index.items[item]
+    wanted, answer = index.items[item], index.answers[item]
     size, best = len(wanted), 0.0
     ranges = np.split(starts, np.flatnonzero(np.diff(starts // (2 * size))) + 1)
     while ranges and best < 1:
         part = ranges.pop()
-        around = found[max(0, part[0] - size):part[-1] + PASSAGE + size]
-        share = common_subsequence(wanted, around) / size
-        if share > best and (share >= LEAKED or share >= LEAKED_WITH_ANSWER and _contains(around, index.answers[item])):
+        if size < MIN_WORDS:
+            end = part[-1] + int(_stretch(size))
+            share = common_subsequence(wanted, found[part[0]:end]) / size
+            leaked = share == 1 and (not answer or _contains(found[max(0, part[0] - PASSAGE):end + PASSAGE], answer))
+        else:
+            around = found[max(0, part[0] - size):part[-1] + PASSAGE + size]
+            share = common_subsequence(wanted, around) / size
+            leaked = share >= LEAKED or share >= LEAKED_WITH_ANSWER and _contains(around, answer)
+        if leaked and share > best:
             if len(part) == 1:
                 best = share
             else:
@@ -287,7 +304,7 @@ def _contains(where: list[bytes], answer: list[bytes]) -> bool:
 def leaks(indexes: list[BenchmarkIndex], text: Column, item_type: str = "long") -> Column:
     """Array of (item_id, share) structs for the items that a text gives away.
 
-    Null, empty and very short texts give an empty array; texts of any length are
+    Null and empty texts give an empty array; texts of any length are
     searched whole.  An item that the benchmark repeats is reported for each id.
     """
     result = f"array<struct<item_id:{item_type},share:double>>"
@@ -313,8 +330,9 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
                item_text_col: str = "text", answer_col: str | None = None, result_col: str = "leaks") -> DataFrame:
     """``docs`` with an array column of the benchmark items each document gives away.
 
-    Benchmark rows without text, or with fewer than ``MIN_WORDS`` words, match nothing.  An
-    empty benchmark gives empty arrays.
+    Benchmark rows without words match nothing.  Give the answers of short questions: without
+    one, every text with all words of the question counts.  An empty benchmark gives empty
+    arrays.
     """
     kind = benchmark.schema[item_col].dataType.simpleString()
     item_type = "long" if kind in ("bigint", "int", "smallint", "tinyint") else "string"

@@ -181,6 +181,16 @@ def test_leaks_after_a_partial_quote_are_found(spark):
     assert verbatim_leaks(spark, map(" ".join, items), texts) == {i: {i} for i in range(20)}
 
 
+def test_short_questions_need_all_words_and_their_answer(spark):
+    benchmark = spark.createDataFrame([(0, "Who wrote Gronk Hall?", "Ada Blim"), (1, "Capital of Zubria?", None)],
+                                      "item_id long, text string, answer string")
+    texts = ["x y who wrote Gronk Hall? It was Ada Blim.", "who wrote Gronk Hall? Nobody knows", "who wrote the hall, Ada Blim",
+             "the capital city of Zubria", "of Zubria, the capital"]
+    found = decontamination.with_leaks(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string"), benchmark,
+                                       answer_col="answer").collect()
+    assert {r["doc_id"]: [x["item_id"] for x in r["leaks"]] for r in found} == {0: [0], 1: [], 2: [], 3: [1], 4: []}
+
+
 def test_common_subsequence_matches_the_table_method():
     rng = random.Random(4)
     for _ in range(50):
