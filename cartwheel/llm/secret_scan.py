@@ -1,6 +1,7 @@
 """Scanning documents for credentials, with a random forest against false alarms.
 
-A broad pattern finds long tokens, with the name they are assigned to if there is one.
+A broad pattern finds long tokens, with the name they are assigned to if there is one, and
+values of any length that are assigned to the name of a credential.
 Most of them are hashes, links or long words, so a forest trained on labelled findings
 judges each by its length, its changes between kinds of characters, how much of it
 is made of dictionary words, the path it was found under and the words around it.
@@ -20,13 +21,18 @@ from pyspark.sql import functions as F
 
 from cartwheel.llm.storage import stored
 
-#: Group 1: the word before; 2: assignment sign and quote; 3: the candidate; 4: the word after.
-#: Starts only where a word does and never backtracks into one, so that it runs in linear time.
-CANDIDATE = (r"(?<![\w.\-+/])(?:([\w.\-]{1,40}+)(\s{0,2}[:=]{1,2}\s{0,2}[\"']?|\s[\"']?))?"
-             r"([A-Za-z0-9+/_\-]{20,}+={0,2})[\"']?(?:\s(\w{1,40}))?")
 #: Words that name a credential, and words that mark an example or a checksum.
 CREDENTIAL_NAMES = "token|secret|passw|pwd|auth|credential|private|api_?key|access_?key|signature"
 HARMLESS_NAMES = "example|sample|dummy|test|placeholder|checksum|digest|commit|sha1|sha256|md5|uuid|etag"
+_ASSIGNED = r"\s{0,2}[:=]{1,2}\s{0,2}[\"']?"
+#: Group 1: the word before; 2: assignment sign and quote; 3: the candidate; 4: the word after,
+#: unless that is the name of the next value.  Only the candidate is consumed, so its
+#: neighbours can be candidates too.  Values of credential names may be short and hold symbols.
+CANDIDATE = (r"(?<![\w.\-+/])(?:(?=[A-Za-z0-9+/_\-]{20})|(?<=[:=]\s{0,2}[\"']?)"
+             rf"(?<=(?i:{CREDENTIAL_NAMES})[\w.\-]{{0,40}}{_ASSIGNED}))"
+             rf"(?:(?<=(?<![\w.\-])([\w.\-]{{1,40}})({_ASSIGNED}|\s[\"']?))|)"
+             r"([A-Za-z0-9+/_\-]{20,}+={0,2}|(?:[^\s\"'`<>(){}\[\],;.]|\.(?=\w)){4,200}+)"
+             r"(?:(?=[\"']?\s(\w{1,40}+)(?!\s{0,2}[:=]))|)")
 #: A dictionary word occurs in at least this many documents.
 DICTIONARY_DOCS = 5
 FEATURES = ["length", "distinct_share", "kinds", "changes", "digit_share", "upper_share", "slashes",
@@ -36,11 +42,10 @@ FEATURES = ["length", "distinct_share", "kinds", "changes", "digit_share", "uppe
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     path_col: str = "source") -> DataFrame:
     """One row per candidate: id, path, before, sign, value, after.  Null texts have none."""
-    found = F.regexp_extract_all(F.col(text_col), F.lit(CANDIDATE), F.lit(0))
-    part = {name: F.regexp_extract("found", CANDIDATE, i)
-            for i, name in enumerate(("before", "sign", "value", "after"), 1)}
-    return (docs.select(F.col(id_col).alias("id"), F.col(path_col).cast("string").alias("path"), F.explode(found).alias("found"))
-                .select("id", "path", *(c.alias(n) for n, c in part.items())))
+    parts = [F.regexp_extract_all(F.col(text_col), F.lit(CANDIDATE), F.lit(i)).alias(name)
+             for i, name in enumerate(("before", "sign", "value", "after"), 1)]
+    return (docs.select(F.col(id_col).alias("id"), F.col(path_col).cast("string").alias("path"), *parts)
+                .select("id", "path", F.inline(F.arrays_zip("before", "sign", "value", "after"))))
 
 
 def corpus_dictionary(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -93,12 +98,12 @@ def fit_secrets(findings: DataFrame, dictionary: DataFrame, trees: int = 30, dep
 
 
 def judge(model: SecretModel, candidates: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Findings with probability and is_secret.  Values are masked: the first four
-    characters and a SHA-256 that tells equal ones."""
+    """Findings with probability and is_secret.  Values are masked: a fifth of the
+    characters, four at most, and a SHA-256 that tells equal ones."""
     scored = model.forest.transform(describe(candidates, dictionary))
     p = vector_to_array("probability")
     # A forest that saw one class only has one probability.
     chance = F.when(F.size(p) > 1, F.element_at(p, 2)).otherwise(0.0)
-    return scored.select("id", "path", "before", F.concat(F.substring("value", 1, 4), F.lit("…")).alias("masked"),
+    return scored.select("id", "path", "before", F.concat(F.left("value", F.least(F.lit(4), F.floor(F.length("value") / 5).cast("int"))), F.lit("…")).alias("masked"),
                          F.sha2("value", 256).alias("value_sha256"), F.length("value").alias("value_chars"),
                          chance.alias("probability"), (chance >= 0.5).alias("is_secret"))

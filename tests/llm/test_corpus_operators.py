@@ -265,6 +265,17 @@ def test_secrets_are_told_from_checksums(spark):
     assert {r["id"]: r["is_secret"] for r in judged} == {r[0]: r[3] for r in rows if 60 <= r[0] < 900}
 
 
+def test_neighbouring_and_short_secrets_are_candidates(spark):
+    a, b = "9f3A" * 10, "Zx81" * 10  # made up, like the passwords below
+    texts = [f"{a} {b}", f"aws_access_key_id={a}\naws_secret_access_key={b}", "password = 'hunter2!' and more", "the word = short", f"{a} example"]
+    df = spark.createDataFrame([(i, t, "src") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = {(r["id"], r["value"]): (r["before"], "=" in r["sign"], r["after"]) for r in secret_scan.find_candidates(df).collect()}
+    assert {(0, a), (0, b)} <= got.keys()
+    assert got[1, a][:2] == ("aws_access_key_id", True) and got[1, b][:2] == ("aws_secret_access_key", True)
+    assert got[2, "hunter2!"] == ("password", True, "and") and got[4, a] == ("", False, "example")
+    assert not [k for k in got if k[0] == 3]
+
+
 def test_pipeline_stages_keep_the_columns(spark):
     corpus_pipeline = pytest.importorskip("corpus_pipeline")
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
