@@ -39,8 +39,10 @@ STANDS_FOR = {
 SWAPPED, SKIPPED = 1.0, 5.0
 _EDGES = "".join(map(chr, (*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)))) + "«»“”„‘’…–—¿¡"
 
-#: Longer tokens (links, keys, data) are no disguised words and stay as they are.
+#: Longer tokens (links, keys, data) are no disguised words and stay as they are.  Repeated
+#: characters count three times at most.
 LONGEST = 40
+_REPEATED = re.compile(r"(.)\1{3,}", re.S)
 
 # Symbols of the trigram model: 0 between words, 1-26 for a-z, 27 for other letters.
 _SYMBOLS = 28
@@ -81,19 +83,29 @@ class Speller:
         smooth = counts.reshape((_SYMBOLS,) * 3) + 0.1
         return cls(np.log(smooth / smooth.sum(axis=2, keepdims=True)))
 
-    def restore(self, token: str) -> str:
-        """The likeliest spelling behind a lower-case token."""
-        beam = {(0, 0): (0.0, "")}
+    def restore(self, token: str, spaced: bool = False) -> str:
+        """The likeliest spelling behind a lower-case token.
+
+        ``spaced``: the token was written with a space after every character, so words may
+        end anywhere; the spelling has spaces between them.
+        """
+        beam: dict = {(0, 0): (0.0, None)}  # score and spelling, the latter as (earlier part, letters)
         for run in re.finditer(r"(.)\1*", token, re.S):
             char, times = run[1], min(len(run[0]), 2)
             if char.isalpha():
                 code = ord(char) - 96 if "a" <= char <= "z" else 27
                 # A repeated letter is one or two; two as written cost nothing.
                 ways = [(char * n, [code] * n, 0.0 if n == len(run[0]) else SWAPPED) for n in range(1, times + 1)]
+                if spaced and len(run[0]) == 2:
+                    ways.append((f"{char} {char}", [code, 0, code], 0.0))
             else:
-                ways = [("", [], SKIPPED if char in STANDS_FOR else 0.0)]
+                # An exclamation mark at the end is as good as punctuation.
+                free = char not in STANDS_FOR or char == "!" and run.end() == len(token)
+                ways = [("", [], 0.0 if free else SKIPPED * times)]
                 for letter in STANDS_FOR.get(char, ""):
                     ways += [(letter * n, [ord(letter) - 96] * n, SWAPPED) for n in range(1, times + 1)]
+            if spaced and run.start():
+                ways += [(" " + letters, [0, *codes], cost) for letters, codes, cost in ways if codes]
             after: dict = {}
             for (a, b), (score, spelt) in beam.items():
                 for letters, codes, cost in ways:
@@ -102,39 +114,59 @@ class Speller:
                         total += self.log_p[x, y, c]
                         x, y = y, c
                     if (x, y) not in after or total > after[x, y][0]:
-                        after[x, y] = total, spelt + letters
+                        after[x, y] = total, (spelt, letters)
             beam = after
-        return max((score + self.log_p[a, b, 0], spelt) for (a, b), (score, spelt) in beam.items())[1]
+        (_, _), (_, spelt) = max(beam.items(), key=lambda way: way[1][0] + self.log_p[(*way[0], 0)])
+        parts = []
+        while spelt:
+            spelt, letters = spelt
+            parts.append(letters)
+        return "".join(reversed(parts))
+
+
+def _spaced_out(single: list[str], restore) -> list[str]:
+    """Words behind a run of single characters.
+
+    Spelling alone doesn't always tell where a word begins, so what follows each letter is
+    given too, as far as stems reach.
+    """
+    if len(single) < 3:
+        return []
+    run = "".join(single)
+    whole = restore(run)
+    return [whole, *restore(run, True).split(), *(whole[i:i + STEM_LETTERS[-1]] for i in range(1, len(whole) - STEM_LETTERS[0] + 1))]
 
 
 def restored_words(text: str | None, restore) -> list[str]:
     """Words of a text in order, lower-case, with disguises undone.
 
-    Three or more single characters in a row are also read as one spaced-out word, which
-    follows them.
+    Three or more single characters in a row are also read as spaced-out words, which
+    follow them.
     """
     text = (text or "").lower()
     runs = _LETTER_RUN.search(text)
     out: list[str] = []
     single: list[str] = []
     for token in text.split():
+        if len(token) > LONGEST:
+            token = _REPEATED.sub(r"\1\1\1", token)
         word = token.strip(_EDGES)
+        core = token.rstrip(_EDGES) or token
         if len(word) == 1:
             single.append(word)
         elif single:
-            if len(single) > 2:
-                out.append(restore("".join(single[:LONGEST])))
+            out += _spaced_out(single, restore)
             single = []
-        if word.isalpha() and token[0] not in STANDS_FOR and not (runs and _LETTER_RUN.search(word)):
+        plain = word.isalpha() and not (runs and _LETTER_RUN.search(word))
+        if plain and core == word:
             out.append(word)
-        elif len(token) <= LONGEST and _HAS_LETTER.search(token):
-            # Symbols at the end of a word are punctuation, those before it may be letters.
-            out.append(restore(token.rstrip(_EDGES) or token))
+        elif len(core) <= LONGEST and _HAS_LETTER.search(core):
+            read = restore(core)
+            # Symbols that turn out to be punctuation leave the word as it was written.
+            out.append(word if plain and core.startswith(word) and len(read) <= len(word) else read)
         elif word:
             out.append(word)
-    if len(single) > 2:
-        out.append(restore("".join(single[:LONGEST])))
-    return out
+    return out + _spaced_out(single, restore)
 
 
 def _stems(word: str) -> list[str]:

@@ -220,6 +220,19 @@ def test_toxicity_on_held_out_and_disguised_words(spark):
     assert [int(r["p"] >= 0.7) for r in scores] == [r["toxic"] for r in scores]
 
 
+def speller(text):
+    s = toxicity._SYMBOL_OF[np.frombuffer(f"  {text}  ".encode(), np.uint8)]
+    return toxicity.Speller.from_counts(np.bincount((s[:-2] * 28 + s[1:-1]) * 28 + s[2:], minlength=28 ** 3))
+
+
+def test_words_late_in_spaced_out_and_stretched_text_are_restored():
+    restore = speller("the and of a gronkfool blatherskite gronkass " * 50).restore
+    read = lambda text: toxicity.restored_words(text, restore)
+    for before in ("a", "theandof" * 8):
+        assert any(w.startswith("gronkfoo") for w in read(" ".join(before + "gronkfool")))
+    assert read("gr" + "o" * 50 + "nkfool") == ["gronkfool"]
+
+
 def test_archives_give_pages_back(spark):
     rng = random.Random(7)
     pages = [(i, f"http://h{i}.example/ a", sentence(rng, n)) for i, n in enumerate([1, 10, 20_000, 5, 9_000])]
