@@ -39,6 +39,9 @@ STANDS_FOR = {
 SWAPPED, SKIPPED = 1.0, 5.0
 _EDGES = "".join(map(chr, (*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)))) + "«»“”„‘’…–—¿¡"
 
+#: Punctuation that never stands for a letter.
+_PLAIN_EDGES = "".join(c for c in _EDGES if c not in STANDS_FOR)
+
 #: Longer tokens (links, keys, data) are no disguised words and stay as they are.  Repeated
 #: characters count three times at most.
 LONGEST = 40
@@ -151,9 +154,10 @@ def restored_words(text: str | None, restore) -> list[str]:
         if len(token) > LONGEST:
             token = _REPEATED.sub(r"\1\1\1", token)
         word = token.strip(_EDGES)
-        core = token.rstrip(_EDGES) or token
-        if len(word) == 1:
-            single.append(word)
+        # Symbols that may be letters stay.
+        core = token if word == token else token.strip(_PLAIN_EDGES)
+        if len(word) == 1 or len(core) == 1:
+            single.append(core)
         elif single:
             out += _spaced_out(single, restore)
             single = []

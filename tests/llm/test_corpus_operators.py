@@ -233,6 +233,13 @@ def test_words_late_in_spaced_out_and_stretched_text_are_restored():
     assert read("gr" + "o" * 50 + "nkfool") == ["gronkfool"]
 
 
+def test_symbols_at_the_end_and_between_spaces_are_letters():
+    restore = speller("the and of a gronkfool blatherskite gronkass " * 50).restore
+    assert toxicity.restored_words("gronka$$, gronka$$! gronkfool! (the)", restore) == ["gronkass", "gronkass", "gronkfool", "the"]
+    assert "gronkass" in toxicity.restored_words("g r 0 n k a $ $", restore)
+    assert "blatherskite" in toxicity.restored_words("b l @ t h e r s k ! t e !", restore)
+
+
 def test_archives_give_pages_back(spark):
     rng = random.Random(7)
     pages = [(i, f"http://h{i}.example/ a", sentence(rng, n)) for i, n in enumerate([1, 10, 20_000, 5, 9_000])]
