@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwheel.llm import decontamination, exact_dedup, language_id, mixing, simhash, token_blocks, toxicity, warc
+from cartwheel.llm import (decontamination, exact_dedup, language_id, mixing, simhash, source_divergence, token_blocks, toxicity,
+                           warc)
 from cartwheel.llm.storage import stored
 
 #: Words per shingle and most differing bits of linked fingerprints.
@@ -112,3 +113,8 @@ def token_shards(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all documents as token shards and describe each one from the files."""
     manifest = token_blocks.write_token_shards(table(spark, source_dir, "documents"), tokenizer_file())
     return token_blocks.read_token_shards(manifest)
+
+
+def source_differences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that set each one apart."""
+    return source_divergence.audit_sources(table(spark, source_dir, "documents"), min_docs=30, top_terms=50)
