@@ -7,8 +7,6 @@ all top-k work uses MLlib's blocked recommendation, never a plain cross product.
 
 from __future__ import annotations
 
-import time
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
@@ -17,12 +15,12 @@ from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from cartwheel.functions.requests import PARSE_MESSAGES, parse_request
 from cartwheel.models.metrics import rmse
 from cartwheel.operators.ranking import decode_ids, global_index, index_ids
 from cartwheel.operators.sampling import split_random
+from cartwheel.sources.versions import publish, published_folder
 
 USER = "customer_unique_id"
 ITEM = "product_id"
@@ -96,28 +94,8 @@ def read_recommender(spark: SparkSession, folder: str) -> Recommender:
 
 
 def save_recommender(rec: Recommender, path: str, input_version: str = "") -> str:
-    """Save the factors with both id maps in a folder of their own, then publish it.
-
-    Earlier versions stay, so whoever reads one is not disturbed.  Returns the folder.
-    """
-    saved_at = time.time_ns()
-    folder = f"{path}/version-{saved_at}-{uuid.uuid4().hex[:8]}"
-    write_recommender(rec, folder)
-    rec.users.sparkSession.createDataFrame(
-        [(folder, input_version, saved_at)], "folder string, input_version string, saved_at long") \
-        .coalesce(1).write.mode("append").parquet(f"{path}/published")
-    return folder
-
-
-def published_folder(spark: SparkSession, path: str, input_version: str | None = None) -> str | None:
-    """Folder of the newest published version, if asked of those fitted on that input."""
-    try:
-        log = spark.read.parquet(f"{path}/published")
-    except AnalysisException:
-        return None
-    if input_version is not None:
-        log = log.filter(F.col("input_version") == input_version)
-    return log.agg(F.max_by("folder", "saved_at")).first()[0]
+    """Save the factors with both id maps as the newest version below ``path``."""
+    return publish(rec.users.sparkSession, path, lambda folder: write_recommender(rec, folder), input_version)
 
 
 def load_recommender(spark: SparkSession, path: str, input_version: str | None = None) -> Recommender:

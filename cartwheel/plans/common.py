@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwheel.operators.cleaning import clean_clickstream, clean_items, clean_orders
 from cartwheel.operators.transactions import transactions
@@ -27,12 +28,17 @@ def raw(spark: SparkSession, source_dir: str, table: str, fmt: str = "parquet")
 
 def input_version(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> str:
     """Digest of the raw tables' files: their paths, sizes and times of change."""
-    files = []
+    found = []
     for table in INPUT_TABLES:
-        # Lists the files; their content is not read.
-        listed = spark.read.format("binaryFile").load(raw_path(source_dir, table, fmt))
-        files += sorted(map(str, listed.select("path", "length", "modificationTime").collect()))
-    return hashlib.md5("\n".join(files).encode("utf-8")).hexdigest()
+        # Lists the files; their content is not read, and one row per table reaches the driver.
+        file = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+        found.append(list_files(spark, source_dir, table, fmt).agg(F.count("*"), F.sum(file)).first())
+    return hashlib.md5("\n".join(map(str, found)).encode("utf-8")).hexdigest()
+
+
+def list_files(spark: SparkSession, source_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
+    """Path, length and modificationTime of a raw table's files."""
+    return spark.read.format("binaryFile").load(raw_path(source_dir, table, fmt)).select("path", "length", "modificationTime")
 
 
 def silver_orders(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
-"""Weekly revenue models: the hold-out back-test and the true four-weeks-ahead forecast."""
+"""Weekly models: revenue (hold-out back-test and four weeks ahead) and units per category."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.models import demand as dm
@@ -11,7 +13,9 @@ from cartwheel.models.metrics import regression_report
 from cartwheel.plans import common, fitted
 from cartwheel.plans.sales import TIME_BOUNDARY, forecast_ahead_features, weekly_sales
 from cartwheel.operators.sampling import split_by_time
+from cartwheel.operators.stock import CATEGORY, UNIT_FEATURES, category_units, unit_features
 from cartwheel.sources.tables import Lakehouse
+from cartwheel.sources.versions import publish
 
 BACKTEST_VERSION = "GBT_v1"
 AHEAD_VERSION = "GBT_ahead_v1"
@@ -21,19 +25,19 @@ def _models_root(spark: SparkSession, source_dir: str) -> str:
     return f"{common.lakehouse(spark, source_dir).root}/models"
 
 
-def fit_and_save(weekly: DataFrame, path: str,
-                 boundary: str = TIME_BOUNDARY) -> tuple[DataFrame, PipelineModel]:
-    """Split weekly sales by time, fit the regressor on the training weeks and save it."""
+def fit_and_save(weekly: DataFrame, path: str, boundary: str = TIME_BOUNDARY,
+                 input_version: str = "") -> tuple[DataFrame, PipelineModel]:
+    """Split weekly sales by time, fit the regressor on the training weeks and publish it."""
     weeks = split_by_time(weekly, "week_start_date", boundary).cache()
     model = dm.fit_regressor(weeks.filter(F.col("side") == "train"), dm.BACKTEST_FEATURES,
                              "total_sales")
-    model.write().overwrite().save(path)
+    publish(weekly.sparkSession, path, model.save, input_version)
     return weeks, model
 
 
 def _fit(spark: SparkSession, source_dir: str) -> tuple[DataFrame, PipelineModel]:
-    return fit_and_save(weekly_sales(spark, source_dir),
-                        f"{_models_root(spark, source_dir)}/demand")
+    return fit_and_save(weekly_sales(spark, source_dir), f"{_models_root(spark, source_dir)}/demand",
+                        input_version=common.input_version(spark, source_dir))
 
 
 def demand_model(spark: SparkSession, source_dir: str) -> tuple[DataFrame, PipelineModel]:
@@ -99,9 +103,45 @@ def forecast_ahead(spark: SparkSession, source_dir: str, horizon: int = 4,
     the ``horizon`` weeks after the data ends; the model is saved."""
     rows = forecast_ahead_features(spark, source_dir, horizon).cache()
     model = dm.fit_regressor(rows, dm.AHEAD_FEATURES, "target_revenue")
-    model.write().overwrite().save(f"{_models_root(spark, source_dir)}/demand_ahead")
+    publish(spark, f"{_models_root(spark, source_dir)}/demand_ahead", model.save, common.input_version(spark, source_dir))
     future = rows.filter(F.col("target_revenue").isNull())
     return (dm.predict(model, future)
             .select("week_start", F.col("prediction").cast("double").alias("predicted_revenue"),
                     F.lit(version).alias("model_version"))
             .orderBy("week_start"))
+
+
+def stock_forecast(spark: SparkSession, rows: DataFrame, path: str, horizon: int = 4, input_version: str = "") -> DataFrame:
+    """Predicted units of the last ``horizon`` weeks and the next, from ``unit_features``.
+
+    One regressor learns from all categories together.  The back-test has one of its own that
+    never sees the weeks it predicts; the one for future weeks learns from every week and is
+    published at ``path``.  Without weeks to learn from, predictions are 0.
+    """
+    rows = rows.cache()
+
+    def forecast(phase: str, known: Column, wanted: Column) -> DataFrame:
+        weeks = rows.filter(wanted)
+        if rows.filter(known).isEmpty():
+            predicted = weeks.withColumn("prediction", F.lit(0.0))
+        else:
+            model = dm.fit_regressor(rows.filter(known), UNIT_FEATURES, "units")
+            if phase == "future":
+                publish(spark, path, model.save, input_version)
+            predicted = dm.predict(model, weeks)
+        return predicted.select(CATEGORY, "week_start", F.lit(phase).alias("phase"), "units",
+                                F.greatest("prediction", F.lit(0.0)).alias("predicted_units"))
+
+    ahead = F.col("ahead")
+    with ThreadPoolExecutor(max_workers=2) as pool:  # two independent fits of many small jobs
+        backtest = pool.submit(forecast, "backtest", ahead <= -horizon, (ahead > -horizon) & (ahead <= 0))
+        future = pool.submit(forecast, "future", ahead <= 0, ahead > 0)
+        return backtest.result().unionByName(future.result())
+
+
+def category_stock_forecast(spark: SparkSession, source_dir: str, horizon: int = 4) -> DataFrame:
+    """Units that each product category sells in each of the next four weeks, next to a
+    back-test on the last four."""
+    units = category_units(common.tx(spark, source_dir), common.raw(spark, source_dir, "products"))
+    return stock_forecast(spark, unit_features(units, horizon), f"{_models_root(spark, source_dir)}/stock", horizon,
+                          common.input_version(spark, source_dir))

@@ -14,6 +14,7 @@ from cartwheel.operators.ranking import index_ids
 from cartwheel.operators.transactions import resolve_customer
 from cartwheel.plans import common
 from cartwheel.plans.silver import write_silver
+from cartwheel.sources.raw import read_csv
 from cartwheel.sources.tables import Lakehouse, write_csv, write_tables
 
 #: Point in time used by :func:`customer_360_as_of` unless told otherwise.
@@ -113,5 +114,4 @@ def export_customer_360_csv(spark: SparkSession, source_dir: str,
     target = path or f"{common.lakehouse(spark, source_dir).root}/exports/customer_360_csv"
     c360 = customer_360(spark, source_dir)
     write_csv(c360, target)
-    return (spark.read.option("header", "true").schema(c360.schema)
-                 .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(target))
+    return read_csv(spark, target, c360.schema)

@@ -12,6 +12,7 @@ from cartwheel.operators.sampling import split_random
 from cartwheel.plans import common, fitted
 from cartwheel.plans.features import interaction_matrix, valid_interactions
 from cartwheel.sources.tables import Lakehouse
+from cartwheel.sources.versions import published_folder
 
 
 def model_path(spark: SparkSession, source_dir: str) -> str:
@@ -93,9 +94,9 @@ def serve_recommendations(spark: SparkSession, source_dir: str, k: int = 5) -> D
     """Answer every logged request from the newest published model, one reply each, and
     store the replies.  Fits a model only if none is published for the present input."""
     path, version = model_path(spark, source_dir), common.input_version(spark, source_dir)
-    if rs.published_folder(spark, path, version) is None:
+    if published_folder(spark, path, version) is None:
         recommender(spark, source_dir)
-    saved = rs.load_recommender(spark, path)
+    saved = rs.load_recommender(spark, path, version)
     replies = rs.serve_requests(saved, common.raw(spark, source_dir, "score_requests"), k)
     lake = common.lakehouse(spark, source_dir)
     lake.write_table(replies, common.GOLD, "recommendation_replies")

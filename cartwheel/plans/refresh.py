@@ -59,12 +59,13 @@ def _run_step(spark: SparkSession, source_dir: str, lake: Lakehouse, step: str)
         recommend.publish_recommendations(spark, lake, rec)
     elif step == "churn_predictions":
         c360 = lake.read_table(spark, common.GOLD, "customer_360")
-        split, model = churn.fit_and_save(c360, f"{models}/churn")
+        split, model = churn.fit_and_save(c360, f"{models}/churn", common.input_version(spark, source_dir))
         churn.publish_churn(spark, lake, split, model)
     elif step == "demand_forecasts":
         tx = transactions(lake.read_table(spark, common.SILVER, "orders"),
                           lake.read_table(spark, common.SILVER, "order_items"))
-        weeks, model = demand.fit_and_save(weekly_sales(tx), f"{models}/demand")
+        weeks, model = demand.fit_and_save(weekly_sales(tx), f"{models}/demand",
+                                           input_version=common.input_version(spark, source_dir))
         demand.publish_demand(spark, lake, weeks, model)
     else:
         raise ValueError(f"unknown step {step!r}")

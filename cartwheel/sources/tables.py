@@ -1,28 +1,27 @@
 """Catalog tables of the silver and gold layers, stored under one root folder.
 
-Each table is written whole (mode overwrite) to ``<root>/<layer>/<table>`` and then
-registered in the catalog under ``<layer>.<table>``, so it can be read by name in this
-session and re-registered by path from any later one.
+Each write goes to a new folder below ``<root>/<layer>/<table>``.  Only when it is complete
+does the catalog's ``<layer>.<table>``, a view, turn to it, so a rewrite never takes files away
+from somebody who reads the table.  Later sessions find the newest version by path.
 """
 
 from __future__ import annotations
 
-import re
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwheel.sources.versions import publish, published_folder
 
 #: Marks the copies, inside the files, of text columns by which a table is partitioned.
 EXACT_PREFIX = "exact_"
+#: Folder value of the empty file in a partitioned table; Spark's sign for null.
+NO_ROWS = "__HIVE_DEFAULT_PARTITION__"
 
 
-def _plain(location: str) -> str:
-    """A location without the ways of writing a local path."""
-    return re.sub(r"^file:/*", "/", location).rstrip("/")
-
 
 @dataclass(frozen=True)
 class Lakehouse:
@@ -41,47 +40,48 @@ class Lakehouse:
     def write_table(self, df: DataFrame, layer: str, table: str,
                     partition_by: str | list[str] | None = None) -> None:
         """Replace the table's rows and columns with ``df`` (optionally partitioned)."""
-        spark = df.sparkSession
-        self.ensure_layer(spark, layer)
-        writer = df.write.format(self.fmt).mode("overwrite")
-        if partition_by:
-            cols = [partition_by] if isinstance(partition_by, str) else list(partition_by)
+        spark, cols = df.sparkSession, [partition_by] if isinstance(partition_by, str) else list(partition_by or [])
+
+        def save(folder: str) -> None:
+            if not cols:
+                df.write.format(self.fmt).save(folder)
+                return
             # Folder names can't tell empty text from null, so the files hold such columns too.
-            df = df.withColumns({EXACT_PREFIX + c: F.col(c) for c in cols if dict(df.dtypes)[c] == "string"})
+            exact = df.withColumns({EXACT_PREFIX + c: F.col(c) for c in cols if dict(df.dtypes)[c] == "string"})
             # Cluster rows by partition value (large values split over several tasks)
             # so each partition folder gets a few files rather than one per task.
-            writer = df.hint("rebalance", *cols).write.format(self.fmt).mode("overwrite")
-            writer = writer.partitionBy(*cols)
-        writer.save(self.path(layer, table))
-        self._register(spark, layer, table)
-
-    def _register(self, spark: SparkSession, layer: str, table: str) -> None:
-        name = f"`{layer}`.`{table}`"
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.createTable(f"{layer}.{table}", path=self.path(layer, table),
-                                  source=self.fmt)
-        # Partitioned tables list their partitions in the catalog; pick them up.
-        if any(c.isPartition for c in spark.catalog.listColumns(f"{layer}.{table}")):
-            spark.catalog.recoverPartitions(f"{layer}.{table}")
-
-    def _is_registered(self, spark: SparkSession, layer: str, table: str) -> bool:
-        """Whether the catalog's table of this name is this build's, not another source's."""
+            exact.hint("rebalance", *cols).write.format(self.fmt).partitionBy(*cols).save(folder)
+            # Without rows no partition is written; one empty file keeps the columns.
+            exact.limit(0).drop(*cols).write.format(self.fmt).mode("append").save("/".join([folder, *(f"{c}={NO_ROWS}" for c in cols)]))
+
+        self.show(spark, layer, table, publish(spark, self.path(layer, table), save))
+
+    def show(self, spark: SparkSession, layer: str, table: str, folder: str, hidden: Sequence[str] = ()) -> None:
+        """Let the catalog's ``layer.table`` read the files in ``folder``, less ``hidden`` columns."""
+        self.ensure_layer(spark, layer)
+        found = spark.read.format(self.fmt).load(folder).columns
+        exact = [c.removeprefix(EXACT_PREFIX) for c in found if c.startswith(EXACT_PREFIX)]
+        plain = [c for c in found if not c.startswith(EXACT_PREFIX) and c not in (*exact, *hidden)]
+        columns = [f"`{c}`" for c in plain] + [f"`{EXACT_PREFIX}{c}` AS `{c}`" for c in exact]
+        spark.sql(f"CREATE OR REPLACE VIEW `{layer}`.`{table}` AS SELECT {', '.join(columns)} FROM {self.fmt}.`{folder}`")
+
+    def _shows(self, spark: SparkSession, layer: str, table: str, folder: str) -> bool:
+        """Whether the catalog's view of this name reads ``folder``, not another version or source."""
         if not spark.catalog.tableExists(f"{layer}.{table}"):
             return False
-        described = spark.sql(f"DESCRIBE TABLE EXTENDED `{layer}`.`{table}`").filter("col_name = 'Location'").first()
-        return described is not None and _plain(described["data_type"]) == _plain(self.path(layer, table))
+        text = spark.sql(f"DESCRIBE TABLE EXTENDED `{layer}`.`{table}`").filter("col_name = 'View Text'").first()
+        return text is not None and text["data_type"].endswith(f"`{folder}`")
 
     def read_table(self, spark: SparkSession, layer: str, table: str) -> DataFrame:
-        """Scan a stored table by catalog name, registering it from its folder if this
-        session's catalog does not know it yet or has another source's table there."""
+        """The newest version of a stored table by its catalog name, which is set first if this
+        session doesn't know it yet or has another source's table there."""
+        folder = published_folder(spark, self.path(layer, table))
+        if folder is None:
+            raise ValueError(f"{layer}.{table} has not been stored below {self.root}")
         self.ensure_layer(spark, layer)
-        if not self._is_registered(spark, layer, table):
-            self._register(spark, layer, table)
-        found = spark.read.table(f"{layer}.{table}")
-        exact = [c for c in found.columns if c.startswith(EXACT_PREFIX)]
-        names = [c.removeprefix(EXACT_PREFIX) for c in exact]
-        return found.select(*(c for c in found.columns if c not in exact + names),
-                            *(F.col(c).alias(n) for c, n in zip(exact, names)))
+        if not self._shows(spark, layer, table, folder):
+            self.show(spark, layer, table, folder)
+        return spark.read.table(f"{layer}.{table}")
 
 
 def write_tables(lake: Lakehouse, tables: list[tuple], max_parallel: int = 4) -> None:
