@@ -31,14 +31,16 @@ def input_version(spark: SparkSession, source_dir: str, fmt: str = "parquet") ->
     found = []
     for table in INPUT_TABLES:
         # Lists the files; their content is not read, and one row per table reaches the driver.
-        file = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+        file = F.xxhash64("path", "length", "modified").cast("decimal(38,0)")
         found.append(list_files(spark, source_dir, table, fmt).agg(F.count("*"), F.sum(file)).first())
     return hashlib.md5("\n".join(map(str, found)).encode("utf-8")).hexdigest()
 
 
 def list_files(spark: SparkSession, source_dir: str, table: str, fmt: str = "parquet") -> DataFrame:
-    """Path, length and modificationTime of a raw table's files."""
-    return spark.read.format("binaryFile").load(raw_path(source_dir, table, fmt)).select("path", "length", "modificationTime")
+    """Path, length and modified (time of change) of a raw table's files."""
+    files = spark.read.format("binaryFile").load(raw_path(source_dir, table, fmt))
+    return files.select(F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("length"),
+                        F.col("_metadata.file_modification_time").alias("modified"))
 
 
 def silver_orders(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators.transactions import purchase_events
 from cartwheel.plans import common
 from cartwheel.streaming import aggregates, ingest
 from cartwheel.streaming.incremental import ClickstreamMerge
@@ -25,12 +24,10 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def _in_silver(spark: SparkSession, source_dir: str, name: str, events: DataFrame, target: str) -> DataFrame:
+def _in_silver(spark: SparkSession, source_dir: str, name: str, target: str) -> DataFrame:
     """Name what a stream appends to in the silver layer and return it."""
-    common.lakehouse(spark, source_dir).ensure_layer(spark, common.SILVER)
-    spark.sql(f"DROP TABLE IF EXISTS {common.SILVER}.{name}")  # only the name: the files are external
-    spark.catalog.createTable(f"{common.SILVER}.{name}", path=target, source="parquet")
-    return events
+    common.lakehouse(spark, source_dir).show(spark, common.SILVER, name, target, hidden=(ingest.BATCH, ingest.LANDED_ON))
+    return spark.read.table(f"{common.SILVER}.{name}")
 
 
 def clickstream_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -38,7 +35,7 @@ def clickstream_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame
     target, checkpoint = _locations(spark, source_dir, "clickstream_ingest")
     _run(ingest.ingest_clickstream(spark, source_dir, target, checkpoint,
                                    file_glob="clickstream.parquet"))
-    return _in_silver(spark, source_dir, "clickstream_stream", ingest.read_events(spark, target), target)
+    return _in_silver(spark, source_dir, "clickstream_stream", target)
 
 
 def orders_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -46,7 +43,7 @@ def orders_stream_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     target, checkpoint = _locations(spark, source_dir, "orders_ingest")
     _run(ingest.ingest_orders(spark, source_dir, target, checkpoint,
                             file_glob="store_orders.parquet"))
-    return _in_silver(spark, source_dir, "orders_stream", spark.read.parquet(target), target)
+    return _in_silver(spark, source_dir, "orders_stream", target)
 
 
 def streaming_interaction_strength(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -76,15 +73,13 @@ def streaming_session_windows(spark: SparkSession, source_dir: str) -> DataFrame
     return spark.read.parquet(target)
 
 
-def _merge_all(spark: SparkSession, source_dir: str, job: str, with_matrix: bool,
-               grain: str = "day") -> ClickstreamMerge:
+def _merge_all(spark: SparkSession, source_dir: str, job: str, with_matrix: bool) -> ClickstreamMerge:
     merge = ClickstreamMerge(f"{common.lakehouse(spark, source_dir).root}/incremental/{job}")
-    raw_events = common.raw(spark, source_dir, "clickstream")
+    tables = {t: common.raw(spark, source_dir, t) for t in ("clickstream", "store_orders", "order_items", "customers")}
+    files = {t: common.list_files(spark, source_dir, t) for t in tables}
     if with_matrix:
-        merge.set_matrix_base(purchase_events(common.silver_orders(spark, source_dir),
-                                              common.silver_items(spark, source_dir),
-                                              common.customers(spark, source_dir)))
-    merge.apply_all(raw_events, grain, with_matrix)
+        merge.purchases.refresh(tables, files)
+    merge.apply_files(tables["clickstream"], files["clickstream"], with_matrix)
     return merge
 
 
@@ -98,5 +93,5 @@ def incremental_clickstream_merge(spark: SparkSession, source_dir: str) -> DataF
 
 
 def interaction_matrix_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The gold matrix kept current by merging clickstream landings into it."""
+    """The gold matrix kept current by merging landed clicks and purchases into it."""
     return _merge_all(spark, source_dir, "matrix_merge", with_matrix=True).matrix(spark)

@@ -18,11 +18,18 @@ from cartwheel.sources.versions import publish, published_folder
 
 #: Marks the copies, inside the files, of text columns by which a table is partitioned.
 EXACT_PREFIX = "exact_"
-#: Folder value of the empty file in a partitioned table; Spark's sign for null.
+#: Folder value of nulls in a partitioned table.
 NO_ROWS = "__HIVE_DEFAULT_PARTITION__"
 
 
 
+def store_columns(df: DataFrame, folder: str, partition_by: Sequence[str], fmt: str = "parquet") -> None:
+    """Make a partitioned table readable while it has no rows: an empty file, in the partition
+    of nulls unless that exists, holds the columns of ``df``."""
+    null_partition = "/".join([folder, *(f"{c}={NO_ROWS}" for c in partition_by)])
+    df.limit(0).drop(*partition_by).write.format(fmt).mode("ignore").save(null_partition)
+
+
 @dataclass(frozen=True)
 class Lakehouse:
     """Where a build keeps its tables.  ``root`` must be shared storage on a cluster."""
@@ -51,8 +58,7 @@ class Lakehouse:
             # Cluster rows by partition value (large values split over several tasks)
             # so each partition folder gets a few files rather than one per task.
             exact.hint("rebalance", *cols).write.format(self.fmt).partitionBy(*cols).save(folder)
-            # Without rows no partition is written; one empty file keeps the columns.
-            exact.limit(0).drop(*cols).write.format(self.fmt).mode("append").save("/".join([folder, *(f"{c}={NO_ROWS}" for c in cols)]))
+            store_columns(exact, folder, cols, self.fmt)
 
         self.show(spark, layer, table, publish(spark, self.path(layer, table), save))
 

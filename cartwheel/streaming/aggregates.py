@@ -18,7 +18,8 @@ from cartwheel.operators.cleaning import clean_clickstream
 from cartwheel.operators.interactions import event_weight
 from cartwheel.operators.timeseries import hour_start
 from cartwheel.schemas import CLICKSTREAM
-from cartwheel.streaming.ingest import BATCH, read_stream, run_batches, store_new_events, write_batch
+from cartwheel.sources.tables import store_columns
+from cartwheel.streaming.ingest import BATCH, no_events, read_stream, run_batches, store_new_events, write_batch
 
 
 def _sum_each_batch(stream: DataFrame, sums, target: str, checkpoint: str,
@@ -27,6 +28,7 @@ def _sum_each_batch(stream: DataFrame, sums, target: str, checkpoint: str,
         new = store_new_events(batch, batch_id, f"{target.rstrip('/')}_events")
         write_batch(sums(new).withColumn(BATCH, F.lit(batch_id).cast("long")), target)
 
+    store_columns(sums(no_events(stream.sparkSession)), target, [BATCH])
     return run_batches(stream, each, checkpoint, available_now)
 
 

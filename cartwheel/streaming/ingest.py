@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from cartwheel.operators.cleaning import clean_clickstream, clean_orders
 from cartwheel.schemas import CLICKSTREAM, STORE_ORDERS
+from cartwheel.sources.tables import store_columns
 
 
 def read_stream(spark: SparkSession, folder: str, schema: StructType, fmt: str = "parquet",
@@ -56,16 +56,21 @@ LANDED_ON = "landed_on"
 
 def store_new_events(batch: DataFrame, batch_id: int, target: str) -> DataFrame:
     """Append the batch's clean events that ``target`` doesn't hold yet; returns them as stored."""
-    spark = batch.sparkSession
-    clean = (clean_clickstream(batch).dropDuplicates(["event_id"])
-             .withColumns({LANDED_ON: F.to_date("ingested_at"), BATCH: F.lit(batch_id).cast("long")}))
-    stored = _stored(spark, target)
-    if stored is not None:
-        days = clean.agg(F.min(LANDED_ON), F.max(LANDED_ON)).first()
-        earlier = stored.filter((F.col(BATCH) != batch_id) & F.col(LANDED_ON).between(*map(F.lit, days)))
-        clean = clean.join(earlier.select(LANDED_ON, "event_id"), [LANDED_ON, "event_id"], "left_anti")
-    write_batch(clean, target)
-    return spark.read.parquet(target).filter(F.col(BATCH) == batch_id).drop(BATCH, LANDED_ON)
+    clean = _dated(clean_clickstream(batch).dropDuplicates(["event_id"])).withColumn(BATCH, F.lit(batch_id).cast("long"))
+    stored = _stored(batch.sparkSession, target)
+    days = clean.agg(F.min(LANDED_ON), F.max(LANDED_ON)).first()
+    earlier = stored.filter((F.col(BATCH) != batch_id) & F.col(LANDED_ON).between(*map(F.lit, days)))
+    write_batch(clean.join(earlier.select(LANDED_ON, "event_id"), [LANDED_ON, "event_id"], "left_anti"), target)
+    return _stored(batch.sparkSession, target).filter(F.col(BATCH) == batch_id).drop(BATCH, LANDED_ON)
+
+
+def _dated(events: DataFrame) -> DataFrame:
+    return events.withColumn(LANDED_ON, F.to_date("ingested_at"))
+
+
+def no_events(spark: SparkSession) -> DataFrame:
+    """Clean events, none of them: the columns of a table that nothing has reached yet."""
+    return clean_clickstream(spark.createDataFrame([], CLICKSTREAM))
 
 
 def write_batch(rows: DataFrame, target: str) -> None:
@@ -74,16 +79,14 @@ def write_batch(rows: DataFrame, target: str) -> None:
          .partitionBy(BATCH).parquet(target))
 
 
-def _stored(spark: SparkSession, target: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(target)
-    except AnalysisException:
-        return None
+def _stored(spark: SparkSession, target: str) -> DataFrame:
+    store_columns(_dated(no_events(spark)), target, [BATCH])
+    return spark.read.parquet(target)
 
 
 def read_events(spark: SparkSession, target: str) -> DataFrame:
     """The silver clickstream that the stream has stored so far."""
-    return spark.read.parquet(target).drop(BATCH, LANDED_ON)
+    return _stored(spark, target).drop(BATCH, LANDED_ON)
 
 
 def run_batches(stream: DataFrame, each, checkpoint: str, available_now: bool = True) -> StreamingQuery:

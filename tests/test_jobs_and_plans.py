@@ -3,6 +3,8 @@ pushed down and pruned."""
 
 import uuid
 
+from pyspark.sql import functions as F
+
 from cartwheel.operators.features import customer_360
 from cartwheel.operators.timeseries import weekly_sales
 from cartwheel.operators.transactions import transactions
@@ -37,8 +39,24 @@ def test_silver_and_gold_builds_rerun_to_the_same_tables(spark, scratch):
     assert spark_rows(write_gold_features(spark, lake)) == gold
     stored = lake.read_table(spark, "gold", "customer_360")
     assert spark_rows(stored) == spark_rows(features.customer_360(spark, base).select(*stored.columns))
-    parts = {c.name for c in spark.catalog.listColumns("silver.orders") if c.isPartition}
-    assert parts == {"order_status"}
+    assert all("/order_status=" in f for f in lake.read_table(spark, "silver", "orders").inputFiles())
+    for name in ("silver_orders", "silver_order_items", "silver_clickstream"):
+        want = getattr(silver, name)(spark, base)
+        found = spark.read.table(f"silver.{name.removeprefix('silver_')}")
+        assert sorted(found.dtypes) == sorted(want.dtypes)
+        assert spark_rows(found.select(*want.columns)) == spark_rows(want)
+
+
+def test_a_rewrite_leaves_earlier_readers_alone(spark, scratch):
+    lake = _lake(scratch)
+    lake.write_table(spark.range(5).withColumn("k", F.lit("a")), "gold_check", "rewritten", "k")
+    before = lake.read_table(spark, "gold_check", "rewritten")
+    lake.write_table(before.filter("id > 2"), "gold_check", "rewritten", "k")  # reads what it replaces
+    assert before.count() == 5 and spark.read.table("gold_check.rewritten").count() == 2
+    lake.write_table(before.filter("false"), "gold_check", "rewritten", "k")
+    assert before.count() == 5
+    assert spark_rows(lake.read_table(spark, "gold_check", "rewritten")) == []
+    assert lake.read_table(spark, "gold_check", "rewritten").columns == ["id", "k"]
 
 
 def test_refresh_resumes_after_a_stop(spark, scratch):

@@ -67,6 +67,14 @@ def test_request_bodies(spark):
         ("[1, 2]", "malformed", None),
         ('{"user_id": "a"} trailing', "malformed", None),
         (None, "null_body", None),
+        # Other members may be repeated, nested deeply or large.
+        ('{"a": 1, "a": 2, "user_id": "x"}', "ok", "x"),
+        ('{"a": ' + "[" * 1200 + "]" * 1200 + ', "user_id": "deep"}', "ok", "deep"),
+        ('{"a": "' + "x" * 17_000_000 + '", "user_id": "large"}', "ok", "large"),
+        ('{"a": ' + "7" * 2000 + ', "user_id": "long"}', "ok", "long"),
+        ('{"user_id": "a"}, "b": {"c": 1}', "malformed", None),
+        ('{"a": tru, "user_id": "x"}', "malformed", None),
+        ('{"USER_ID": "a"}', "missing_user_id", None),
     ]
     df = spark.createDataFrame(cases, "body string, status string, key string")
     got = df.select("status", "key", parse_request("body").alias("p")).collect()

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from cartwheel.models import churn as ch
 from cartwheel.models import recommender as rs
 from cartwheel.operators.transactions import distinct_keys
-from cartwheel.plans import churn, demand, features, recommend
+from cartwheel.plans import churn, common, demand, features, recommend, sales
 from cartwheel.schemas import STORE_ORDERS
 from cartwheel.sources import Lakehouse, read_csv, sql_preview, write_csv
+from cartwheel.sources.versions import published_folder
 from tests.compare import spark_rows
 from tests.conftest import source
 
@@ -47,14 +48,23 @@ def test_distinct_keys_keeps_null_as_a_value(spark):
 def test_saved_pipelines_reload_with_same_predictions(spark):
     base = source("sf0.01")
     split, model = churn.churn_model(spark, base)
-    again = PipelineModel.load(churn.model_path(spark, base))
+    folder = published_folder(spark, churn.model_path(spark, base), common.input_version(spark, base))
+    again = PipelineModel.load(folder)
     a = spark_rows(ch.score_churn(model, split).select("customer_id", "churn_probability"))
     b = spark_rows(ch.score_churn(again, split).select("customer_id", "churn_probability"))
     assert a == b
     weeks, reg = demand.demand_model(spark, base)
-    loaded = PipelineModel.load(f"{churn.model_path(spark, base).rsplit('/', 1)[0]}/demand")
+    demand_path = f"{common.lakehouse(spark, base).root}/models/demand"
+    demand_folder = published_folder(spark, demand_path)
+    loaded = PipelineModel.load(demand_folder)
     assert spark_rows(reg.transform(weeks).select("prediction")) == \
         spark_rows(loaded.transform(weeks).select("prediction"))
+    # A refit is a new version; the files of the earlier ones stay.
+    churn.fit_and_save(features.customer_360(spark, base), churn.model_path(spark, base))
+    demand.fit_and_save(sales.weekly_sales(spark, base), demand_path)
+    assert published_folder(spark, churn.model_path(spark, base)) != folder
+    assert published_folder(spark, demand_path) != demand_folder
+    assert PipelineModel.load(folder).stages and PipelineModel.load(demand_folder).stages
 
 
 def test_score_pairs_drops_untrained_pairs(spark):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cartwheel.operators.cleaning import clean_clickstream, clean_orders
 from cartwheel.operators.interactions import interaction_matrix
 from cartwheel.operators.transactions import purchase_events
-from cartwheel.plans import common
+from cartwheel.plans import common, features, streams
 from cartwheel.streaming import aggregates, ingest
 from cartwheel.streaming.incremental import ClickstreamMerge, landing_batches
 from tests.compare import assert_same_rows, spark_rows
@@ -210,3 +210,56 @@ def test_stream_reads_tables_stored_as_folders(spark, scratch):
     raw.repartition(3).write.parquet(f"{run}/in/store_orders.parquet")
     ingest.ingest_orders(spark, f"{run}/in", f"{run}/out", f"{run}/ck", file_glob="store_orders.parquet").awaitTermination()
     assert spark.read.parquet(f"{run}/out").count() == raw.count()
+
+
+def test_empty_clickstream_gives_empty_tables(spark, scratch):
+    base = f"{scratch}/empty-{uuid.uuid4().hex[:8]}"
+    for name in ("clickstream", "store_orders", "order_items", "customers"):
+        common.raw(spark, source("odd"), name).limit(0 if name == "clickstream" else 50).write.parquet(f"{base}/{name}.parquet")
+    for job in (streams.clickstream_stream_ingest, streams.streaming_interaction_strength, streams.streaming_hourly_event_counts,
+                streams.incremental_clickstream_merge):
+        assert job(spark, base).count() == 0, job
+    silver = common.silver_clickstream(spark, base)
+    assert streams.clickstream_stream_ingest(spark, base).dtypes == silver.dtypes
+    assert streams.incremental_clickstream_merge(spark, base).dtypes == [*silver.dtypes, ("batch_date", "date")]
+    assert streams.interaction_matrix_incremental(spark, base).count() == features.interaction_matrix(spark, base).count()
+
+
+def test_streamed_silver_table_by_name(spark):
+    found = streams.clickstream_stream_ingest(spark, source("odd"))
+    assert spark_rows(spark.read.table("silver.clickstream_stream")) == spark_rows(found) != []
+
+
+def test_matrix_takes_in_new_files_only(spark, scratch):
+    base = f"{scratch}/landing-{uuid.uuid4().hex[:8]}"
+    tables = ("clickstream", "store_orders", "order_items", "customers")
+
+    def land(part, *names):
+        for i, name in enumerate(tables):
+            raw = common.raw(spark, source("odd"), name)
+            rows = raw.filter(F.pmod(F.xxhash64(raw.columns[0]), F.lit(4)) == (part + i) % 4)  # parts of an order land apart
+            if name in names:
+                rows.write.mode("append").parquet(f"{base}/{name}.parquet")
+
+    def check():
+        events = common.silver_clickstream(spark, base).dropDuplicates(["event_id"])
+        want = interaction_matrix(events, *(common.raw(spark, base, t) for t in tables[1:]))
+        assert_same_rows(spark_rows(streams.interaction_matrix_incremental(spark, base)), spark_rows(want))
+
+    merge = ClickstreamMerge(f"{common.lakehouse(spark, base).root}/incremental/matrix_merge")
+    for part in range(2):
+        land(part, *tables)
+    check()
+    land(2, "order_items", "clickstream")
+    check()
+    land(2, "store_orders", "customers")
+    check()
+    assert merge.purchases._runs(spark)[0] == 1 and len(merge.purchases._runs(spark)[1]) == 3
+    raw, files = ({t: f(spark, base, t) for t in tables} for f in (common.raw, common.list_files))
+    # Nothing new: no row of the raw tables is needed.
+    broken = {t: raw[t].filter(F.raise_error(F.lit("read again")).isNull()) for t in tables}
+    assert merge.apply_files(broken["clickstream"], files["clickstream"], True) == 0
+    assert merge.purchases.refresh(broken, files) is False
+    common.raw(spark, source("odd"), "store_orders").write.mode("overwrite").parquet(f"{base}/store_orders.parquet")
+    check()
+    assert merge.purchases._runs(spark)[0] == 2
