@@ -10,8 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cartwheel.llm import (decontamination, exact_dedup, language_id, mixing, simhash, source_divergence, token_blocks, toxicity,
-                           warc)
+from cartwheel.llm import (decontamination, exact_dedup, language_id, mixing, secret_scan, simhash, source_divergence,
+                           token_blocks, toxicity, warc)
 from cartwheel.llm.storage import stored
 
 #: Words per shingle and most differing bits of linked fingerprints.
@@ -61,6 +61,18 @@ def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
                            .select("doc_id", "leak.item_id", "leak.share"))
 
 
+def secrets(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Credentials and other long tokens in the documents, each with its chance to be a secret.
+
+    Learns from a third of the documents, where credentials' names tell which values are secrets.
+    """
+    docs = table(spark, source_dir, "documents")
+    dictionary = stored(secret_scan.corpus_dictionary(docs), "dictionary")
+    candidates = stored(secret_scan.find_candidates(docs), "secret-candidates")
+    model = secret_scan.fit_secrets(secret_scan.label_by_name(candidates.filter(fold("id", 3) == 0)), dictionary)
+    return secret_scan.judge(model, candidates, dictionary).withColumnRenamed("id", "doc_id")
+
+
 def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of two thirds of them."""
     docs = table(spark, source_dir, "documents").select("doc_id", "text")
@@ -103,10 +115,8 @@ def warc_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def exact_duplicate_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact duplicates of every document, and the digest by which its text is known."""
-    docs = table(spark, source_dir, "documents")
-    digests = docs.select(F.col("doc_id"), exact_dedup.text_digest(F.col("text")).alias("text_sha256"))
-    found = exact_dedup.exact_duplicates(docs).withColumnRenamed("id", "doc_id")
-    return found.join(digests, "doc_id").select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+    found = exact_dedup.exact_duplicates(table(spark, source_dir, "documents"), every_digest=True)
+    return found.select(F.col("id").alias("doc_id"), "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
 
 
 def token_shards(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNDECIDED = "und"
-#: Bounds of the training sample: documents and bytes per language, and languages.
-SAMPLE_DOCS, DICTIONARY_BYTES, MAX_LANGUAGES = 400, 1 << 16, 500
+#: Bounds of the training sample: documents and bytes per language, and bytes of all languages.
+SAMPLE_DOCS, DICTIONARY_BYTES, MODEL_BYTES = 400, 1 << 16, 1 << 25
 CHUNK_BYTES = 1 << 13
 #: Below level 5, zstandard takes matches that cost more than the letters they replace.
 LEVEL = 5
@@ -45,7 +45,7 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Make the dictionaries from up to ``SAMPLE_DOCS`` documents of each language.
 
-    Rows with a null text or language are ignored.  The sample takes documents in the
+    Repeated texts count once.  Rows with a null text or language are ignored.  The sample takes documents in the
     order of a hash of their text, so it doesn't depend on the partitioning.
     """
     rows = (labelled.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
@@ -55,21 +55,21 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     place = Window.partitionBy("lang").orderBy("h")
     cut = (rows.select("lang", "h").distinct()
                .withColumn("n", F.row_number().over(part)).filter(F.col("n") <= SAMPLE_DOCS)
-               .withColumn("n", F.row_number().over(place)).filter(F.col("n") <= SAMPLE_DOCS).groupBy("lang").agg(F.max("h").alias("last"))
-               .limit(MAX_LANGUAGES + 1).collect())
-    if len(cut) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages")
+               .withColumn("n", F.row_number().over(place)).filter(F.col("n") <= SAMPLE_DOCS).groupBy("lang")
+               .agg(F.max("h").alias("last"), F.count("*").alias("texts")).collect())  # one row per language
     if not cut:
         return LanguageModel({})
+    size = min(DICTIONARY_BYTES, MODEL_BYTES // len(cut))
     last = F.create_map(*(F.lit(x) for r in cut for x in (r["lang"], r["last"])))
-    share = 4 * DICTIONARY_BYTES // SAMPLE_DOCS
+    # The fewer texts a language has, the more is taken of each.
+    share = F.create_map(*(F.lit(x) for r in cut for x in (r["lang"], 4 * size // r["texts"])))[F.col("lang")]
     # Copies of a text have the same hash; one of them is enough.
     sample = (rows.filter(F.col("h") <= last[F.col("lang")])
-                  .groupBy("lang", "h").agg(F.first(F.substring("text", 1, share)).alias("text")).collect())
+                  .groupBy("lang", "h").agg(F.first(F.substring("text", F.lit(1), share)).alias("text")).collect())
     found: dict[str, bytes] = {}
     for r in sorted(sample, key=lambda r: (r["lang"], r["h"])):
         found[r["lang"]] = found.get(r["lang"], b"") + b" " + _letters(r["text"])
-    return LanguageModel({k: v[:DICTIONARY_BYTES] for k, v in found.items() if v.strip()})
+    return LanguageModel({k: v[:size] for k, v in found.items() if v.strip()})
 
 
 def identify_language(model: LanguageModel, text: Column) -> Column:
@@ -117,5 +117,9 @@ def identify_language(model: LanguageModel, text: Column) -> Column:
 
 def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text",
                   result_col: str = "language") -> DataFrame:
-    """``docs`` with a struct column of lang, score and accepted; no shuffle."""
+    """``docs`` with a struct column of lang, score and accepted; no shuffle.
+
+    Every row is judged on its own, repeated ones alike.  An existing column of the name
+    ``result_col`` is replaced.
+    """
     return docs.withColumn(result_col, identify_language(model, F.col(text_col)))

@@ -63,9 +63,9 @@ def _sizes(docs: DataFrame, seed: int, id_col: str, text_col: str, source_col: s
 
 
 def _copies(size: Column, place: Column) -> Column:
-    """How often a document is taken, next to the columns of its source's ``serve_queues``."""
-    again = F.when(place <= F.col("end_place"), 1).otherwise(0)
-    return F.when(size > 0, F.coalesce(F.col("end_pass") + again, F.lit(0))).otherwise(0).cast("int")
+    """How often a document is taken, next to ``e``, its source's row of ``serve_queues``."""
+    again = F.when(place <= F.col("e.end_place"), 1).otherwise(0)
+    return F.when(size > 0, F.coalesce(F.col("e.end_pass") + again, F.lit(0))).otherwise(0).cast("int")
 
 
 def serve_queues(sized: DataFrame, weights: DataFrame, budget_share: float, repeats: int) -> DataFrame:
@@ -148,7 +148,6 @@ def take_mix(docs: DataFrame, weights: DataFrame, budget_share: float = 1.5, rep
     source's queue."""
     ends = serve_queues(_sizes(docs, seed, id_col, text_col, source_col), weights, budget_share, repeats)
     copies = _copies(count_words(F.col(f"d.{text_col}")), _place(seed, f"d.{id_col}", f"d.{text_col}"))
-    ends = ends.select(F.col("source").alias("_source"), "end_pass", "end_place")
-    same = F.col(f"d.{source_col}").eqNullSafe(F.col("_source"))
-    return (docs.alias("d").join(ends, same).select("d.*", F.explode(F.array_repeat(F.lit(1), copies)).alias("_copy"))
-                .drop("_copy"))
+    same = F.col(f"d.{source_col}").eqNullSafe(F.col("e.source"))
+    return (docs.alias("d").join(ends.alias("e"), same)
+                .select(F.struct("d.*").alias("row"), F.explode(F.array_repeat(F.lit(1), copies))).select("row.*"))

@@ -64,8 +64,8 @@ class WordCachedEncoder:
     """Encodes texts with a byte-level BPE file of the ``tokenizers`` library.
 
     Texts are cut where the tokenizer always starts a new token, and each distinct piece is
-    encoded once.  The result equals encoding the whole text; strings of special tokens count
-    as ordinary text.
+    encoded once.  The result equals encoding the whole text.  Texts that spell out one of the
+    tokenizer's added tokens are encoded whole.
     """
 
     def __init__(self, tokenizer_file: str):
@@ -73,7 +73,8 @@ class WordCachedEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self._tokenizer.encode_special_tokens = True
+        added = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values() if t.content]
+        self._added = re.compile("|".join(added) or r"(?!)", re.I)
         self._alphabet = _byte_alphabet()
         self._ids: dict[str, bytes] = {}
 
@@ -91,13 +92,16 @@ class WordCachedEncoder:
             self._ids[p] = array("I", e.ids).tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        cut = [_PIECES.findall(t) for t in texts]
+        cut = [None if self._added.search(t) else _PIECES.findall(t) for t in texts]
         if len(self._ids) > REMEMBERED_WORDS:
             self._ids.clear()
-        self._learn(set(chain.from_iterable(cut)).difference(self._ids))
+        self._learn(set(chain.from_iterable(filter(None, cut))).difference(self._ids))
         get = self._ids.__getitem__
-        for pieces in cut:
-            yield np.frombuffer(b"".join(map(get, pieces)), np.uint32)
+        for text, pieces in zip(texts, cut):
+            if pieces is None:
+                yield np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
+            else:
+                yield np.frombuffer(b"".join(map(get, pieces)), np.uint32)
 
 
 @lru_cache(1)

@@ -43,8 +43,8 @@ def filter_captures(captures: DataFrame, entries: DataFrame, id_col: str = "page
     """One row per capture: id, host, action and domain of the entry that decides (null where
     none is valid), valid_from and kept, false if that entry blocks.
 
-    Captures without host or time are kept undecided.  Extra columns are ignored.  Ids must be
-    unique.  A host with a large share of all captures is a hot join key, which adaptive
+    Captures without host or time are kept undecided.  Extra columns are ignored.  Rows that
+    repeat an id are judged one by one.  A host with a large share of all captures is a hot join key, which adaptive
     execution splits; its entries of other periods never meet it.
     """
     rows = captures.select(F.col(id_col).alias("id"), host_of(F.col(url_col)).alias("host"), F.col(time_col).alias("at"))
@@ -52,7 +52,7 @@ def filter_captures(captures: DataFrame, entries: DataFrame, id_col: str = "page
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     asked = (rows.filter("host IS NOT NULL AND at IS NOT NULL")
-                 .select("id", "at", F.posexplode(domains).alias("depth", "domain"))
+                 .select("id", "host", "at", F.posexplode(domains).alias("depth", "domain"))
                  .withColumn("period", F.floor(F.unix_timestamp("at") / PERIOD)))
     intervals = validity(entries)
     last = rows.agg(F.max("at").alias("last"))  # one row
@@ -61,7 +61,8 @@ def filter_captures(captures: DataFrame, entries: DataFrame, id_col: str = "page
     active = intervals.crossJoin(F.broadcast(last)).filter("last IS NOT NULL").select(
         "domain", "action", "valid_from", "valid_to", F.explode(periods).alias("period"))
     valid = (F.col("at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("at") < F.col("valid_to")))
-    decided = (asked.join(active, ["domain", "period"]).filter(valid).groupBy("id")
+    decided = (asked.join(active, ["domain", "period"]).filter(valid).groupBy("id", "host", "at")
                     .agg(F.min_by(F.struct("action", "domain", "valid_from"), "depth").alias("entry")))
-    return (rows.join(decided, "id", "left")
-                .select("id", "host", "entry.*", (~F.col("entry.action").eqNullSafe("block")).alias("kept")))
+    same = F.col("r.id").eqNullSafe(F.col("d.id")) & (F.col("r.host") == F.col("d.host")) & (F.col("r.at") == F.col("d.at"))
+    return (rows.alias("r").join(decided.alias("d"), same, "left")
+                .select("r.id", "r.host", "entry.*", (~F.col("entry.action").eqNullSafe("block")).alias("kept")))

@@ -108,16 +108,18 @@ def write_archives(captures: DataFrame, key_col: str, url_col: str, payload_col:
 
     ``payload_col`` holds text or bytes; null is an empty payload.  Of captures with equal
     payloads that with the largest key is the response and the others are revisits that name
-    it.  Keys must be unique and not null; they become record ids ``urn:capture:<key>``.
+    it.  Keys become record ids ``urn:capture:<key>``; rows without one are left out.  Rows that
+    repeat a key are one capture, with the payload whose digest is largest.
     """
     body = F.coalesce(F.col(payload_col).cast("binary"), F.lit(b""))
     source = captures.select(F.col(key_col).alias("key"), F.col(url_col).alias("url"), body.alias("body"))
-    digests = stored(source.select("key", F.sha1("body").alias("sha1")), "payload-digests")
+    digests = stored(source.filter("key IS NOT NULL").groupBy("key").agg(F.max(F.sha1("body")).alias("sha1")), "payload-digests")
     first = digests.groupBy("sha1").agg(F.max("key").alias("response"))
     # Narrow rows only: a payload that many captures share is a hot key, which joins can split.
     decided = digests.join(first, "sha1").select("key", "sha1", "response")
     # Payloads of revisits aren't needed and stay behind.
-    rows = (source.join(decided.withColumnRenamed("key", "k"), F.col("key") == F.col("k"))
+    decided = decided.withColumnRenamed("key", "k").withColumnRenamed("sha1", "s")
+    rows = (source.withColumn("sha1", F.sha1("body")).join(decided, (F.col("key") == F.col("k")) & (F.col("sha1") == F.col("s")))
                   .select(F.col("key").cast("string"), "url", "sha1",
                           F.when(F.col("key") == F.col("response"), F.col("body")).alias("body"),
                           F.when(F.col("key") != F.col("response"), F.col("response").cast("string")).alias("refers_to")))

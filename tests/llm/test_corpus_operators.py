@@ -115,10 +115,13 @@ def test_token_shards_round_trip(docs):
 
 
 def test_cached_encoding_equals_plain_encoding():
-    texts = ["", " ", "a  b", " \n\n x", "a\u00a0b \x1c c", "x <|endoftext|> y", "\t\tif x:\n    return  1  ", "Ġ ĠĠ a",
+    from tokenizers import Tokenizer
+
+    texts = ["", " ", "a  b", " \n\n x", "a\u00a0b \x1c c", "x <|endoftext|> y", "<|endoftext|>", "\t\tif x:\n    return  1  ", "Ġ ĠĠ a",
              "日本 語\u3000\u3000テ", "don't  we'll 'tis", "Größe, élan; ñ.\nNew", "a.b,c !? ...\n\n\nend", "x²y ½"]
+    texts += [f"a {t.content} b{t.content}" for t in Tokenizer.from_file(jobs.tokenizer_file()).get_added_tokens_decoder().values()]
     encoder = token_blocks.WordCachedEncoder(jobs.tokenizer_file())
-    plain = [e.ids for e in encoder._tokenizer.encode_batch(texts, add_special_tokens=False)]
+    plain = [Tokenizer.from_file(jobs.tokenizer_file()).encode(t, add_special_tokens=False).ids for t in texts]
     assert [list(map(int, ids)) for ids in encoder.encode(texts)] == plain
 
 
