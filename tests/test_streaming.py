@@ -238,6 +238,8 @@ def test_matrix_takes_in_new_files_only(spark, scratch):
         for i, name in enumerate(tables):
             raw = common.raw(spark, source("odd"), name)
             rows = raw.filter(F.pmod(F.xxhash64(raw.columns[0]), F.lit(4)) == (part + i) % 4)  # parts of an order land apart
+            if name == "clickstream":  # few landing days
+                rows = rows.filter("date_trunc('MONTH', ingested_at) = '2018-06-01'")
             if name in names:
                 rows.write.mode("append").parquet(f"{base}/{name}.parquet")
 
