@@ -2,15 +2,18 @@
 
 Keys are numbered by :func:`cartwheel.operators.ranking.index_ids` (a distributed
 dictionary, not a driver-side label list), the split is a seeded hash of the pair, and
-all top-k work uses MLlib's blocked recommendation, never a plain cross product.
+top-k lists come from blocked scoring, MLlib's or our own, never from a plain cross product.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,6 +30,8 @@ ITEM = "product_id"
 STRENGTH = "interaction_strength"
 #: Settings of the factorisation.
 TRAINING_PARAMS = {"maxIter": 10, "regParam": 0.1, "rank": 10}
+#: Products whose factors are sent to the tasks at once, and scores a task holds at once.
+ITEM_BLOCK, SCORES = 1 << 15, 1 << 22
 UNKNOWN_USER_MESSAGE = "unknown user_id"
 
 
@@ -130,37 +135,60 @@ def recommend_for(rec: Recommender, persons: DataFrame, k: int = 5) -> DataFrame
         USER, "rank", ITEM, "prediction")
 
 
+def _top_unseen(items: list, k: int):
+    """Tasks that score persons, with their factors and seen products, for all of ``items``."""
+    ids = np.array([r["id"] for r in items], np.int32)
+    factors = np.array([r["features"] for r in items], np.float32)
+    step = max(1, SCORES // len(ids))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, step):
+                some = batch.slice(start, step)
+                users = np.array(some["features"].to_pylist(), np.float32)
+                scores = users @ factors.T
+                seen = some["seen"].to_pylist()
+                rows = np.repeat(np.arange(len(seen)), [len(s or ()) for s in seen])
+                scores[rows, np.searchsorted(ids, [i for s in seen for i in s or ()])] = -np.inf
+                if k < len(ids):
+                    best = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+                else:
+                    best = np.broadcast_to(np.arange(len(ids)), scores.shape)
+                values = np.take_along_axis(scores, best, axis=1)
+                order = np.lexsort((best, -values), axis=1)
+                best, values = np.take_along_axis(best, order, axis=1), np.take_along_axis(values, order, axis=1)
+                row, place = np.nonzero(values > -np.inf)
+                yield pa.RecordBatch.from_arrays(
+                    [some["user_idx"].take(pa.array(row)), pa.array(ids[best[row, place]]), pa.array(values[row, place]),
+                     pa.array(place.astype(np.int32) + 1)], ["user_idx", "item_idx", "prediction", "rank"])
+
+    return score
+
+
 def recommend_unseen(rec: Recommender, k: int = 10) -> DataFrame:
     """Top ``k`` products per trained person among products it has no training pair with.
 
-    Exact without a global cap: persons are grouped in tiers by how many products they
-    have seen (up to ``16 * 4^t``), and each tier fetches ``k`` plus that many
-    candidates, enough to survive removing every seen product.  Most persons fall in
-    the first tier, so few blocked top-k passes run, and the total fetched stays within
-    four times the training pairs plus ``k + 16`` per person.
+    Products are taken in blocks of at most ``ITEM_BLOCK``, one for most catalogues, whose
+    factors go to the tasks.  A task scores its persons for a whole block, strikes out what
+    each has seen of it and keeps ``k``, so a long history costs no more than a short one.
     """
     train = rec.training_pairs().select("user_idx", "item_idx")
-    seen = train.groupBy("user_idx").agg(F.count(F.lit(1)).alias("seen"))
-    tier = F.greatest(F.ceil(F.log(4.0, F.col("seen") / 16.0)), F.lit(0)).cast("int")
-    seen = seen.withColumn("tier", tier)
-    tiers = sorted(r["tier"] for r in seen.select("tier").distinct().collect())
-    n_items = rec.model.itemFactors.count()
-    parts = []
-    for t in tiers:
-        fetch = int(min(k + 16 * 4 ** t, n_items))
-        users_t = seen.filter(F.col("tier") == t).select("user_idx")
-        parts.append(rec.model.recommendForUserSubset(users_t, fetch))
+    users = rec.model.userFactors.select(F.col("id").alias("user_idx"), "features")
+    blocks, parts = -(-rec.model.itemFactors.count() // ITEM_BLOCK), []
+    for block in range(blocks):
+        of_block = lambda item: F.floor(F.col(item) / ITEM_BLOCK) % blocks == block
+        items = rec.model.itemFactors.filter(of_block("id")).orderBy("id").collect()
+        if items:
+            seen = train.filter(of_block("item_idx")).groupBy("user_idx").agg(F.collect_set("item_idx").alias("seen"))
+            parts.append(users.join(seen, "user_idx", "left").mapInArrow(
+                _top_unseen(items, k), "user_idx int, item_idx int, prediction float, rank int"))
     if not parts:
         return rec.users.sparkSession.createDataFrame(
             [], f"{USER} string, rank int, {ITEM} string, prediction float")
-    cands = reduce(DataFrame.unionByName, parts).select(
-        "user_idx", F.posexplode("recommendations").alias("pos", "r")).select(
-        "user_idx", F.col("r.item_idx").alias("item_idx"),
-        F.col("r.rating").cast("float").alias("prediction"), "pos")
-    unseen = cands.join(train, ["user_idx", "item_idx"], "left_anti")
-    order = Window.partitionBy("user_idx").orderBy(F.col("prediction").desc(), F.col("pos"))
-    top = (unseen.withColumn("rank", F.row_number().over(order).cast("int"))
-                 .filter(F.col("rank") <= k).drop("pos"))
+    top = reduce(DataFrame.unionByName, parts)
+    if len(parts) > 1:
+        order = Window.partitionBy("user_idx").orderBy(F.col("prediction").desc(), "item_idx")
+        top = top.withColumn("rank", F.row_number().over(order).cast("int")).filter(F.col("rank") <= k)
     return decode_ids(top, rec.users, rec.items, USER, ITEM).select(USER, "rank", ITEM, "prediction")
 
 

@@ -11,6 +11,7 @@ from cartwheel.operators.reports import stage_counts
 from cartwheel.operators.sampling import split_random
 from cartwheel.plans import common, fitted
 from cartwheel.plans.features import interaction_matrix, valid_interactions
+from cartwheel.session import run_setting
 from cartwheel.sources.tables import Lakehouse
 from cartwheel.sources.versions import published_folder
 
@@ -19,8 +20,14 @@ def model_path(spark: SparkSession, source_dir: str) -> str:
     return f"{common.lakehouse(spark, source_dir).root}/models/recommender"
 
 
+def fit(spark: SparkSession, valid: DataFrame) -> rs.Recommender:
+    """Fit with as many factor blocks, and so tasks at once, as ``cartwheel.recommender.blocks``
+    says.  The number is a setting and not the cluster's size, which must not change the model."""
+    return rs.fit_recommender(valid, blocks=run_setting(spark, "recommender.blocks", 8))
+
+
 def fit_and_save(spark: SparkSession, source_dir: str, valid: DataFrame) -> rs.Recommender:
-    rec = rs.fit_recommender(valid)
+    rec = fit(spark, valid)
     rs.save_recommender(rec, model_path(spark, source_dir), common.input_version(spark, source_dir))
     return rec
 

@@ -54,7 +54,7 @@ def _run_step(spark: SparkSession, source_dir: str, lake: Lakehouse, step: str)
         write_gold_features(spark, lake)
     elif step == "product_recommendations":
         matrix = lake.read_table(spark, common.GOLD, "interaction_matrix")
-        rec = recommend.rs.fit_recommender(valid_interactions(matrix))
+        rec = recommend.fit(spark, valid_interactions(matrix))
         recommend.rs.save_recommender(rec, f"{models}/recommender", common.input_version(spark, source_dir))
         recommend.publish_recommendations(spark, lake, rec)
     elif step == "churn_predictions":

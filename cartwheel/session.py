@@ -49,6 +49,11 @@ def _setting(spark: SparkSession, key: str) -> str | None:
     return spark.sparkContext.getConf().get(key, None)
 
 
+def run_setting(spark: SparkSession, key: str, default: int) -> int:
+    """A whole number that a run may set as ``cartwheel.<key>``, for jobs that have no such argument."""
+    return int(_setting(spark, f"cartwheel.{key}") or default)
+
+
 def warehouse_dir(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 

@@ -5,6 +5,8 @@ import json
 import math
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.models import churn as ch
@@ -67,6 +69,37 @@ def test_exclude_seen_never_returns_training_pairs(spark):
     assert all(r[1] == r[2] for r in ranks)
 
 
+@pytest.mark.parametrize("block", [7, 1 << 15])
+def test_unseen_products_match_a_full_ranking(spark, monkeypatch, block):
+    monkeypatch.setattr(rs, "ITEM_BLOCK", block)
+    rng = random.Random(3)
+    rows = [(f"u{u}", f"p{i}", rng.randint(1, 9)) for u in range(30) for i in range(25) if u == 0 or rng.random() < 0.3]
+    rec = rs.fit_recommender(spark.createDataFrame(rows, f"{rs.USER} string, {rs.ITEM} string, {rs.STRENGTH} bigint"), blocks=2)
+    items = {r["id"]: np.array(r["features"]) for r in rec.model.itemFactors.collect()}
+    users = {r["id"]: np.array(r["features"]) for r in rec.model.userFactors.collect()}
+    seen = {(r["user_idx"], r["item_idx"]) for r in rec.training_pairs().collect()}
+    names = [{r["idx"]: r[0] for r in m.collect()} for m in (rec.users, rec.items)]
+    got = {}
+    for r in sorted(rs.recommend_unseen(rec, 5).collect(), key=lambda r: r["rank"]):
+        got.setdefault(r[rs.USER], []).append((r["rank"], r[rs.ITEM], r["prediction"]))
+    for u, factors in users.items():
+        scores = sorted((-float(f @ factors), i) for i, f in items.items() if (u, i) not in seen)[:5]
+        mine = got.get(names[0][u], [])
+        assert [r[0] for r in mine] == [*range(1, len(scores) + 1)]
+        assert np.allclose([r[2] for r in mine], [-s for s, _ in scores], atol=1e-5)
+
+
+def test_factor_blocks_are_a_run_setting(spark):
+    rows = [(f"u{i}", f"p{j}", i + j + 1) for i in range(12) for j in range(6)]
+    valid = spark.createDataFrame(rows, f"{rs.USER} string, {rs.ITEM} string, {rs.STRENGTH} bigint")
+    spark.conf.set("cartwheel.recommender.blocks", "3")
+    try:
+        assert recommend.fit(spark, valid).model.userFactors.rdd.getNumPartitions() == 3
+    finally:
+        spark.conf.unset("cartwheel.recommender.blocks")
+    assert recommend.fit(spark, valid).model.userFactors.rdd.getNumPartitions() == 8
+
+
 def test_evaluation_scores_exactly_the_trained_test_pairs(spark):
     base = source("sf0.01")
     rec = recommend.recommender(spark, base)

@@ -2,8 +2,11 @@
 
 import uuid
 
+import pytest
+
 from cartwheel.functions.parsing import parse_wallclock
 from cartwheel.functions.requests import parse_request
+from cartwheel.operators import reports
 from cartwheel.operators.reports import exact_quantile
 from cartwheel.plans import common, recommend, silver
 from cartwheel.sources.raw import read_csv
@@ -59,7 +62,9 @@ def test_time_with_line_break_is_rejected(spark):
     assert df.filter(parse_wallclock("t").isNull()).count() == 1
 
 
-def test_exact_quantile_with_one_common_value(spark):
+@pytest.mark.parametrize("few", [1, 30, 50_000])
+def test_exact_quantile_with_one_common_value(spark, monkeypatch, few):
+    monkeypatch.setattr(reports, "FEW_VALUES", few)
     values = [5.0] * 800 + [float(i) for i in range(200)]
     df = spark.createDataFrame([(v,) for v in values] + [(None,)], "v double")
     ordered = sorted(values)
