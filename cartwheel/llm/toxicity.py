@@ -10,6 +10,7 @@ scored with word stems learned from labelled documents.
 from __future__ import annotations
 
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
@@ -37,14 +38,12 @@ STANDS_FOR = {
 }
 #: Natural-log cost of reading a character as a letter it isn't, and of skipping one.
 SWAPPED, SKIPPED = 1.0, 5.0
-_EDGES = "".join(map(chr, (*range(33, 48), *range(58, 65), *range(91, 97), *range(123, 127)))) + "«»“”„‘’…–—¿¡"
+_EDGES = string.punctuation + "«»“”„‘’…–—¿¡"
 
 #: Punctuation that never stands for a letter.
 _PLAIN_EDGES = "".join(c for c in _EDGES if c not in STANDS_FOR)
 
-#: Longer tokens (links, keys, data) are no disguised words and stay as they are.  Repeated
-#: characters count three times at most.
-LONGEST = 40
+#: Repeated characters count three times at most.
 _REPEATED = re.compile(r"(.)\1{3,}", re.S)
 
 # Symbols of the trigram model: 0 between words, 1-26 for a-z, 27 for other letters.
@@ -52,6 +51,8 @@ _SYMBOLS = 28
 _SYMBOL_OF = np.array([b - 96 if 97 <= b <= 122 else 27 if b >= 128 else 0 for b in range(256)], np.int32)
 _LETTER_RUN = re.compile(r"([^\W\d_])\1\1")
 _HAS_LETTER = re.compile(r"[^\W\d_]")
+#: Signs for which only letters make sense in a token without letters; numbers stay numbers.
+_LIKE_LETTERS = re.compile(r"@|\$(?!\d)")
 
 
 def count_trigrams(docs: DataFrame, text_col: str = "text") -> np.ndarray:
@@ -102,9 +103,11 @@ class Speller:
                 if spaced and len(run[0]) == 2:
                     ways.append((f"{char} {char}", [code, 0, code], 0.0))
             else:
-                # An exclamation mark at the end is as good as punctuation.
+                # An exclamation mark at the end is as good as punctuation.  Inside a word,
+                # whatever may be a letter is one.
                 free = char not in STANDS_FOR or char == "!" and run.end() == len(token)
-                ways = [("", [], 0.0 if free else SKIPPED * times)]
+                outer = not run.start() or run.end() == len(token)
+                ways = [("", [], 0.0 if free else SKIPPED * times)] if free or outer else []
                 for letter in STANDS_FOR.get(char, ""):
                     ways += [(letter * n, [ord(letter) - 96] * n, SWAPPED) for n in range(1, times + 1)]
             if spaced and run.start():
@@ -151,7 +154,7 @@ def restored_words(text: str | None, restore) -> list[str]:
     out: list[str] = []
     single: list[str] = []
     for token in text.split():
-        if len(token) > LONGEST:
+        if len(token) > 3:
             token = _REPEATED.sub(r"\1\1\1", token)
         word = token.strip(_EDGES)
         # Symbols that may be letters stay.
@@ -164,7 +167,7 @@ def restored_words(text: str | None, restore) -> list[str]:
         plain = word.isalpha() and not (runs and _LETTER_RUN.search(word))
         if plain and core == word:
             out.append(word)
-        elif len(core) <= LONGEST and _HAS_LETTER.search(core):
+        elif _HAS_LETTER.search(core) or len(core) > 1 and _LIKE_LETTERS.search(core):
             read = restore(core)
             # Symbols that turn out to be punctuation leave the word as it was written.
             out.append(word if plain and core.startswith(word) and len(read) <= len(word) else read)
@@ -222,7 +225,7 @@ def fit_toxicity(docs: DataFrame, labelled: DataFrame, text_col: str = "text", t
 
     A word's evidence is the number of distinct words it follows in toxic and in other
     documents, so a text that was copied a thousand times counts once.  Without toxic
-    examples, every score is near 0.
+    examples, every score is near 0.  Rows with a null text or label teach nothing.
     """
     speller = Speller.from_counts(count_trigrams(docs, text_col))
     rows = (labelled.select(F.col(text_col).alias("text"), F.col(toxic_col).cast("int").alias("toxic"))

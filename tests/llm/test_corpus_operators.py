@@ -243,6 +243,15 @@ def test_symbols_at_the_end_and_between_spaces_are_letters():
     assert "blatherskite" in toxicity.restored_words("b l @ t h e r s k ! t e !", restore)
 
 
+def test_letter_like_signs_inside_words_are_letters():
+    restore = speller("the and of an idiot gronkass is an ass and so are idiots " * 50).restore
+    read = lambda text: toxicity.restored_words(text, restore)
+    assert read("1d10t @$$ (1d10t$)") == ["idiot", "ass", "idiots"]
+    assert read("in 2018 for $100") == ["in", "2018", "for", "100"]
+    joined = read("the" * 20 + "1d10t")  # no token is too long
+    assert len(joined) == 1 and joined[0].endswith("idiot")
+
+
 def test_archives_give_pages_back(spark):
     rng = random.Random(7)
     pages = [(i, f"http://h{i}.example/ a", sentence(rng, n)) for i, n in enumerate([1, 10, 20_000, 5, 9_000])]
