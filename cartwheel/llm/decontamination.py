@@ -4,13 +4,15 @@
 2. Items are cut into passages.  A randomised singular value decomposition of their TF-IDF
    vectors, summed over the cluster, gives a latent space in which they are short vectors.
 3. Every document is cut into overlapping passages of the same size.  Those close to a
-   passage of an item in that space are candidates.  Items that the space holds too little of are found by their rare words:
-   a document can't hold enough of an item without some of them.
+   passage of an item in that space are candidates.  Items that the space holds too little of
+   are found by their rare words: a document can't hold enough of an item without some of them.
 4. A candidate counts if most of the item's words follow each other in the document
    (longest common subsequence), or fewer do but the item's answer is there too.  Short
    items have to be there whole.
 
-Benchmarks of any size are handled in blocks, so what is sent to the tasks is bounded.
+The benchmark, which is small next to the documents, goes to every task, in blocks of items
+with a latent space each.  Documents are read twice, whatever its size: once for the document
+frequencies and once for the search.
 """
 
 from __future__ import annotations
@@ -40,8 +42,9 @@ MIN_COSINE = 0.45
 KEPT = 0.25
 #: Document words searched at once by rare words.
 STRETCH = 50_000
-#: Share of an item's words found in order: leaked for certain, and with its answer.
-LEAKED, LEAKED_WITH_ANSWER = 0.8, 0.6
+#: Share of an item's words found in order: leaked for certain, and with its answer.  Ordinary
+#: text has under half of an item's words in order, and a paraphrase may change every fourth.
+LEAKED, LEAKED_WITH_ANSWER = 0.7, 0.6
 #: Closing words that stand for the answer where items have none of their own.
 ANSWER_WORDS = 4
 
@@ -97,7 +100,7 @@ def _document_frequencies(docs: DataFrame, text_col: str, vocabulary: dict[bytes
         yield pa.RecordBatch.from_arrays([pa.array(np.append(at, -1)), pa.array(np.append(found[at], n))], ["word", "n"])
 
     counted = docs.select(text_col).mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    # At most one row per word of the block.
+    # At most one row per word of the benchmark.
     by_word = {r["word"]: r["n"] for r in counted.collect()}
     return np.array([by_word.get(i, 0) for i in range(size)], np.float64), by_word.get(-1, 0)
 
@@ -179,18 +182,18 @@ def index_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text
     answer = F.col(answer_col) if answer_col else F.lit(None).cast("string")
     items = stored(benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text"),
                                     answer.alias("answer")).filter("text IS NOT NULL"), "benchmark-items")
-    blocks = -(-items.count() // BLOCK_ITEMS)
+    rows = sorted(((r["id"], words(r["text"]), words(r["answer"]), r["text"]) for r in items.collect()), key=lambda r: (str(r[0]), r[3]))
+    rows = [r for r in rows if r[1]]
+    everything = {w: i for i, w in enumerate(sorted({w for r in rows for w in r[1]}))}
+    if not rows:
+        return []
+    frequencies, n_docs = _document_frequencies(docs, text_col, everything)  # one pass for all blocks
     made = []
-    for block in range(blocks):
-        part = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block)
-        rows = sorted(((r["id"], words(r["text"]), words(r["answer"]), r["text"]) for r in part.collect()),
-                      key=lambda r: (str(r[0]), r[3]))
-        rows = [r for r in rows if r[1]]
-        if not rows:
-            continue
-        texts = [r[1] for r in rows]
+    for start in range(0, len(rows), BLOCK_ITEMS):
+        block = rows[start:start + BLOCK_ITEMS]
+        texts = [r[1] for r in block]
         vocabulary = {w: i for i, w in enumerate(sorted({w for t in texts for w in t}))}
-        frequency, n_docs = _document_frequencies(docs, text_col, vocabulary)
+        frequency = frequencies[[everything[w] for w in vocabulary]]
         idf = np.log((n_docs + 1) / (frequency + 1)) + 0.1
         short = [i for i, t in enumerate(texts) if len(t) < MIN_WORDS]
         cut = [(i, p) for i, t in enumerate(texts) if len(t) >= MIN_WORDS for p in _passages(t)]
@@ -202,7 +205,7 @@ def index_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text
         kept = np.square(vectors).sum(axis=1)
         vectors /= np.maximum(kept, KEPT)[:, None]
         made.append(BenchmarkIndex(
-            [r[0] for r in rows], texts, [r[2] or (r[1][-ANSWER_WORDS:] if len(r[1]) >= MIN_WORDS else []) for r in rows], vocabulary,
+            [r[0] for r in block], texts, [r[2] or (r[1][-ANSWER_WORDS:] if len(r[1]) >= MIN_WORDS else []) for r in block], vocabulary,
             np.append(idf, np.median(idf)), np.vstack([basis, np.zeros(basis.shape[1])]).astype(np.float32),
             vectors.astype(np.float32), owners,
             *_rare_words(texts, np.union1d(owners[kept < KEPT], short).astype(int), vocabulary, idf)))
@@ -330,6 +333,9 @@ def with_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", it
                item_text_col: str = "text", answer_col: str | None = None, result_col: str = "leaks") -> DataFrame:
     """``docs`` with an array column of the benchmark items each document gives away.
 
+    Every row is searched on its own, repeated ones alike.  An existing column of the name
+    ``result_col`` is replaced.
+
     Benchmark rows without words match nothing.  Give the answers of short questions: without
     one, every text with all words of the question counts.  An empty benchmark gives empty
     arrays.

@@ -167,6 +167,19 @@ def test_leaks_of_a_large_benchmark_are_found(spark):
     assert verbatim_leaks(spark, items, texts) == {i: {i} for i in range(100)}
 
 
+@pytest.mark.parametrize("n_items", [40, 2000])
+def test_items_with_every_fourth_word_replaced_are_found(spark, n_items):
+    rng = random.Random(14)
+    words = [f"w{i}" for i in range(5000)]
+    text = lambda n: rng.choices(words, weights=range(len(words), 0, -1), k=n)
+    items = [text(rng.randint(15, 50)) for _ in range(n_items)]
+    changed = [[f"new{i}" if i % 4 == 3 else w for i, w in enumerate(item)] for item in items[:40]]
+    texts = [" ".join([*text(45), *c, *text(40)]) for c in changed] + [" ".join(text(150)) for _ in range(200)]
+    found = verbatim_leaks(spark, map(" ".join, items), texts)
+    assert sum(i in found[i] for i in range(40)) >= 36
+    assert not any(found[i] for i in range(40, 240))  # clean texts
+
+
 def test_leaks_of_long_items_are_found(spark):
     rng = random.Random(12)
     words = [f"w{i}" for i in range(3000)]
