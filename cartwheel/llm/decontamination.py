@@ -19,7 +19,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain
+from functools import cached_property
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -86,6 +87,12 @@ class BenchmarkIndex:
     rare_items: np.ndarray
     rare_need: np.ndarray  # by item: how many of its rare words a leak has at least
 
+    @cached_property
+    def squares(self) -> np.ndarray:
+        """Squared weight of each word, and again with 0 for words outside the benchmark."""
+        weights = np.square(self.idf)
+        return np.stack([weights, np.append(weights[:-1], 0.0)])
+
 
 def _document_frequencies(docs: DataFrame, text_col: str, vocabulary: dict[bytes, int]) -> tuple[np.ndarray, int]:
     size = len(vocabulary)
@@ -214,18 +221,16 @@ def index_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text
 
 def _candidates(index: BenchmarkIndex, numbers: np.ndarray) -> Iterator[tuple[int, int]]:
     """(item, first word of the passage) for every passage of a document that is near an item."""
-    squares = np.square(index.idf)[numbers]
-    known = np.where(numbers < len(index.vocabulary), squares, 0.0)
-    starts = np.arange(0, max(1, len(numbers) - PASSAGE + STEP), STEP)
-    ends = np.minimum(starts + PASSAGE, len(numbers))
-
-    def per_passage(x):
-        total = np.concatenate([[0.0], np.cumsum(x)])
-        return total[ends] - total[starts]
-
-    length = per_passage(squares)
+    count = max(1, -(-(len(numbers) - PASSAGE + STEP) // STEP))
+    starts = STEP * np.arange(count)
+    # Squared lengths of the passages, and of the benchmark words in them, added up step by step.
+    weights = np.zeros((2, STEP * (count - 1) + PASSAGE))
+    weights[0, :len(numbers)] = index.squares[0].take(numbers)
+    weights[1, :len(numbers)] = index.squares[1].take(numbers)
+    steps = weights.reshape(2, -1, STEP).sum(axis=2)
+    length, known = sum(steps[:, i:i + count] for i in range(PASSAGE // STEP))
     # A passage can't be closer than its share of benchmark words allows.
-    some = np.flatnonzero(per_passage(known) >= MIN_COSINE ** 2 * length)
+    some = np.flatnonzero(known >= MIN_COSINE ** 2 * length)
     if not len(some):
         return
     for i in range(0, len(some), 4096):
@@ -266,7 +271,7 @@ def leaked_items(index: BenchmarkIndex, text: str | None) -> list[tuple]:
     if not found:
         return []
     outside = len(index.vocabulary)
-    numbers = np.fromiter((index.vocabulary.get(w, outside) for w in found), np.int64, len(found))
+    numbers = np.fromiter(map(index.vocabulary.get, found, repeat(outside)), np.int64, len(found))
     places: dict[int, set[int]] = {}
     for item, start in chain(_candidates(index, numbers), _rare_candidates(index, numbers)):
         places.setdefault(item, set()).add(start)
@@ -324,7 +329,8 @@ def leaks(indexes: list[BenchmarkIndex], text: Column, item_type: str = "long")
                                                    ("share", pa.float64())]))
                 yield pa.array(rows, kind)
 
-        return find(text)
+        # Otherwise a filter on the result would search all texts it keeps a second time.
+        return find.asNondeterministic()(text)
 
     return F.concat(*map(search, indexes))
 
