@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cartwheel.operators import reports
+from cartwheel.operators import reports, scorecards
 from cartwheel.operators.cleaning import clean_orders
 from cartwheel.operators.sampling import sample_exact
 from cartwheel.operators.sessions import late_events, session_summary as summarize_sessions
@@ -74,3 +74,14 @@ def sample_orders_exact(spark: SparkSession, source_dir: str, n: int = 1000,
     orders = clean_orders(common.raw(spark, source_dir, "store_orders"))
     return sample_exact(orders, ["order_id"], n, seed).select(
         "order_id", "customer_id", "order_purchase_timestamp")
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What share of each month's new buyers comes back in later months, and what they spend."""
+    return scorecards.cohort_retention(common.silver_orders(spark, source_dir), common.silver_items(spark, source_dir),
+                                       common.customers(spark, source_dir))
+
+
+def seller_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales, cancellations and lateness of every seller."""
+    return scorecards.seller_scorecard(common.silver_orders(spark, source_dir), common.silver_items(spark, source_dir))

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the reports, over the raw tables by name."""
 
 from cartwheel.plans.features_sql import CUSTOMER_360_BY_PERSON_SQL, CUSTOMER_360_SQL
-from cartwheel.plans.silver_sql import SILVER_CLICKSTREAM_SQL, wallclock_sql
+from cartwheel.plans.silver_sql import SILVER_CLICKSTREAM_SQL, SILVER_ORDER_ITEMS_SQL, SILVER_ORDERS_SQL, wallclock_sql
 
 LIFETIME_VALUE_SQL = f"""
 SELECT count(*)::BIGINT AS persons, avg(total_monetary) AS lifetime_value,
@@ -88,3 +88,33 @@ FROM store_orders
 ORDER BY ('0x' || substr(md5('42:' || order_id), 1, 8))::BIGINT, order_id
 LIMIT 1000
 """
+
+COHORT_RETENTION_SQL = f"""
+WITH o AS ({SILVER_ORDERS_SQL}), i AS ({SILVER_ORDER_ITEMS_SQL}),
+people AS (SELECT DISTINCT customer_id, customer_unique_id AS person FROM customers),
+bought AS (SELECT order_id, person, date_trunc('month', order_purchase_timestamp)::DATE AS month
+           FROM o JOIN people USING (customer_id) WHERE order_purchase_timestamp IS NOT NULL),
+cohorts AS (SELECT person, min(month) AS cohort_month FROM bought GROUP BY person),
+months AS (SELECT DISTINCT cohort_month, unnest(generate_series(cohort_month,
+               (SELECT max(order_purchase_timestamp) FROM o), INTERVAL 1 MONTH))::DATE AS month FROM cohorts),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY cohort_month),
+active AS (SELECT cohort_month, month, count(DISTINCT person) AS n FROM bought JOIN cohorts USING (person) GROUP BY ALL),
+sales AS (SELECT cohort_month, month, sum(price) AS revenue
+          FROM bought JOIN cohorts USING (person) JOIN i USING (order_id) GROUP BY ALL)
+SELECT cohort_month, date_diff('month', cohort_month, month) AS months_since, cohort_size, coalesce(n, 0) AS active_persons,
+       coalesce(n, 0) / cohort_size AS retention, coalesce(revenue, 0)::DOUBLE AS revenue
+FROM months JOIN sizes USING (cohort_month) LEFT JOIN active USING (cohort_month, month) LEFT JOIN sales USING (cohort_month, month)
+"""
+
+SELLER_SCORECARD_SQL = f"""
+WITH o AS ({SILVER_ORDERS_SQL}), i AS ({SILVER_ORDER_ITEMS_SQL}),
+held AS (SELECT DISTINCT seller_id, order_id FROM i),
+late AS (SELECT DISTINCT seller_id, order_id FROM i JOIN o USING (order_id) WHERE order_delivered_carrier_date > shipping_limit_date),
+sales AS (SELECT seller_id, sum(price)::DOUBLE AS revenue FROM i SEMI JOIN o USING (order_id) GROUP BY seller_id)
+SELECT seller_id, count(*) AS orders, any_value(revenue) AS revenue, count(*) FILTER (order_status = 'canceled') AS canceled,
+       count(late.order_id) AS late_handovers, count(order_delivered_customer_date) AS delivered,
+       count(*) FILTER (order_delivered_customer_date::DATE > order_estimated_delivery_date::DATE) AS late_deliveries,
+       avg(date_diff('second', order_purchase_timestamp, order_delivered_customer_date)) / 86400 AS delivery_days
+FROM held JOIN o USING (order_id) LEFT JOIN late USING (seller_id, order_id) LEFT JOIN sales USING (seller_id)
+GROUP BY seller_id
+"""
