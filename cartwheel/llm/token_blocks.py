@@ -73,8 +73,7 @@ class WordCachedEncoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        added = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values() if t.content]
-        self._added = re.compile("|".join(added) or r"(?!)", re.I)
+        self._added = [t.content for t in self._tokenizer.get_added_tokens_decoder().values() if t.content]
         self._alphabet = _byte_alphabet()
         self._ids: dict[str, bytes] = {}
 
@@ -92,7 +91,7 @@ class WordCachedEncoder:
             self._ids[p] = array("I", e.ids).tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
-        cut = [None if self._added.search(t) else _PIECES.findall(t) for t in texts]
+        cut = [None if any(a in t for a in self._added) else _PIECES.findall(t) for t in texts]
         if len(self._ids) > REMEMBERED_WORDS:
             self._ids.clear()
         self._learn(set(chain.from_iterable(filter(None, cut))).difference(self._ids))
