@@ -65,25 +65,37 @@ def index_and_split(valid: DataFrame, seed: int = 42, train_fraction: float = 0.
     return users, items, indexed
 
 
-def fit_recommender(valid: DataFrame, alpha: float = 1.0, seed: int = 42, train_fraction: float = 0.8,
-                    blocks: int = 8, **params) -> Recommender:
-    """Fit non-negative implicit ALS on the training side, strength as confidence.
-
-    ``params`` replace ``TRAINING_PARAMS``.  ``blocks`` is the number of user and item factor blocks, and so of tasks that fit at
-    once: raise it with the data.  It also seeds the factors, so a fixed value gives the
-    same model on any cluster.
-    """
+def prepare_pairs(valid: DataFrame, seed: int = 42, train_fraction: float = 0.8) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Both id dictionaries and the indexed, split pairs, kept for fits with several settings."""
     # Read three times (two dictionaries, then the indexed pairs): keep one copy.
     valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
     users, items, indexed = index_and_split(valid, seed, train_fraction)
     indexed = indexed.persist(StorageLevel.MEMORY_AND_DISK)
-    train = indexed.filter(F.col("side") == "train")
+    indexed.count()
+    valid.unpersist()
+    return users, items, indexed
+
+
+def fit_prepared(prepared: tuple[DataFrame, DataFrame, DataFrame], alpha: float = 1.0, seed: int = 42,
+                 blocks: int = 8, **params) -> Recommender:
+    """Fit non-negative implicit ALS on the training side of ``prepare_pairs``, strength as
+    confidence.
+
+    ``params`` replace ``TRAINING_PARAMS``.  ``blocks`` is the number of user and item factor
+    blocks, and so of tasks that fit at once: raise it with the data.  It also seeds the
+    factors, so a fixed value gives the same model on any cluster.
+    """
+    users, items, indexed = prepared
     als = ALS(userCol="user_idx", itemCol="item_idx", ratingCol=STRENGTH, alpha=alpha, implicitPrefs=True,
               nonnegative=True, coldStartStrategy="drop", seed=seed,
               numUserBlocks=blocks, numItemBlocks=blocks, **(TRAINING_PARAMS | params))
-    model = als.fit(train)
-    valid.unpersist()
-    return Recommender(model, users, items, indexed)
+    return Recommender(als.fit(indexed.filter(F.col("side") == "train")), users, items, indexed)
+
+
+def fit_recommender(valid: DataFrame, alpha: float = 1.0, seed: int = 42, train_fraction: float = 0.8,
+                    blocks: int = 8, **params) -> Recommender:
+    """Number and split the valid interactions, then fit on the training side."""
+    return fit_prepared(prepare_pairs(valid, seed, train_fraction), alpha, seed, blocks, **params)
 
 
 def write_recommender(rec: Recommender, folder: str) -> None:
@@ -213,36 +225,53 @@ def evaluate_recommender(rec: Recommender) -> DataFrame:
                         "scored_pairs", "rmse")
 
 
-def evaluate_ranking(rec: Recommender, k: int = 10) -> DataFrame:
-    """How often lists of ``k`` unseen products hold what people turned to on the test side:
-    the recommender's lists, and plain bestsellers for comparison.
-
-    Bestseller lists are never built.  A product is on a person's list if fewer than ``k``
-    better-selling products are new to that person: its place among all products, less the
-    better-selling ones the person has seen.
-    """
+def _targets(rec: Recommender) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Training pairs, sales per trained product, and what trained persons turned to on the
+    test side among trained products."""
     train = rec.training_pairs().select(USER, ITEM, STRENGTH)
     sales = train.groupBy(ITEM).agg(F.sum(STRENGTH).alias("sold"))
     targets = (rec.interactions.filter((F.col("side") == "test") & (F.col(STRENGTH) > 0)).select(USER, ITEM)
                   .join(train, USER, "left_semi").join(sales, ITEM, "left_semi"))
+    return train, sales, targets
+
+
+def _ranking_summary(method: str, targets: DataFrame, found: DataFrame, k: int) -> DataFrame:
+    """Persons with targets, and how well the targets ``found`` on their lists of ``k`` cover them."""
     wanted = targets.groupBy(USER).agg(F.count("*").alias("targets"))
+    hits = F.coalesce("hits", F.lit(0))
+    return (wanted.join(found.groupBy(USER).agg(F.count("*").alias("hits")), USER, "left")
+                  .agg(F.count("*").alias("persons"), F.avg((hits > 0).cast("double")).alias("hit_rate"),
+                       F.avg(hits / k).alias("precision"), F.avg(hits / F.col("targets")).alias("recall"))
+                  .select(F.lit(method).alias("method"), "*"))
+
 
+def evaluate_recommended(rec: Recommender, k: int = 10) -> DataFrame:
+    """How often the recommender's lists of ``k`` unseen products hold what people turned to on
+    the test side."""
+    targets = _targets(rec)[2]
+    return _ranking_summary("recommender", targets, recommend_unseen(rec, k).join(targets, [USER, ITEM], "left_semi"), k)
+
+
+def evaluate_bestsellers(rec: Recommender, k: int = 10) -> DataFrame:
+    """The same for plain bestsellers that are new to each person.
+
+    Bestseller lists are never built.  A product is on a person's list if fewer than ``k``
+    better-selling products are new to that person: its place among all products, less the
+    better-selling ones the person has seen.
+    """
+    train, sales, targets = _targets(rec)
     places = global_index(sales, [F.col("sold").desc(), F.col(ITEM)], "place").select(ITEM, "place")
-    known = train.join(wanted, USER, "left_semi").select(USER, ITEM, F.lit(1).alias("seen"))
+    known = train.join(targets, USER, "left_semi").select(USER, ITEM, F.lit(1).alias("seen"))
     better = Window.partitionBy(USER).orderBy("place")
     placed = (known.unionByName(targets.withColumn("seen", F.lit(0))).join(places, ITEM)
                    .withColumn("seen_before", F.sum("seen").over(better)))
-    bestsellers = placed.filter((F.col("seen") == 0) & (F.col("place") - F.col("seen_before") < k))
-    recommended = recommend_unseen(rec, k).join(targets, [USER, ITEM], "left_semi")
+    found = placed.filter((F.col("seen") == 0) & (F.col("place") - F.col("seen_before") < k))
+    return _ranking_summary("bestsellers", targets, found, k)
 
-    def summary(method: str, found: DataFrame) -> DataFrame:
-        hits = F.coalesce("hits", F.lit(0))
-        return (wanted.join(found.groupBy(USER).agg(F.count("*").alias("hits")), USER, "left")
-                      .agg(F.count("*").alias("persons"), F.avg((hits > 0).cast("double")).alias("hit_rate"),
-                           F.avg(hits / k).alias("precision"), F.avg(hits / F.col("targets")).alias("recall"))
-                      .select(F.lit(method).alias("method"), "*"))
 
-    return summary("recommender", recommended).unionByName(summary("bestsellers", bestsellers))
+def evaluate_ranking(rec: Recommender, k: int = 10) -> DataFrame:
+    """The recommender's lists of ``k`` products next to plain bestsellers."""
+    return evaluate_recommended(rec, k).unionByName(evaluate_bestsellers(rec, k))
 
 
 def serve_requests(rec: Recommender, requests: DataFrame, k: int = 5) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import product
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from cartwheel.session import run_setting
 from cartwheel.sources.tables import Lakehouse
 from cartwheel.sources.versions import published_folder
 
+#: Splits the training side once more, into pairs to fit and pairs to choose settings by.
+TUNING_SEED = 43
+
 
 def model_path(spark: SparkSession, source_dir: str) -> str:
     return f"{common.lakehouse(spark, source_dir).root}/models/recommender"
@@ -79,6 +84,38 @@ def recommender_ranking_evaluation(spark: SparkSession, source_dir: str) -> Data
     return rs.evaluate_ranking(recommender(spark, source_dir))
 
 
+def choose_setting(rates: dict[tuple[int, float], float | None]) -> tuple[int, float]:
+    """The (rank, alpha) with the highest hit rate; the smallest among equals, or if none is known."""
+    return min(rates, key=lambda setting: (-(rates[setting] or 0.0), setting))
+
+
+def tune_recommender(spark: SparkSession, source_dir: str, ranks: tuple[int, ...] = (10, 20),
+                     alphas: tuple[float, ...] = (1.0, 40.0), k: int = 10) -> DataFrame:
+    """Choose rank and confidence weight by how often top-``k`` lists foresee held-out products.
+
+    The settings compete on a second split of the training side.  Only the winner is fitted on
+    the whole training side, saved with its id maps and measured on the test side.
+    """
+    blocks = run_setting(spark, "recommender.blocks", 8)
+    sides = split_interactions(spark, source_dir)
+    pairs = rs.prepare_pairs(sides.filter(F.col("side") == "train").drop("side"), seed=TUNING_SEED)
+    measured = {}
+    for rank, alpha in product(ranks, alphas):
+        rec = rs.fit_prepared(pairs, alpha, blocks=blocks, rank=rank)
+        measured[rank, alpha] = rs.evaluate_recommended(rec, k).select("persons", "hit_rate").first()
+    pairs[2].unpersist()
+    chosen = choose_setting({setting: found["hit_rate"] for setting, found in measured.items()})
+    best = rs.fit_recommender(sides.drop("side"), chosen[1], blocks=blocks, rank=chosen[0])
+    path = f"{common.lakehouse(spark, source_dir).root}/models/tuned_recommender"
+    rs.save_recommender(best, path, common.input_version(spark, source_dir))
+    test_rate = rs.evaluate_recommended(best, k).first()["hit_rate"]
+    best.interactions.unpersist()
+    rows = [(*setting, *found, setting == chosen, test_rate if setting == chosen else None)
+            for setting, found in measured.items()]
+    return spark.createDataFrame(rows, "rank int, alpha double, persons bigint, hit_rate double, "
+                                       "chosen boolean, test_hit_rate double")
+
+
 def parse_score_requests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each logged request with its parse status and the person key it names."""
     return rs.parsed_requests(common.raw(spark, source_dir, "score_requests"))
