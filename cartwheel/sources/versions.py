@@ -24,9 +24,15 @@ def publish(spark: SparkSession, path: str, save: Callable[[str], None], input_v
     saved_at = time.time_ns()
     folder = f"{path}/version-{saved_at}-{uuid.uuid4().hex[:8]}"
     save(folder)
+    announce(spark, path, folder, input_version, saved_at)
+    return folder
+
+
+def announce(spark: SparkSession, path: str, folder: str, input_version: str = "", saved_at: int | None = None) -> None:
+    """Make a folder the newest version below ``path``; it may have been that before."""
+    saved_at = time.time_ns() if saved_at is None else saved_at
     (spark.createDataFrame([(folder, input_version, saved_at)], _LOG)
           .coalesce(1).write.mode("append").parquet(f"{path}/published"))
-    return folder
 
 
 def published_folder(spark: SparkSession, path: str, input_version: str | None = None) -> str | None:
@@ -38,3 +44,12 @@ def published_folder(spark: SparkSession, path: str, input_version: str | None =
     if input_version is not None:
         log = log.filter(F.col("input_version") == input_version)
     return log.agg(F.max_by("folder", "saved_at")).first()[0]
+
+
+def published_inputs(spark: SparkSession, path: str) -> dict[str, str]:
+    """Folders of all published versions by what they were made from, oldest first."""
+    try:
+        log = spark.read.schema(_LOG).parquet(f"{path}/published").collect()
+    except AnalysisException:
+        return {}
+    return {r["input_version"]: r["folder"] for r in sorted(log, key=lambda r: r["saved_at"])}
