@@ -31,8 +31,9 @@ def publish(spark: SparkSession, path: str, save: Callable[[str], None], input_v
 def announce(spark: SparkSession, path: str, folder: str, input_version: str = "", saved_at: int | None = None) -> None:
     """Make a folder the newest version below ``path``; it may have been that before."""
     saved_at = time.time_ns() if saved_at is None else saved_at
-    (spark.createDataFrame([(folder, input_version, saved_at)], _LOG)
-          .coalesce(1).write.mode("append").parquet(f"{path}/published"))
+    row = {"folder": folder, "input_version": input_version, "saved_at": saved_at}
+    (spark.range(0, 1, 1, 1).select(*[F.lit(v).alias(c) for c, v in row.items()])
+          .write.mode("append").parquet(f"{path}/published"))
 
 
 def published_folder(spark: SparkSession, path: str, input_version: str | None = None) -> str | None:

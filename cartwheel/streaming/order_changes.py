@@ -110,7 +110,7 @@ class OrderTable:
                 .write.partitionBy(STATUS).parquet(f"{self._files}/{MERGE}={merge}"))
         written = self._read(spark, [merge]).select(_PART).distinct().collect()
         parts = [p for p in parts if p not in touched] + [r[_PART] for r in written]
-        listed = spark.createDataFrame([(p,) for p in parts], f"{_PART} string").coalesce(1)
+        listed = spark.range(0, 1, 1, 1).select(F.explode(F.lit(parts).cast("array<string>")).alias(_PART))
         publish(spark, self._versions, listed.write.parquet, name)
 
     def orders(self, spark: SparkSession) -> DataFrame:
