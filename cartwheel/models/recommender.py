@@ -2,7 +2,8 @@
 
 Keys are numbered by :func:`cartwheel.operators.ranking.index_ids` (a distributed
 dictionary, not a driver-side label list), the split is a seeded hash of the pair, and
-top-k lists come from blocked scoring, MLlib's or our own, never from a plain cross product.
+top-k lists come from the products with the largest factors; the others are scored only for
+persons on whose lists they could be.
 """
 
 from __future__ import annotations
@@ -14,15 +15,17 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import StorageLevel
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cartwheel.functions.requests import PARSE_MESSAGES, parse_request
 from cartwheel.models.metrics import rmse
-from cartwheel.operators.ranking import decode_ids, global_index, index_ids
+from cartwheel.operators.ranking import global_index, index_ids
 from cartwheel.operators.sampling import split_random
+from cartwheel.session import ensure_checkpoint_dir
 from cartwheel.sources.versions import publish, published_folder
 
 USER = "customer_unique_id"
@@ -30,8 +33,12 @@ ITEM = "product_id"
 STRENGTH = "interaction_strength"
 #: Settings of the factorisation.
 TRAINING_PARAMS = {"maxIter": 10, "regParam": 0.1, "rank": 10}
+#: Training pairs for which the factorisation gets a block, and so a task, more than the first few.
+BLOCK_PAIRS, FEWEST_BLOCKS = 100_000, 8
 #: Products whose factors are sent to the tasks at once, and scores a task holds at once.
 ITEM_BLOCK, SCORES = 1 << 15, 1 << 22
+#: Products that a person is first scored for, and how many times more each further try takes.
+FIRST_TRY, GROWTH = 1 << 9, 8
 UNKNOWN_USER_MESSAGE = "unknown user_id"
 
 
@@ -77,23 +84,25 @@ def prepare_pairs(valid: DataFrame, seed: int = 42, train_fraction: float = 0.8)
 
 
 def fit_prepared(prepared: tuple[DataFrame, DataFrame, DataFrame], alpha: float = 1.0, seed: int = 42,
-                 blocks: int = 8, **params) -> Recommender:
+                 blocks: int | None = None, **params) -> Recommender:
     """Fit non-negative implicit ALS on the training side of ``prepare_pairs``, strength as
     confidence.
 
     ``params`` replace ``TRAINING_PARAMS``.  ``blocks`` is the number of user and item factor
-    blocks, and so of tasks that fit at once: raise it with the data.  It also seeds the
-    factors, so a fixed value gives the same model on any cluster.
+    blocks, and so of tasks that fit at once; by default it grows with the training pairs.  It
+    also seeds the factors, and never follows the cluster, so any cluster fits the same model.
     """
     users, items, indexed = prepared
+    train = indexed.filter(F.col("side") == "train")
+    blocks = blocks or max(FEWEST_BLOCKS, train.count() // BLOCK_PAIRS)
     als = ALS(userCol="user_idx", itemCol="item_idx", ratingCol=STRENGTH, alpha=alpha, implicitPrefs=True,
               nonnegative=True, coldStartStrategy="drop", seed=seed,
               numUserBlocks=blocks, numItemBlocks=blocks, **(TRAINING_PARAMS | params))
-    return Recommender(als.fit(indexed.filter(F.col("side") == "train")), users, items, indexed)
+    return Recommender(als.fit(train), users, items, indexed)
 
 
 def fit_recommender(valid: DataFrame, alpha: float = 1.0, seed: int = 42, train_fraction: float = 0.8,
-                    blocks: int = 8, **params) -> Recommender:
+                    blocks: int | None = None, **params) -> Recommender:
     """Number and split the valid interactions, then fit on the training side."""
     return fit_prepared(prepare_pairs(valid, seed, train_fraction), alpha, seed, blocks, **params)
 
@@ -123,85 +132,136 @@ def load_recommender(spark: SparkSession, path: str, input_version: str | None =
     return read_recommender(spark, path)
 
 
-def _flatten(rec: Recommender, recs: DataFrame) -> DataFrame:
-    """(user_idx, [(item_idx, rating)]) lists -> (person, product, prediction, rank)."""
-    flat = recs.select("user_idx", F.posexplode("recommendations").alias("pos", "r")).select(
-        "user_idx", F.col("r.item_idx").alias("item_idx"),
-        F.col("r.rating").cast("float").alias("prediction"),
-        (F.col("pos") + 1).cast("int").alias("rank"))
-    return decode_ids(flat, rec.users, rec.items, USER, ITEM)
-
-
-def recommend_all(rec: Recommender, k: int = 10) -> DataFrame:
-    """Top ``k`` trained products for every trained person, seen ones included."""
-    return _flatten(rec, rec.model.recommendForAllUsers(k)).select(USER, ITEM, "prediction", "rank")
-
-
-def recommend_for(rec: Recommender, persons: DataFrame, k: int = 5) -> DataFrame:
-    """Top ``k`` products for the persons in ``persons`` (a ``customer_unique_id``
-    column); persons without training rows get none."""
-    subset = (persons.select(USER).distinct()
-              .join(rec.users.withColumnRenamed("idx", "user_idx"), USER)
-              .select("user_idx"))
-    return _flatten(rec, rec.model.recommendForUserSubset(subset, k)).select(
-        USER, "rank", ITEM, "prediction")
-
-
-def _top_unseen(items: list, k: int):
-    """Tasks that score persons, with their factors and seen products, for all of ``items``."""
-    ids = np.array([r["id"] for r in items], np.int32)
+def _tries(items: list, later: np.ndarray | None) -> list[tuple]:
+    """Ids, names and factors of more and more of the products, largest factors first, each time
+    with the largest factors among all others (None when there are no others)."""
+    ids, names = np.array([r["id"] for r in items], np.int32), np.array([r[ITEM] for r in items], object)
     factors = np.array([r["features"] for r in items], np.float32)
-    step = max(1, SCORES // len(ids))
+    order, tries, width = np.argsort(-factors.max(axis=1), kind="stable"), [], FIRST_TRY
+    while not tries or len(tries[-1][0]) < len(ids):
+        some, others = np.sort(order[:width]), factors[order[width:]]
+        if later is not None:
+            others = np.vstack([others, later])
+        tries.append((ids[some], pa.array(names[some], pa.string()), factors[some], others.max(axis=0) if len(others) else None))
+        width *= GROWTH
+    return tries
+
+
+def _top_products(items: list, k: int, later: np.ndarray | None = None):
+    """Tasks that find the best of ``items`` for persons, with their factors and seen products.
+
+    No factor is negative, so no product scores more than the largest factors of all products
+    together.  A person's list is complete once its last score is at least what that bound
+    leaves to the products not scored yet.  ``later`` has the largest factors among products
+    outside ``items``; a person to whom those may matter gets a single row of rank 0.
+    """
+    tries = _tries(items, later)
+
+    def rows(people: pa.Array, names: pa.Array, values, rank) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([people, names, pa.array(values, pa.float32()), pa.array(rank, pa.int32())],
+                                          [USER, ITEM, "prediction", "rank"])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, step):
-                some = batch.slice(start, step)
-                users = np.array(some["features"].to_pylist(), np.float32)
-                scores = users @ factors.T
-                seen = some["seen"].to_pylist()
-                rows = np.repeat(np.arange(len(seen)), [len(s or ()) for s in seen])
-                scores[rows, np.searchsorted(ids, [i for s in seen for i in s or ()])] = -np.inf
-                if k < len(ids):
-                    best = np.argpartition(-scores, k - 1, axis=1)[:, :k]
-                else:
-                    best = np.broadcast_to(np.arange(len(ids)), scores.shape)
-                values = np.take_along_axis(scores, best, axis=1)
-                order = np.lexsort((best, -values), axis=1)
-                best, values = np.take_along_axis(best, order, axis=1), np.take_along_axis(values, order, axis=1)
-                row, place = np.nonzero(values > -np.inf)
-                yield pa.RecordBatch.from_arrays(
-                    [some["user_idx"].take(pa.array(row)), pa.array(ids[best[row, place]]), pa.array(values[row, place]),
-                     pa.array(place.astype(np.int32) + 1)], ["user_idx", "item_idx", "prediction", "rank"])
+            people, n = batch[USER], batch.num_rows
+            persons = batch["features"].flatten().to_numpy(zero_copy_only=False).reshape(n, -1)
+            seen = batch["seen"].flatten().to_numpy(zero_copy_only=False)
+            seen_by = np.repeat(np.arange(n), pc.fill_null(pc.list_value_length(batch["seen"]), 0).to_numpy(zero_copy_only=False))
+            left = np.arange(n)
+            for ids, names, factors, others in tries:
+                step, unsettled = max(1, SCORES // len(ids)), []
+                for some in (left[i:i + step] for i in range(0, len(left), step)):
+                    scores = persons[some] @ factors.T
+                    row = np.full(n, -1)
+                    row[some] = np.arange(len(some))
+                    row, place = row[seen_by], np.minimum(np.searchsorted(ids, seen), len(ids) - 1)
+                    struck = (row >= 0) & (ids[place] == seen)
+                    scores[row[struck], place[struck]] = -np.inf
+                    if k < len(ids):
+                        best = np.argpartition(-scores, k - 1, axis=1)[:, :k]
+                    else:
+                        best = np.broadcast_to(np.arange(len(ids)), scores.shape)
+                    values = np.take_along_axis(scores, best, axis=1)
+                    order = np.lexsort((best, -values), axis=1)
+                    best, values = np.take_along_axis(best, order, axis=1), np.take_along_axis(values, order, axis=1)
+                    settled = np.ones(len(some), bool)
+                    if others is not None:  # a little more than the bound, for rounding
+                        settled = (values[:, -1] >= persons[some] @ others * np.float32(1.00001)) & (values.shape[1] >= k)
+                        unsettled.append(some[~settled])
+                    row, place = np.nonzero((values > -np.inf) & settled[:, None])
+                    yield rows(people.take(pa.array(some[row])), names.take(pa.array(best[row, place])), values[row, place], place + 1)
+                left = np.concatenate(unsettled) if unsettled else left[:0]
+            yield rows(people.take(pa.array(left)), pa.nulls(len(left), pa.string()), np.zeros(len(left)), np.zeros(len(left)))
 
     return score
 
 
-def recommend_unseen(rec: Recommender, k: int = 10) -> DataFrame:
-    """Top ``k`` products per trained person among products it has no training pair with.
+def _top(rec: Recommender, k: int, persons: DataFrame | None = None, unseen: bool = False) -> DataFrame:
+    """Top ``k`` trained products of trained persons (all, or those in ``persons``), if ``unseen``
+    only products without a training pair.
 
-    Products are taken in blocks of at most ``ITEM_BLOCK``, one for most catalogues, whose
-    factors go to the tasks.  A task scores its persons for a whole block, strikes out what
-    each has seen of it and keeps ``k``, so a long history costs no more than a short one.
+    The products with the largest factors, at most ``ITEM_BLOCK``, go to the tasks and settle
+    nearly every list.  Persons for whom others could matter are scored for all products, in
+    blocks of that size, so a task's memory is bounded whatever the catalogue.
     """
-    train = rec.training_pairs().select("user_idx", "item_idx")
-    users = rec.model.userFactors.select(F.col("id").alias("user_idx"), "features")
-    blocks, parts = -(-rec.model.itemFactors.count() // ITEM_BLOCK), []
+    spark, schema = rec.users.sparkSession, f"{USER} string, {ITEM} string, prediction float, rank int"
+    users = rec.model.userFactors.join(rec.users, F.col("id") == F.col("idx")).select(USER, "id", "features")
+    if persons is not None:
+        users = users.join(persons.select(USER).distinct(), USER, "left_semi")
+    products = rec.model.itemFactors.join(rec.items, F.col("id") == F.col("idx")).select("id", ITEM, "features")
+
+    def lists(users: DataFrame, items: list, inside: Column | DataFrame, later: np.ndarray | None = None) -> DataFrame:
+        """Lists from ``items`` alone; ``inside`` picks their training pairs."""
+        if unseen:
+            pairs = rec.training_pairs().select("user_idx", "item_idx")
+            pairs = pairs.filter(inside) if isinstance(inside, Column) else pairs.join(F.broadcast(inside), "item_idx", "left_semi")
+            seen = pairs.groupBy("user_idx").agg(F.collect_set("item_idx").alias("seen"))
+            users = users.join(seen, F.col("id") == F.col("user_idx"), "left")
+        else:
+            users = users.withColumn("seen", F.lit(None).cast("array<int>"))
+        return users.select(USER, "features", "seen").mapInArrow(_top_products(items, k, later), schema)
+
+    count = rec.model.itemFactors.count()
+    if not count:
+        return spark.createDataFrame([], schema)
+    if count <= ITEM_BLOCK:
+        return lists(users, products.orderBy("id").collect(), F.lit(True)).filter("rank > 0")
+    largest = products.orderBy(F.array_max("features").desc(), "id").limit(ITEM_BLOCK).collect()
+    head = spark.createDataFrame([(r["id"],) for r in largest], "item_idx int")
+    others = rec.model.itemFactors.join(F.broadcast(head), F.col("id") == F.col("item_idx"), "left_anti")
+    later = others.agg(*[F.max(F.col("features")[i]) for i in range(rec.model.rank)]).first()
+    first = lists(users, sorted(largest, key=lambda r: r["id"]), head, np.array(later, np.float32))
+    ensure_checkpoint_dir(spark)
+    undecided = first.filter("rank = 0").select(USER).checkpoint()
+    top = first.filter("rank > 0")
+    if undecided.isEmpty():
+        return top
+    blocks, parts = -(-count // ITEM_BLOCK), []
     for block in range(blocks):
         of_block = lambda item: F.floor(F.col(item) / ITEM_BLOCK) % blocks == block
-        items = rec.model.itemFactors.filter(of_block("id")).orderBy("id").collect()
+        items = products.filter(of_block("id")).orderBy("id").collect()
         if items:
-            seen = train.filter(of_block("item_idx")).groupBy("user_idx").agg(F.collect_set("item_idx").alias("seen"))
-            parts.append(users.join(seen, "user_idx", "left").mapInArrow(
-                _top_unseen(items, k), "user_idx int, item_idx int, prediction float, rank int"))
-    if not parts:
-        return rec.users.sparkSession.createDataFrame(
-            [], f"{USER} string, rank int, {ITEM} string, prediction float")
-    top = reduce(DataFrame.unionByName, parts)
-    if len(parts) > 1:
-        order = Window.partitionBy("user_idx").orderBy(F.col("prediction").desc(), "item_idx")
-        top = top.withColumn("rank", F.row_number().over(order).cast("int")).filter(F.col("rank") <= k)
-    return decode_ids(top, rec.users, rec.items, USER, ITEM).select(USER, "rank", ITEM, "prediction")
+            parts.append(lists(users.join(undecided, USER, "left_semi"), items, of_block("item_idx")).filter("rank > 0"))
+    order = Window.partitionBy(USER).orderBy(F.col("prediction").desc(), ITEM)
+    rest = reduce(DataFrame.unionByName, parts).withColumn("rank", F.row_number().over(order).cast("int"))
+    return top.unionByName(rest.filter(F.col("rank") <= k))
+
+
+def recommend_all(rec: Recommender, k: int = 10) -> DataFrame:
+    """Top ``k`` trained products for every trained person, seen ones included."""
+    return _top(rec, k)
+
+
+def recommend_for(rec: Recommender, persons: DataFrame, k: int = 5) -> DataFrame:
+    """Top ``k`` products for the persons in ``persons`` (a ``customer_unique_id``
+    column); persons without training rows get none."""
+    return _top(rec, k, persons).select(USER, "rank", ITEM, "prediction")
+
+
+def recommend_unseen(rec: Recommender, k: int = 10, persons: DataFrame | None = None) -> DataFrame:
+    """Top ``k`` products per trained person (of ``persons``, if given) among products it has
+    no training pair with."""
+    return _top(rec, k, persons, unseen=True).select(USER, "rank", ITEM, "prediction")
 
 
 def score_pairs(rec: Recommender, pairs: DataFrame) -> DataFrame:
@@ -247,9 +307,10 @@ def _ranking_summary(method: str, targets: DataFrame, found: DataFrame, k: int)
 
 def evaluate_recommended(rec: Recommender, k: int = 10) -> DataFrame:
     """How often the recommender's lists of ``k`` unseen products hold what people turned to on
-    the test side."""
+    the test side.  Only persons who turned to something there need lists."""
     targets = _targets(rec)[2]
-    return _ranking_summary("recommender", targets, recommend_unseen(rec, k).join(targets, [USER, ITEM], "left_semi"), k)
+    lists = recommend_unseen(rec, k, targets)
+    return _ranking_summary("recommender", targets, lists.join(targets, [USER, ITEM], "left_semi"), k)
 
 
 def evaluate_bestsellers(rec: Recommender, k: int = 10) -> DataFrame:

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cartwheel.models import boosting
 from cartwheel.models import churn as ch
 from cartwheel.models import demand as dm
 from cartwheel.models import recommender as rs
@@ -89,6 +90,47 @@ def test_unseen_products_match_a_full_ranking(spark, monkeypatch, block):
         assert np.allclose([r[2] for r in mine], [-s for s, _ in scores], atol=1e-5)
 
 
+def small_recommender(spark, seed=3):
+    # Made-up interactions; the first person knows every product.
+    rng = random.Random(seed)
+    rows = [(f"u{u}", f"p{i}", rng.randint(1, 9)) for u in range(30) for i in range(25) if u == 0 or rng.random() < 0.3]
+    return rs.fit_recommender(spark.createDataFrame(rows, f"{rs.USER} string, {rs.ITEM} string, {rs.STRENGTH} bigint"), blocks=2)
+
+
+@pytest.mark.parametrize("block", [7, 16, 1 << 15])
+def test_lists_settled_early_match_a_full_ranking(spark, monkeypatch, block):
+    monkeypatch.setattr(rs, "ITEM_BLOCK", block)
+    monkeypatch.setattr(rs, "FIRST_TRY", 6)
+    monkeypatch.setattr(rs, "GROWTH", 2)
+    rec = small_recommender(spark)
+    items = np.array([r["features"] for r in rec.model.itemFactors.collect()])
+    users = {r[rs.USER]: np.array(r["features"]) for r in
+             rec.model.userFactors.join(rec.users, F.col("id") == F.col("idx")).collect()}
+    some = spark.createDataFrame([("u1",), ("u1",), ("u4",), ("nobody",)], f"{rs.USER} string")
+    for found, persons in ((rs.recommend_all(rec, 5), set(users)), (rs.recommend_for(rec, some, 5), {"u1", "u4"})):
+        got = {}
+        for r in sorted(found.collect(), key=lambda r: r["rank"]):
+            got.setdefault(r[rs.USER], []).append(r)
+        assert set(got) == persons
+        for person, rows in got.items():
+            assert [r["rank"] for r in rows] == [1, 2, 3, 4, 5] and len({r[rs.ITEM] for r in rows}) == 5
+            assert np.allclose([r["prediction"] for r in rows], np.sort(items @ users[person])[::-1][:5], atol=1e-5)
+
+
+def test_unseen_products_for_some_persons_only(spark):
+    rec = small_recommender(spark)
+    some = spark.createDataFrame([("u1",), ("u4",)], f"{rs.USER} string")
+    every = {tuple(r) for r in rs.recommend_unseen(rec, 5).collect()}
+    assert {tuple(r) for r in rs.recommend_unseen(rec, 5, some).collect()} == {r for r in every if r[0] in ("u1", "u4")}
+
+
+def test_factor_blocks_grow_with_the_pairs(spark, monkeypatch):
+    monkeypatch.setattr(rs, "BLOCK_PAIRS", 10)
+    rows = [(f"u{i}", f"p{j}", i + j + 1) for i in range(30) for j in range(6)]
+    rec = rs.fit_recommender(spark.createDataFrame(rows, f"{rs.USER} string, {rs.ITEM} string, {rs.STRENGTH} bigint"))
+    assert rec.model.userFactors.rdd.getNumPartitions() == rec.training_pairs().count() // 10 > rs.FEWEST_BLOCKS
+
+
 def test_factor_blocks_are_a_run_setting(spark):
     rows = [(f"u{i}", f"p{j}", i + j + 1) for i in range(12) for j in range(6)]
     valid = spark.createDataFrame(rows, f"{rs.USER} string, {rs.ITEM} string, {rs.STRENGTH} bigint")
@@ -167,6 +209,26 @@ def test_churn_classifier_learns_planted_signal(spark):
     assert max(importances, key=importances.get) == "total_monetary"
 
 
+def test_boosting_tasks_follow_the_rows_not_the_partitions(spark, monkeypatch):
+    rows = [(f"c{i}", 1 + i % 3, float(i), float(i % 50), 1 + i % 4, i % 2) for i in range(400)]
+    split = ch.churn_split(spark.createDataFrame(
+        rows, "customer_id string, frequency bigint, total_monetary double, avg_basket_value double, "
+              "total_items_bought bigint, churn_risk_label int")).repartition(40).cache()
+    split.count()
+    sc = spark.sparkContext
+    sc.setJobGroup("boosting-tasks", "fit")
+    try:
+        ch.fit_churn(split, max_iter=1)
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    status = sc.statusTracker()
+    stages = {s for j in status.getJobIdsForGroup("boosting-tasks") for s in status.getJobInfo(j).stageIds}
+    tasks = [info.numTasks for s in stages if (info := status.getStageInfo(s)) and "RandomForest" in info.name]
+    assert tasks and max(tasks) <= 12
+    monkeypatch.setattr(boosting, "TASK_ROWS", 100)
+    assert boosting.boosting_rows(split).rdd.getNumPartitions() == 12 + 4
+
+
 def test_churn_outputs_are_consistent(spark):
     base = source("sf0.01")
     scores = churn.churn_scores_all(spark, base)
