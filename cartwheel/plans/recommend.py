@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cartwheel.models import recommender as rs
@@ -27,8 +28,8 @@ def model_path(spark: SparkSession, source_dir: str) -> str:
 
 def fit(spark: SparkSession, valid: DataFrame) -> rs.Recommender:
     """Fit with as many factor blocks, and so tasks at once, as ``cartwheel.recommender.blocks``
-    says.  The number is a setting and not the cluster's size, which must not change the model."""
-    return rs.fit_recommender(valid, blocks=run_setting(spark, "recommender.blocks", 8))
+    says, or else the data needs.  The cluster's size must not change the model."""
+    return rs.fit_recommender(valid, blocks=run_setting(spark, "recommender.blocks", 0))
 
 
 def fit_and_save(spark: SparkSession, source_dir: str, valid: DataFrame) -> rs.Recommender:
@@ -96,13 +97,18 @@ def tune_recommender(spark: SparkSession, source_dir: str, ranks: tuple[int, ...
     The settings compete on a second split of the training side.  Only the winner is fitted on
     the whole training side, saved with its id maps and measured on the test side.
     """
-    blocks = run_setting(spark, "recommender.blocks", 8)
+    blocks = run_setting(spark, "recommender.blocks", 0)
     sides = split_interactions(spark, source_dir)
     pairs = rs.prepare_pairs(sides.filter(F.col("side") == "train").drop("side"), seed=TUNING_SEED)
-    measured = {}
-    for rank, alpha in product(ranks, alphas):
-        rec = rs.fit_prepared(pairs, alpha, blocks=blocks, rank=rank)
-        measured[rank, alpha] = rs.evaluate_recommended(rec, k).select("persons", "hit_rate").first()
+
+    def measure(setting: tuple[int, float]) -> Row:
+        rec = rs.fit_prepared(pairs, setting[1], blocks=blocks, rank=setting[0])
+        return rs.evaluate_recommended(rec, k).select("persons", "hit_rate").first()
+
+    # Two fits at once: one's tasks fill the cores that the other leaves idle between its stages.
+    settings = list(product(ranks, alphas))
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        measured = dict(zip(settings, pool.map(measure, settings)))
     pairs[2].unpersist()
     chosen = choose_setting({setting: found["hit_rate"] for setting, found in measured.items()})
     best = rs.fit_recommender(sides.drop("side"), chosen[1], blocks=blocks, rank=chosen[0])
