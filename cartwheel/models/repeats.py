@@ -9,6 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwheel.models.boosting import boosting_rows
 from cartwheel.operators.repeats import BOUGHT_AGAIN, BUYER, CLICK_FEATURES, ORDER_FEATURES
 
 PROBABILITY = "repeat_probability"
@@ -18,7 +19,7 @@ def fit_repeats(history: DataFrame, max_iter: int = 20, max_depth: int = 5, seed
     """Fit on buyers whose ``bought_again`` is known; None without any."""
     if history.isEmpty():
         return None
-    rows = history.withColumn(BOUGHT_AGAIN, F.col(BOUGHT_AGAIN).cast("double")).sortWithinPartitions(BUYER)
+    rows = boosting_rows(history).withColumn(BOUGHT_AGAIN, F.col(BOUGHT_AGAIN).cast("double")).sortWithinPartitions(BUYER)
     return Pipeline(stages=[
         VectorAssembler(inputCols=[*ORDER_FEATURES, *CLICK_FEATURES], outputCol="features"),
         GBTClassifier(labelCol=BOUGHT_AGAIN, maxIter=max_iter, maxDepth=max_depth, seed=seed),
