@@ -39,6 +39,8 @@ BLOCK_PAIRS, FEWEST_BLOCKS = 100_000, 8
 ITEM_BLOCK, SCORES = 1 << 15, 1 << 22
 #: Products that a person is first scored for, and how many times more each further try takes.
 FIRST_TRY, GROWTH = 1 << 9, 8
+#: A person's products, best first, and their scores.
+LIST_COLUMNS = ["user_idx", "items", "predictions"]
 UNKNOWN_USER_MESSAGE = "unknown user_id"
 
 
@@ -133,42 +135,38 @@ def load_recommender(spark: SparkSession, path: str, input_version: str | None =
 
 
 def _tries(items: list, later: np.ndarray | None) -> list[tuple]:
-    """Ids, names and factors of more and more of the products, largest factors first, each time
-    with the largest factors among all others (None when there are no others)."""
-    ids, names = np.array([r["id"] for r in items], np.int32), np.array([r[ITEM] for r in items], object)
-    factors = np.array([r["features"] for r in items], np.float32)
+    """Ids and factors of more and more of the products, largest factors first, each time with
+    the largest factors among all others (None when there are no others)."""
+    ids, factors = np.array([r["id"] for r in items], np.int32), np.array([r["features"] for r in items], np.float32)
     order, tries, width = np.argsort(-factors.max(axis=1), kind="stable"), [], FIRST_TRY
     while not tries or len(tries[-1][0]) < len(ids):
         some, others = np.sort(order[:width]), factors[order[width:]]
         if later is not None:
             others = np.vstack([others, later])
-        tries.append((ids[some], pa.array(names[some], pa.string()), factors[some], others.max(axis=0) if len(others) else None))
+        tries.append((ids[some], factors[some], others.max(axis=0) if len(others) else None))
         width *= GROWTH
     return tries
 
 
 def _top_products(items: list, k: int, later: np.ndarray | None = None):
-    """Tasks that find the best of ``items`` for persons, with their factors and seen products.
+    """Tasks that find the best of ``items`` for persons, with their factors and seen products:
+    one row per person with its products and their scores, best first.
 
     No factor is negative, so no product scores more than the largest factors of all products
     together.  A person's list is complete once its last score is at least what that bound
     leaves to the products not scored yet.  ``later`` has the largest factors among products
-    outside ``items``; a person to whom those may matter gets a single row of rank 0.
+    outside ``items``; a person to whom those may matter gets null for a list.
     """
     tries = _tries(items, later)
 
-    def rows(people: pa.Array, names: pa.Array, values, rank) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([people, names, pa.array(values, pa.float32()), pa.array(rank, pa.int32())],
-                                          [USER, ITEM, "prediction", "rank"])
-
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            people, n = batch[USER], batch.num_rows
+            people, n = batch["id"], batch.num_rows
             persons = batch["features"].flatten().to_numpy(zero_copy_only=False).reshape(n, -1)
             seen = batch["seen"].flatten().to_numpy(zero_copy_only=False)
             seen_by = np.repeat(np.arange(n), pc.fill_null(pc.list_value_length(batch["seen"]), 0).to_numpy(zero_copy_only=False))
             left = np.arange(n)
-            for ids, names, factors, others in tries:
+            for ids, factors, others in tries:
                 step, unsettled = max(1, SCORES // len(ids)), []
                 for some in (left[i:i + step] for i in range(0, len(left), step)):
                     scores = persons[some] @ factors.T
@@ -181,34 +179,40 @@ def _top_products(items: list, k: int, later: np.ndarray | None = None):
                         best = np.argpartition(-scores, k - 1, axis=1)[:, :k]
                     else:
                         best = np.broadcast_to(np.arange(len(ids)), scores.shape)
-                    values = np.take_along_axis(scores, best, axis=1)
+                    # Matrix products round by their size; these scores don't depend on who else is in the batch.
+                    values = np.where(np.take_along_axis(scores, best, axis=1) > -np.inf,
+                                      (persons[some][:, None] * factors[best]).sum(axis=2), np.float32(-np.inf))
                     order = np.lexsort((best, -values), axis=1)
                     best, values = np.take_along_axis(best, order, axis=1), np.take_along_axis(values, order, axis=1)
                     settled = np.ones(len(some), bool)
                     if others is not None:  # a little more than the bound, for rounding
                         settled = (values[:, -1] >= persons[some] @ others * np.float32(1.00001)) & (values.shape[1] >= k)
                         unsettled.append(some[~settled])
-                    row, place = np.nonzero((values > -np.inf) & settled[:, None])
-                    yield rows(people.take(pa.array(some[row])), names.take(pa.array(best[row, place])), values[row, place], place + 1)
+                    best, values = best[settled], values[settled]
+                    kept = values > -np.inf
+                    ends = pa.array(np.concatenate([[0], kept.sum(axis=1).cumsum()]), pa.int32())
+                    yield pa.RecordBatch.from_arrays(
+                        [people.take(pa.array(some[settled])), pa.ListArray.from_arrays(ends, pa.array(ids[best[kept]], pa.int32())),
+                         pa.ListArray.from_arrays(ends, pa.array(values[kept], pa.float32()))], LIST_COLUMNS)
                 left = np.concatenate(unsettled) if unsettled else left[:0]
-            yield rows(people.take(pa.array(left)), pa.nulls(len(left), pa.string()), np.zeros(len(left)), np.zeros(len(left)))
+            yield pa.RecordBatch.from_arrays([people.take(pa.array(left)), pa.nulls(len(left), pa.list_(pa.int32())),
+                                              pa.nulls(len(left), pa.list_(pa.float32()))], LIST_COLUMNS)
 
     return score
 
 
-def _top(rec: Recommender, k: int, persons: DataFrame | None = None, unseen: bool = False) -> DataFrame:
-    """Top ``k`` trained products of trained persons (all, or those in ``persons``), if ``unseen``
-    only products without a training pair.
+def _lists(rec: Recommender, k: int, persons: DataFrame | None = None, unseen: bool = False) -> list[tuple[DataFrame, DataFrame]]:
+    """Top ``k`` trained products of trained persons (all, or those whose ``user_idx`` is in
+    ``persons``), if ``unseen`` only products without a training pair.  Lists have one row per
+    person and come in parts, each with the names of all products that may be on them.
 
     The products with the largest factors, at most ``ITEM_BLOCK``, go to the tasks and settle
     nearly every list.  Persons for whom others could matter are scored for all products, in
     blocks of that size, so a task's memory is bounded whatever the catalogue.
     """
-    spark, schema = rec.users.sparkSession, f"{USER} string, {ITEM} string, prediction float, rank int"
-    users = rec.model.userFactors.join(rec.users, F.col("id") == F.col("idx")).select(USER, "id", "features")
+    spark, users, products = rec.users.sparkSession, rec.model.userFactors, rec.model.itemFactors
     if persons is not None:
-        users = users.join(persons.select(USER).distinct(), USER, "left_semi")
-    products = rec.model.itemFactors.join(rec.items, F.col("id") == F.col("idx")).select("id", ITEM, "features")
+        users = users.join(persons, F.col("id") == F.col("user_idx"), "left_semi")
 
     def lists(users: DataFrame, items: list, inside: Column | DataFrame, later: np.ndarray | None = None) -> DataFrame:
         """Lists from ``items`` alone; ``inside`` picks their training pairs."""
@@ -219,32 +223,52 @@ def _top(rec: Recommender, k: int, persons: DataFrame | None = None, unseen: boo
             users = users.join(seen, F.col("id") == F.col("user_idx"), "left")
         else:
             users = users.withColumn("seen", F.lit(None).cast("array<int>"))
-        return users.select(USER, "features", "seen").mapInArrow(_top_products(items, k, later), schema)
+        return users.select("id", "features", "seen").mapInArrow(
+            _top_products(items, k, later), "user_idx int, items array<int>, predictions array<float>")
 
-    count = rec.model.itemFactors.count()
+    count = products.count()
     if not count:
-        return spark.createDataFrame([], schema)
-    if count <= ITEM_BLOCK:
-        return lists(users, products.orderBy("id").collect(), F.lit(True)).filter("rank > 0")
-    largest = products.orderBy(F.array_max("features").desc(), "id").limit(ITEM_BLOCK).collect()
+        return []
+    # Sorting once more after the limit merges the candidates in a task, not on the driver.
+    largest = products.orderBy(F.array_max("features").desc(), "id").limit(ITEM_BLOCK).orderBy("id").collect()
     head = spark.createDataFrame([(r["id"],) for r in largest], "item_idx int")
-    others = rec.model.itemFactors.join(F.broadcast(head), F.col("id") == F.col("item_idx"), "left_anti")
+    names = F.broadcast(rec.items.join(F.broadcast(head), F.col("idx") == F.col("item_idx"), "left_semi"))
+    if count <= ITEM_BLOCK:
+        return [(lists(users, largest, F.lit(True)), names)]
+    others = products.join(F.broadcast(head), F.col("id") == F.col("item_idx"), "left_anti")
     later = others.agg(*[F.max(F.col("features")[i]) for i in range(rec.model.rank)]).first()
-    first = lists(users, sorted(largest, key=lambda r: r["id"]), head, np.array(later, np.float32))
     ensure_checkpoint_dir(spark)
-    undecided = first.filter("rank = 0").select(USER).checkpoint()
-    top = first.filter("rank > 0")
+    # Kept, so that looking for undecided persons doesn't cost a second search.
+    first = lists(users, largest, head, np.array(later, np.float32)).checkpoint()
+    undecided, parts = first.filter("items IS NULL").select("user_idx"), []
+    settled = first.filter("items IS NOT NULL"), names
     if undecided.isEmpty():
-        return top
-    blocks, parts = -(-count // ITEM_BLOCK), []
+        return [settled]
+    blocks, users = -(-count // ITEM_BLOCK), users.join(undecided, F.col("id") == F.col("user_idx"), "left_semi")
     for block in range(blocks):
         of_block = lambda item: F.floor(F.col(item) / ITEM_BLOCK) % blocks == block
         items = products.filter(of_block("id")).orderBy("id").collect()
         if items:
-            parts.append(lists(users.join(undecided, USER, "left_semi"), items, of_block("item_idx")).filter("rank > 0"))
-    order = Window.partitionBy(USER).orderBy(F.col("prediction").desc(), ITEM)
-    rest = reduce(DataFrame.unionByName, parts).withColumn("rank", F.row_number().over(order).cast("int"))
-    return top.unionByName(rest.filter(F.col("rank") <= k))
+            parts.append(lists(users, items, of_block("item_idx")))
+    best = F.slice(F.array_sort(F.flatten(F.collect_list(F.transform(
+        F.arrays_zip("items", "predictions"), lambda r: F.struct((-r["predictions"]).alias("below"), r["items"].alias("item")))))), 1, k)
+    rest = reduce(DataFrame.unionByName, parts).groupBy("user_idx").agg(best.alias("best")).select(
+        "user_idx", F.col("best.item").alias("items"), F.transform("best.below", lambda below: -below).alias("predictions"))
+    return [settled, (rest, rec.items)]
+
+
+def _top(rec: Recommender, k: int, persons: DataFrame | None = None, unseen: bool = False) -> DataFrame:
+    """The lists of ``_lists`` with a row per product, under the original keys."""
+    users = rec.users.withColumnRenamed("idx", "user_idx")
+    if persons is not None:
+        users = users.join(persons.select(USER).distinct(), USER, "left_semi")
+    parts = []
+    for lists, names in _lists(rec, k, None if persons is None else users.select("user_idx"), unseen):
+        ranked = lists.join(users, "user_idx").select(USER, F.posexplode(F.arrays_zip("items", "predictions")).alias("place", "r"))
+        parts.append(ranked.join(names, F.col("r.items") == F.col("idx")).select(
+            USER, ITEM, F.col("r.predictions").alias("prediction"), (F.col("place") + 1).alias("rank")))
+    empty = f"{USER} string, {ITEM} string, prediction float, rank int"
+    return reduce(DataFrame.unionByName, parts) if parts else rec.users.sparkSession.createDataFrame([], empty)
 
 
 def recommend_all(rec: Recommender, k: int = 10) -> DataFrame:

@@ -323,3 +323,28 @@ def test_recommend_for_users_covers_exactly_the_trained_askers(spark):
         # The same model ranks the same products first, whichever way it is asked.
         assert all(math.isclose(top10[user][r["product_id"]], r["prediction"], rel_tol=1e-6)
                    for r in rows if r["product_id"] in top10[user])
+
+
+def counting_search(spark, monkeypatch):
+    """Counts the persons that the search for top products scores."""
+    scored, search = spark.sparkContext.accumulator(0), rs._top_products
+
+    def counted(*args):
+        score = search(*args)
+
+        def run(batches):
+            def count():
+                for batch in batches:
+                    scored.add(batch.num_rows)
+                    yield batch
+            return score(count())
+        return run
+
+    monkeypatch.setattr(rs, "ITEM_BLOCK", 24)
+    monkeypatch.setattr(rs, "_top_products", counted)
+    return scored
+
+
+def test_large_catalogues_are_searched_once_per_person(spark, monkeypatch):
+    rec, scored = small_recommender(spark), counting_search(spark, monkeypatch)
+    assert rs.recommend_all(rec, 5).count() == 5 * scored.value == 5 * rec.model.userFactors.count()
