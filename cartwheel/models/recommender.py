@@ -309,32 +309,33 @@ def evaluate_recommender(rec: Recommender) -> DataFrame:
                         "scored_pairs", "rmse")
 
 
-def _targets(rec: Recommender) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Training pairs, sales per trained product, and what trained persons turned to on the
-    test side among trained products."""
-    train = rec.training_pairs().select(USER, ITEM, STRENGTH)
-    sales = train.groupBy(ITEM).agg(F.sum(STRENGTH).alias("sold"))
-    targets = (rec.interactions.filter((F.col("side") == "test") & (F.col(STRENGTH) > 0)).select(USER, ITEM)
-                  .join(train, USER, "left_semi").join(sales, ITEM, "left_semi"))
-    return train, sales, targets
-
-
-def _ranking_summary(method: str, targets: DataFrame, found: DataFrame, k: int) -> DataFrame:
-    """Persons with targets, and how well the targets ``found`` on their lists of ``k`` cover them."""
-    wanted = targets.groupBy(USER).agg(F.count("*").alias("targets"))
-    hits = F.coalesce("hits", F.lit(0))
-    return (wanted.join(found.groupBy(USER).agg(F.count("*").alias("hits")), USER, "left")
-                  .agg(F.count("*").alias("persons"), F.avg((hits > 0).cast("double")).alias("hit_rate"),
-                       F.avg(hits / k).alias("precision"), F.avg(hits / F.col("targets")).alias("recall"))
-                  .select(F.lit(method).alias("method"), "*"))
+def _targets(rec: Recommender) -> DataFrame:
+    """What trained persons turned to on the test side among trained products, by their ids."""
+    persons, products = (factors.select(F.col("id").alias(key)) for factors, key in
+                         ((rec.model.userFactors, "user_idx"), (rec.model.itemFactors, "item_idx")))
+    return (rec.interactions.filter((F.col("side") == "test") & (F.col(STRENGTH) > 0)).select("user_idx", "item_idx")
+               .join(persons, "user_idx", "left_semi").join(products, "item_idx", "left_semi"))
+
+
+def _ranking_summary(method: str, targets: DataFrame, k: int) -> DataFrame:
+    """Persons with targets, and how well their lists of ``k`` cover those; ``found`` tells of
+    every target whether it is on the list."""
+    hits = F.col("hits")
+    return (targets.groupBy("user_idx").agg(F.count("*").alias("targets"), F.count_if("found").alias("hits"))
+                   .agg(F.count("*").alias("persons"), F.avg((hits > 0).cast("double")).alias("hit_rate"),
+                        F.avg(hits / k).alias("precision"), F.avg(hits / F.col("targets")).alias("recall"))
+                   .select(F.lit(method).alias("method"), "*"))
 
 
 def evaluate_recommended(rec: Recommender, k: int = 10) -> DataFrame:
     """How often the recommender's lists of ``k`` unseen products hold what people turned to on
     the test side.  Only persons who turned to something there need lists."""
-    targets = _targets(rec)[2]
-    lists = recommend_unseen(rec, k, targets)
-    return _ranking_summary("recommender", targets, lists.join(targets, [USER, ITEM], "left_semi"), k)
+    targets = _targets(rec)
+    parts = [lists.select("user_idx", "items") for lists, _ in _lists(rec, k, targets.select("user_idx"), unseen=True)]
+    if not parts:  # nothing was trained, so there are no targets either
+        return _ranking_summary("recommender", targets.withColumn("found", F.lit(False)), k)
+    listed = targets.join(reduce(DataFrame.unionByName, parts), "user_idx", "left")
+    return _ranking_summary("recommender", listed.select("user_idx", F.expr("array_contains(items, item_idx)").alias("found")), k)
 
 
 def evaluate_bestsellers(rec: Recommender, k: int = 10) -> DataFrame:
@@ -344,14 +345,15 @@ def evaluate_bestsellers(rec: Recommender, k: int = 10) -> DataFrame:
     better-selling products are new to that person: its place among all products, less the
     better-selling ones the person has seen.
     """
-    train, sales, targets = _targets(rec)
-    places = global_index(sales, [F.col("sold").desc(), F.col(ITEM)], "place").select(ITEM, "place")
-    known = train.join(targets, USER, "left_semi").select(USER, ITEM, F.lit(1).alias("seen"))
-    better = Window.partitionBy(USER).orderBy("place")
-    placed = (known.unionByName(targets.withColumn("seen", F.lit(0))).join(places, ITEM)
+    train, targets = rec.training_pairs().select("user_idx", "item_idx", STRENGTH), _targets(rec)
+    sales = train.groupBy("item_idx").agg(F.sum(STRENGTH).alias("sold")).join(rec.items, F.col("item_idx") == F.col("idx"))
+    places = global_index(sales.drop("idx"), [F.col("sold").desc(), F.col(ITEM)], "place").select("item_idx", "place")
+    known = train.join(targets, "user_idx", "left_semi").select("user_idx", "item_idx", F.lit(1).alias("seen"))
+    better = Window.partitionBy("user_idx").orderBy("place")
+    placed = (known.unionByName(targets.select("user_idx", "item_idx", F.lit(0).alias("seen"))).join(places, "item_idx")
                    .withColumn("seen_before", F.sum("seen").over(better)))
-    found = placed.filter((F.col("seen") == 0) & (F.col("place") - F.col("seen_before") < k))
-    return _ranking_summary("bestsellers", targets, found, k)
+    found = F.col("place") - F.col("seen_before") < k
+    return _ranking_summary("bestsellers", placed.filter("seen = 0").select("user_idx", found.alias("found")), k)
 
 
 def evaluate_ranking(rec: Recommender, k: int = 10) -> DataFrame:

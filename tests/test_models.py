@@ -348,3 +348,10 @@ def counting_search(spark, monkeypatch):
 def test_large_catalogues_are_searched_once_per_person(spark, monkeypatch):
     rec, scored = small_recommender(spark), counting_search(spark, monkeypatch)
     assert rs.recommend_all(rec, 5).count() == 5 * scored.value == 5 * rec.model.userFactors.count()
+
+
+def test_ranking_evaluation_searches_once_per_person(spark, monkeypatch):
+    rec, scored = small_recommender(spark), counting_search(spark, monkeypatch)
+    # A person who has nearly every product may need a second search, so leave the first out.
+    rec.interactions = rec.interactions.filter(F.col(rs.USER) != "u0")
+    assert rs.evaluate_recommended(rec, 1).first()["persons"] == scored.value > 0
