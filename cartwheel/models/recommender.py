@@ -34,7 +34,10 @@ STRENGTH = "interaction_strength"
 #: Settings of the factorisation.
 TRAINING_PARAMS = {"maxIter": 10, "regParam": 0.1, "rank": 10}
 #: Training pairs for which the factorisation gets a block, and so a task, more than the first few.
-BLOCK_PAIRS, FEWEST_BLOCKS = 100_000, 8
+#: Every iteration sends a product's factors once to each block with a person who knows it, and
+#: each task reports to the driver, so many small blocks cost more than they spare.  A pair takes
+#: some 16 bytes of a task's memory.
+BLOCK_PAIRS, FEWEST_BLOCKS = 400_000, 8
 #: Products whose factors are sent to the tasks at once, and scores a task holds at once.
 ITEM_BLOCK, SCORES = 1 << 15, 1 << 22
 #: Products that a person is first scored for, and how many times more each further try takes.
@@ -68,10 +71,9 @@ def index_and_split(valid: DataFrame, seed: int = 42, train_fraction: float = 0.
     with ThreadPoolExecutor(max_workers=2) as pool:
         users_job, items_job = pool.submit(index_ids, valid, USER), pool.submit(index_ids, valid, ITEM)
         users, items = users_job.result(), items_job.result()
-    indexed = (split_random(valid, [USER, ITEM], train_fraction, seed)
-               .join(users.withColumnRenamed("idx", "user_idx"), USER)
-               .join(items.withColumnRenamed("idx", "item_idx"), ITEM))
-    return users, items, indexed
+    indexed = (valid.join(users.withColumnRenamed("idx", "user_idx"), USER)
+                    .join(items.withColumnRenamed("idx", "item_idx"), ITEM))
+    return users, items, split_random(indexed, [USER, ITEM], train_fraction, seed)
 
 
 def prepare_pairs(valid: DataFrame, seed: int = 42, train_fraction: float = 0.8) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -85,6 +87,11 @@ def prepare_pairs(valid: DataFrame, seed: int = 42, train_fraction: float = 0.8)
     return users, items, indexed
 
 
+def factor_blocks(pairs: int) -> int:
+    """Blocks of persons, and of products, for that many training pairs."""
+    return max(FEWEST_BLOCKS, pairs // BLOCK_PAIRS)
+
+
 def fit_prepared(prepared: tuple[DataFrame, DataFrame, DataFrame], alpha: float = 1.0, seed: int = 42,
                  blocks: int | None = None, **params) -> Recommender:
     """Fit non-negative implicit ALS on the training side of ``prepare_pairs``, strength as
@@ -96,7 +103,7 @@ def fit_prepared(prepared: tuple[DataFrame, DataFrame, DataFrame], alpha: float
     """
     users, items, indexed = prepared
     train = indexed.filter(F.col("side") == "train")
-    blocks = blocks or max(FEWEST_BLOCKS, train.count() // BLOCK_PAIRS)
+    blocks = blocks or factor_blocks(train.count())
     als = ALS(userCol="user_idx", itemCol="item_idx", ratingCol=STRENGTH, alpha=alpha, implicitPrefs=True,
               nonnegative=True, coldStartStrategy="drop", seed=seed,
               numUserBlocks=blocks, numItemBlocks=blocks, **(TRAINING_PARAMS | params))

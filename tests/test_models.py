@@ -326,11 +326,13 @@ def test_recommend_for_users_covers_exactly_the_trained_askers(spark):
 
 
 def counting_search(spark, monkeypatch):
-    """Counts the persons that the search for top products scores."""
+    """Counts the persons that are scored for the products with the largest factors."""
     scored, search = spark.sparkContext.accumulator(0), rs._top_products
 
-    def counted(*args):
-        score = search(*args)
+    def counted(items, k, later):
+        score = search(items, k, later)
+        if later is None:  # all products, for persons whose lists were undecided
+            return score
 
         def run(batches):
             def count():
@@ -352,6 +354,10 @@ def test_large_catalogues_are_searched_once_per_person(spark, monkeypatch):
 
 def test_ranking_evaluation_searches_once_per_person(spark, monkeypatch):
     rec, scored = small_recommender(spark), counting_search(spark, monkeypatch)
-    # A person who has nearly every product may need a second search, so leave the first out.
-    rec.interactions = rec.interactions.filter(F.col(rs.USER) != "u0")
-    assert rs.evaluate_recommended(rec, 1).first()["persons"] == scored.value > 0
+    assert rs.evaluate_recommended(rec, 5).first()["persons"] == scored.value > 0
+
+
+def test_factor_blocks_are_few_and_bounded_in_size():
+    assert rs.factor_blocks(500_000) == 8
+    for pairs in (5_000_000, 30_000_000):
+        assert 250_000 <= pairs / rs.factor_blocks(pairs) <= 1_000_000
