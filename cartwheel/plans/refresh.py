@@ -7,6 +7,8 @@ skips what already completed on unchanged input and redoes only the rest.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor, as_completed
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -19,8 +21,10 @@ from cartwheel.plans.features import write_gold_features
 from cartwheel.plans.silver import write_silver
 from cartwheel.sources.tables import Lakehouse
 
-STEPS = ("build_silver", "build_gold_features", "product_recommendations",
-         "churn_predictions", "demand_forecasts")
+#: Steps by what they depend on: those of one group only read what earlier groups stored.
+GROUPS = (("build_silver",), ("build_gold_features",),
+          ("product_recommendations", "churn_predictions", "demand_forecasts"))
+STEPS = tuple(step for group in GROUPS for step in group)
 
 STORED = (
     ("silver", "orders"), ("silver", "order_items"), ("silver", "customers"),
@@ -72,13 +76,24 @@ def _run_step(spark: SparkSession, source_dir: str, lake: Lakehouse, step: str)
 
 
 def run_chain(spark: SparkSession, source_dir: str, lake: Lakehouse) -> DataFrame:
-    """Run every step not yet logged for this input, then report the stored tables."""
+    """Run every step not yet logged for this input, then report the stored tables.
+
+    The models are fitted at the same time: boosting consists of many small jobs that leave
+    most of a cluster to the recommender.  A step that fails doesn't undo the others.
+    """
     fingerprint = common.input_version(spark, source_dir)
     done = completed_steps(spark, lake, fingerprint)
-    for step in STEPS:
-        if step not in done:
-            _run_step(spark, source_dir, lake, step)
-            _mark_done(spark, lake, fingerprint, step)
+    for group in GROUPS:
+        with ThreadPoolExecutor(max_workers=len(group)) as pool:
+            running = {pool.submit(_run_step, spark, source_dir, lake, step): step for step in group if step not in done}
+            failures = []
+            for finished in as_completed(running):  # one thread writes the log
+                if finished.exception() is None:
+                    _mark_done(spark, lake, fingerprint, running[finished])
+                else:
+                    failures.append(finished.exception())
+        if failures:
+            raise failures[0]
     rows = [(layer, table, lake.read_table(spark, layer, table).count())
             for layer, table in STORED]
     return spark.createDataFrame(rows, "layer string, table_name string, rows_written bigint")

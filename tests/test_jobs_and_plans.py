@@ -1,8 +1,10 @@
 """Stored jobs rerun to the same tables and resume after a stop; plans stay JVM-side,
 pushed down and pruned."""
 
+import threading
 import uuid
 
+import pytest
 from pyspark.sql import functions as F
 
 from cartwheel.operators.features import customer_360
@@ -77,6 +79,25 @@ def test_refresh_resumes_after_a_stop(spark, scratch):
     assert log == len(refresh.STEPS)
 
 
+def test_refresh_fits_the_models_at_the_same_time(spark, scratch, monkeypatch):
+    base, lake, ran, together = source("sf0.001"), _lake(scratch), [], threading.Barrier(3, timeout=60)
+
+    def run(spark, source_dir, lake, step):
+        if step in refresh.STEPS[2:]:
+            together.wait()
+        if step == "churn_predictions" and step not in ran:
+            ran.append(step)
+            raise ValueError("stopped")
+        ran.append(step)
+
+    monkeypatch.setattr(refresh, "_run_step", run)
+    with pytest.raises(ValueError, match="stopped"):
+        refresh.run_chain(spark, base, lake)
+    assert ran[:2] == list(refresh.STEPS[:2]) and sorted(ran) == sorted(refresh.STEPS)
+    done = refresh.completed_steps(spark, lake, common.input_version(spark, base))
+    assert done == set(refresh.STEPS) - {"churn_predictions"}
+
+
 def test_filters_and_columns_reach_the_scan(spark, scratch):
     base, lake = source("sf0.01"), _lake(scratch)
     write_silver(spark, base, lake)
